@@ -10,7 +10,10 @@ from spendlens.runtime import checkpoint
 
 
 def with_isotonic_probability(conversions: DataFrame) -> DataFrame:
-    """Add the never-falling ``probability`` that best fits ``conversions`` out of ``contacts`` at each ``score``."""
+    """Add the never-falling ``probability`` that best fits ``conversions`` out of ``contacts`` at each ``score``.
+
+    MLlib pools neighbouring scores within ranges in parallel, and brings only the ends of the pooled steps together.
+    """
     rates = checkpoint(conversions).withColumn("rate", F.col("conversions") / F.col("contacts"))
     if rates.isEmpty():
         return rates.withColumnRenamed("rate", "probability")

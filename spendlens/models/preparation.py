@@ -19,7 +19,7 @@ BOOSTING_WEIGHT = "boosting_weight"
 
 # Fitting passes over the rows many times, and every task returns its own statistics. Tasks below the first size cost
 # more than they save, and tasks above the second no longer stay in memory.
-ROWS_PER_TASK = (2_000, 250_000)
+ROWS_PER_TASK = (3_000, 250_000)
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class Preparation:
     def learn(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> Preparation:
         """Take exact medians (0 without values), then means and population deviations (1 for a constant feature)."""
         observed = (
-            distribution.ordered_values(train.select(feature_rows(features)), ["feature"], "value")
+            distribution.in_order_near(train.select(feature_rows(features)), ["feature"], [0.5])
             .groupBy("feature")
             .agg(
                 F.sum("copies").alias("profiles"),

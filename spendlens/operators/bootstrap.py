@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spendlens.columns import DECISION_THRESHOLD, SEED
@@ -46,38 +46,23 @@ def metric_intervals(
 def _resampled_metrics(table: DataFrame, resamples: int, seed: int) -> DataFrame:
     """The metrics of every resample. Each block is drawn twice from one seed: for its totals, then for its areas."""
 
-    def draw(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        block = block.sort_values("threshold", ascending=False)
-        random = np.random.default_rng(int(block["seed"].iloc[0]) % 2**64)
-        shape = (resamples, len(block))
-        flagged = block["threshold"].to_numpy() > DECISION_THRESHOLD
-        return random.poisson(block["positives"], shape), random.poisson(block["negatives"], shape), flagged
-
     def block_totals(key, block):
-        positives, negatives, _ = draw(block)
+        positives, negatives, _ = _draw(block, resamples)
         drawn = {"positives": positives.sum(axis=1), "negatives": negatives.sum(axis=1)}
         return pd.DataFrame({"model": key[0], "block": key[1], "resample": np.arange(resamples), **drawn})
 
-    def block_areas(block, totals):
-        positives, negatives, flagged = draw(block)
-        totals = totals.sort_values("resample")
-        tp = (totals["tp"] - totals["positives"]).to_numpy()[:, None] + positives.cumsum(axis=1)
-        fp = (totals["fp"] - totals["negatives"]).to_numpy()[:, None] + negatives.cumsum(axis=1)
-        return totals[["model", "resample", "positives", "negatives"]].assign(
-            hits=positives[:, flagged].sum(axis=1),
-            false_alarms=negatives[:, flagged].sum(axis=1),
-            ordered_pairs=(negatives * (tp - positives / 2)).sum(axis=1),
-            precisions=(positives * (tp / np.maximum(tp + fp, 1))).sum(axis=1),
-        )
+    def by_block(frame: DataFrame) -> GroupedData:
+        # A block is few bytes but much work. A stated partition count keeps Spark from merging blocks by their size.
+        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return frame.repartition(partitions, "model", "block").groupBy("model", "block")
 
     block_seed = F.xxhash64(F.lit(seed), "model", "block").alias("seed")
-    blocks = table.select("model", "block", "threshold", "positives", "negatives", block_seed).groupBy("model", "block")
-    totals = blocks.applyInPandas(block_totals, "model string, block long, resample int, positives long, negatives long")
-    totals = running_totals(totals, ["model", "resample"], ["block"], {"tp": F.col("positives"), "fp": F.col("negatives")})
-    areas = blocks.cogroup(totals.groupBy("model", "block")).applyInPandas(
-        block_areas,
-        "model string, resample int, positives long, negatives long, "
-        "hits long, false_alarms long, ordered_pairs double, precisions double",
+    blocks = by_block(table.select("model", "block", "threshold", "positives", "negatives", block_seed))
+    drawn = "model string, block long, resample int, positives long, negatives long"
+    classes = {"tp": F.col("positives"), "fp": F.col("negatives")}
+    totals = running_totals(blocks.applyInPandas(block_totals, drawn), ["model", "resample"], ["block"], classes)
+    areas = blocks.cogroup(by_block(totals)).applyInPandas(
+        _block_areas, f"{drawn}, hits long, false_alarms long, ordered_pairs double, precisions double"
     )
     positives, hits = F.sum("positives"), F.sum("hits")
     return areas.groupBy("model", "resample").agg(
@@ -85,3 +70,30 @@ def _resampled_metrics(table: DataFrame, resamples: int, seed: int) -> DataFrame
         F.try_divide(F.sum("precisions"), positives).alias("pr_auc"),
         class_measures(hits, F.sum("false_alarms"), positives - hits)["f1"].alias("f1"),
     )
+
+
+def _draw(block: pd.DataFrame, resamples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positives and negatives that each resample draws at each step down a block, and which steps are flagged."""
+    block = block.sort_values("threshold", ascending=False)
+    positives, negatives = block["positives"].to_numpy(), block["negatives"].to_numpy()
+    flagged = block["threshold"].to_numpy() > DECISION_THRESHOLD
+    # No metric tells neighbouring thresholds apart that hold negatives only, so they are drawn as one step.
+    differs = (positives[1:] + positives[:-1] > 0) | (flagged[1:] != flagged[:-1])
+    steps = np.flatnonzero(np.r_[True, differs])
+    random = np.random.default_rng(int(block["seed"].iloc[0]) % 2**64)
+    drawn = (random.poisson(np.add.reduceat(rows, steps), (resamples, len(steps))) for rows in (positives, negatives))
+    return *drawn, flagged[steps]
+
+
+def _block_areas(block: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+    """A block's part of each resample's sums, given the running totals at the block's end."""
+    totals = totals.sort_values("resample")
+    positives, negatives, flagged = _draw(block, len(totals))
+    tp = (totals["tp"] - totals["positives"]).to_numpy()[:, None] + positives.cumsum(axis=1)
+    fp = (totals["fp"] - totals["negatives"]).to_numpy()[:, None] + negatives.cumsum(axis=1)
+    return totals[["model", "block", "resample", "positives", "negatives"]].assign(
+        hits=positives[:, flagged].sum(axis=1),
+        false_alarms=negatives[:, flagged].sum(axis=1),
+        ordered_pairs=(negatives * (tp - positives / 2)).sum(axis=1),
+        precisions=(positives * (tp / np.maximum(tp + fp, 1))).sum(axis=1),
+    )

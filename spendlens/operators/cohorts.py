@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,54 +32,54 @@ ROLLUP_LEVELS = {
 
 def segment_name() -> Column:
     """The cohort's name in reports."""
-    return F.when(F.col("label") == CONSUMER, SEGMENT_NAMES[CONSUMER]).otherwise(SEGMENT_NAMES[BUSINESS]).alias("segment")
+    name = F.when(F.col("label") == CONSUMER, SEGMENT_NAMES[CONSUMER]).otherwise(SEGMENT_NAMES[BUSINESS])
+    return name.alias("segment")
 
 
 def snapshot(payments: DataFrame, rules: PaymentRules = DEFAULT_RULES) -> DataFrame:
     """Each cohort's cards, payments, mean and median amount, and digital habits."""
-    measures = _measures_by_level(payments, {"cohort": ("label",)}, rules)
-    return measures.select(segment_name(), "*").drop("level", "label")
+    amounts = distribution.in_order(_amount_tallies(payments, ["label"], rules), ["label"])
+    measures = _cohort_measures(payments.select("label", CARD), amounts, ["label"])
+    return measures.select(segment_name(), "*").drop("label")
 
 
 def bank_month_rollup(payments: DataFrame, rules: PaymentRules = DEFAULT_RULES) -> DataFrame:
-    """The `snapshot` by bank, by month, by both and overall. ``level`` tells a subtotal from a null bank or month."""
-    measures = _measures_by_level(payments.withColumn("month", month_start("transaction_date")), ROLLUP_LEVELS, rules)
-    return measures.withColumn("month", month_name("month"))
+    """The `snapshot` by bank, by month, by both and overall. ``level`` tells a subtotal from a null bank or month.
 
-
-def _measures_by_level(payments: DataFrame, levels: Mapping[str, Sequence[str]], rules: PaymentRules) -> DataFrame:
-    """Exact measures at several levels. Payments are reduced at the finest grain before they are repeated per level."""
-    grain = list(dict.fromkeys(column for columns in levels.values() for column in columns))
+    Payments are reduced at the finest level first, and only the reduced rows are repeated for the others.
+    """
+    grain = ROLLUP_LEVELS["bank_month"]
     groups = ["level", *grain]
     memberships = [
         F.struct(F.lit(level).alias("level"), *(F.when(F.lit(key in kept), F.col(key)).alias(key) for key in grain))
-        for level, kept in levels.items()
+        for level, kept in ROLLUP_LEVELS.items()
     ]
 
     def at_every_level(reduced: DataFrame) -> DataFrame:
-        return reduced.select(F.inline(F.array(*memberships)), *reduced.columns[len(grain) :])
+        return reduced.select(F.inline(F.array(*memberships)), *reduced.drop(*grain).columns)
 
-    tallies = payments.groupBy(*grain, F.col(AMOUNT).alias("value")).agg(
-        F.count("*").alias("copies"), *habit_tallies(rules)
-    )
-    cards = payments.select(*grain, CARD).distinct()
-    tallies, cards = at_every_level(tallies), at_every_level(cards)
-    if len(levels) > 1:
-        counts = tallies.columns[len(groups) + 1 :]
-        tallies = tallies.groupBy(*groups, "value").agg(*(F.sum(count).alias(count) for count in counts))
-        cards = cards.distinct()
-
-    figures = (
-        distribution.order_tallies(tallies, groups)
-        .groupBy(*groups)
-        .agg(
-            F.sum("copies").alias("transactions"),
-            distribution.mean().alias("mean_amount_kzt"),
-            distribution.median().alias("median_amount_kzt"),
-            *habit_ratios(),
-        )
+    payments = payments.withColumn("month", month_start("transaction_date"))
+    tallies = checkpoint(_amount_tallies(payments, grain, rules))
+    amounts = distribution.in_order_near(at_every_level(tallies), groups, [0.5])
+    # With each card's banks and months in one partition, its copies fall away at every level without another shuffle.
+    cards = at_every_level(payments.select(*grain, CARD).distinct().repartition(CARD))
+    return _cohort_measures(cards, amounts, groups).withColumn("month", month_name("month"))
+
+
+def _amount_tallies(payments: DataFrame, groups: Sequence[str], rules: PaymentRules) -> DataFrame:
+    by_amount = payments.groupBy(*groups, F.col(AMOUNT).alias("value"))
+    return by_amount.agg(F.count("*").alias("copies"), *habit_tallies(rules))
+
+
+def _cohort_measures(cards: DataFrame, amounts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    card_counts = cards.groupBy(*groups).agg(F.count_distinct(CARD).alias("cards"))
+    figures = amounts.groupBy(*groups).agg(
+        F.sum("copies").alias("transactions"),
+        distribution.mean().alias("mean_amount_kzt"),
+        distribution.median().alias("median_amount_kzt"),
+        *habit_ratios(),
     )
-    return join_null_safe(cards.groupBy(*groups).agg(F.count(CARD).alias("cards")), figures, groups)
+    return join_null_safe(card_counts, figures, groups)
 
 
 def mcc_lift(payments: DataFrame, rules: PaymentRules = DEFAULT_RULES) -> DataFrame:

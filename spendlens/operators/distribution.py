@@ -1,30 +1,73 @@
 """Exact quantiles and moments of groups of any size.
 
-`ordered_values` lays each group's distinct values out in order across the cluster. The other functions are
-aggregates over that table, each with a buffer of constant size::
+`in_order` and `in_order_near` lay each group's values out in order across the cluster. The other functions are
+aggregates over such a table, each with a buffer of constant size::
 
-    ordered_values(payments, ["label"], "amount").groupBy("label").agg(median(), mean())
+    in_order_near(values, ["feature"], [0.5]).groupBy("feature").agg(median(), mean())
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.arithmetic import as_ratio, whole_div
 from spendlens.operators.ordering import running_totals
-
-
-def ordered_values(frame: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
-    """Tally the values of ``column`` in each group and put them in order."""
-    tallies = frame.groupBy(*groups, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
-    return order_tallies(tallies, groups)
-
-
-def order_tallies(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Put ready-made ``(value, copies)`` rows in order. A null value keeps its row but takes no position."""
+from spendlens.operators.skew import join_lookup
+from spendlens.runtime import checkpoint
+
+# Bands are even steps of the 16th root: about 1% wide at any magnitude, and some 30,000 over the range of a bigint.
+_BAND = "signum(value) * rint(1024 * sqrt(sqrt(sqrt(sqrt(abs(value))))))"
+_BAND_CENTRE = "signum(band) * pow(band / 1024, 16)"
+
+
+def in_order(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Order each group's distinct ``value`` rows, given with their ``copies``. A null takes no position."""
+    return _positioned(tallies.withColumn("spread", F.lit(0.0)), groups)
+
+
+def in_order_near(values: DataFrame, groups: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+    """Like `in_order`, but exact only in its moments and at the quantiles of ``fractions``, and far cheaper.
+
+    A first pass counts the values in narrow bands. A second one tells values apart only in the bands that hold a
+    wanted quantile; every other band stays one row. So ``values`` is read twice but hardly any of it is shuffled.
+    Rows may repeat, ``copies`` is optional, and further columns are summed.
+    """
+    if "copies" not in values.columns:
+        values = values.withColumn("copies", F.lit(1))
+    counts = [column for column in values.columns if column not in (*groups, "value")]
+    sums = [F.sum(column).alias(column) for column in counts]
+    banded = values.withColumn("value", F.col("value").cast("double")).withColumn("band", F.expr(_BAND))
+    histogram = (
+        banded.withColumn("offset", F.expr(f"value - {_BAND_CENTRE}"))
+        .groupBy(*groups, "band")
+        .agg(*sums, F.expr("sum(offset * copies) AS offsets"), F.expr("sum(offset * offset * copies) AS squares"))
+    )
+
+    group = Window.partitionBy(*groups)
+    known = F.sum(F.when(F.col("band").isNotNull(), F.col("copies")))
+    # The margin of two positions covers every rule for rounding a quantile's position.
+    holds_one = " OR ".join(f"size * {fraction}D BETWEEN reached - copies - 2 AND reached + 2" for fraction in fractions)
+    bands = checkpoint(
+        histogram.withColumns({"reached": known.over(group.orderBy("band")), "size": known.over(group)}).selectExpr(
+            *groups,
+            *counts,
+            "band",
+            f"{_BAND_CENTRE} + offsets / copies AS value",
+            "greatest(squares - offsets * offsets / copies, 0) AS spread",
+            f"coalesce({holds_one}, false) AS wanted",
+        )
+    )
+    keys = [*groups, "band"]
+    near = join_lookup(banded, bands.where("wanted").select(*keys), keys, "left_semi", match_nulls=True)
+    exact = near.groupBy(*groups, "value").agg(*sums, F.lit(0.0).alias("spread"))
+    return _positioned(exact.unionByName(bands.where("NOT wanted").drop("band", "wanted")), groups)
+
+
+def _positioned(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add how many values each row ``reached``. ``spread`` holds the squared deviations within a row."""
     value, copies = F.col("value"), F.col("copies")
     measures = {"reached": F.when(value.isNotNull(), copies), "mass": value.cast("double") * copies}
     return running_totals(tallies, groups, [value], measures)
@@ -65,7 +108,7 @@ def mean() -> Column:
 
 def squared_deviations() -> Column:
     """The sum of squared distances from the mean; exactly 0 where all values are equal, and null without values."""
-    squares = F.sum(F.pow(F.col("value") - _group_mean(), 2) * F.col("copies"))
+    squares = F.sum(F.pow(F.col("value") - _group_mean(), 2) * F.col("copies") + F.col("spread"))
     return F.when(is_constant(), 0.0).otherwise(squares)
 
 

@@ -22,7 +22,7 @@ def feature_contrast(profiles: DataFrame) -> DataFrame:
     """Each feature's mean and median in both cohorts, and the gap between the means in pooled deviations."""
     cohorts = {"consumer": CONSUMER, "business": BUSINESS}
     sides = (
-        distribution.ordered_values(profiles.select("label", feature_rows()), ["feature", "label"], "value")
+        distribution.in_order_near(profiles.select("label", feature_rows()), ["feature", "label"], [0.5])
         .groupBy("feature", "label")
         .agg(
             distribution.size().alias("values"),

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from spendlens.columns import CARD, FEATURES
 from spendlens.operators.history import CUTOFF, profiles_as_of
+from spendlens.operators.skew import join_lookup
 from spendlens.operators.tiers import NO_ACTION, UNSCORED
+from spendlens.runtime import checkpoint
 
 TO_CONTACT = "contact"
 
+_BROADCAST_PROFILES = 100_000
+
 
 def worklist(tiers: DataFrame, outcomes: DataFrame, business_payments: DataFrame) -> DataFrame:
     """One run's review and campaign cards, with a ``status`` that holds back those who need no offer."""
@@ -84,5 +88,6 @@ def outcomes_with_profiles(outcomes: DataFrame, enriched: DataFrame) -> DataFram
         .select("contact_id", CARD, "converted", F.col("contacted_at").alias(CUTOFF))
         .distinct()
     )
-    profiles = profiles_as_of(enriched, contacts)
-    return contacts.join(profiles, [CARD, CUTOFF]).select("contact_id", CARD, "converted", *FEATURES)
+    profiles = checkpoint(profiles_as_of(enriched, contacts))
+    paired = join_lookup(contacts, profiles, [CARD, CUTOFF], broadcast_rows=_BROADCAST_PROFILES)
+    return paired.select("contact_id", CARD, "converted", *FEATURES)

@@ -159,7 +159,7 @@ def _summarise_busy(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     amount_tallies = tallies.where(F.col("facet") == "value").select(*keys, "value", "copies")
     amounts = (
-        distribution.order_tallies(amount_tallies, keys)
+        distribution.in_order(amount_tallies, keys)
         .groupBy(*keys)
         .agg(
             distribution.size().alias("amount_count"),

@@ -11,6 +11,7 @@ from spendlens.columns import CARD, PROPENSITY
 from spendlens.functions.arithmetic import ceil_share
 from spendlens.operators import distribution
 from spendlens.operators.ordering import running_totals
+from spendlens.runtime import checkpoint
 
 CANDIDATES = 1000
 CUTOFF_FRACTIONS = (0.005, 0.01, 0.05)
@@ -52,8 +53,9 @@ def top_candidates(scores: DataFrame, count: int = CANDIDATES) -> DataFrame:
 
 def score_summary(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles of the scores, all as floats."""
+    values = checkpoint(scores.select(*groups, F.col("score").alias("value")))
     return (
-        distribution.ordered_values(scores, groups, "score")
+        distribution.in_order_near(values, groups, [0.0, *SUMMARY_PERCENTILES.values(), 1.0])
         .groupBy(*groups)
         .agg(
             distribution.size().cast("double").alias("count"),

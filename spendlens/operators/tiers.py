@@ -67,7 +67,7 @@ def new_spells(tiers: DataFrame) -> DataFrame:
 
 
 def changed_spells(history: DataFrame, tiers: DataFrame, run_date: date) -> DataFrame:
-    """The spells that one run's ``tiers`` extend, close or open in the ``history`` of all earlier runs."""
+    """The spells that one run's ``tiers`` extend, close or open in a ``history`` that holds all open spells."""
     columns = history.columns
     held = history.where(F.col("valid_to").isNull()).select(CARD, F.struct(*columns).alias("held"))
     fresh = new_spells(tiers).select(CARD, F.struct(*columns).alias("fresh"))

@@ -31,7 +31,7 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str, late_from: date = LATE_FROM) -> DataFrame:
     """How each feature's distribution moved between the periods before and from ``late_from``, per cohort."""
-    return period_drift(early_and_late_profiles(load_enriched(spark, data_dir), late_from))
+    return period_drift(checkpoint(early_and_late_profiles(load_enriched(spark, data_dir), late_from)))
 
 
 def candidate_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

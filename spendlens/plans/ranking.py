@@ -88,6 +88,7 @@ def tier_history_merge(
         ranked = tiers.assign_tiers(scores.where(F.col("run_date").isin(*pending.values())))
         ranked = sinks.write_table(ranked, output_folder(spark, None, "new_tiers"), ["run_date"])
         for batch, run in pending.items():
-            this_run = ranked.where(F.col("run_date") == run)
-            history.upsert(batch, tiers.changed_spells(history.read(), this_run, run))
+            # Every run extends or closes all open spells, so the run before has written all that are still open.
+            changes = tiers.changed_spells(history.last_written(), ranked.where(F.col("run_date") == run), run)
+            history.upsert(batch, changes)
     return history.read()
