@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--business", required=True, help="Parquet table of known business card payments")
     parser.add_argument("--merchants", required=True, help="Parquet table of merchants")
     parser.add_argument("--output-dir", default="outputs", help="folder for all results (default: %(default)s)")
-    parser.add_argument("--seed", type=int, default=SEED, help="seed of the split and the models (default: %(default)s)")
+    parser.add_argument("--seed", type=int, default=SEED, help="seed of split and models (default: %(default)s)")
     options = parser.parse_args(arguments)
 
     _show_progress()

@@ -17,5 +17,7 @@ def with_isotonic_probability(conversions: DataFrame) -> DataFrame:
     rates = checkpoint(conversions).withColumn("rate", F.col("conversions") / F.col("contacts"))
     if rates.isEmpty():
         return rates.withColumnRenamed("rate", "probability")
-    isotonic = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="contacts", predictionCol="probability")
+    isotonic = IsotonicRegression(
+        featuresCol="score", labelCol="rate", weightCol="contacts", predictionCol="probability"
+    )
     return isotonic.fit(rates).transform(rates).drop("rate")

@@ -120,6 +120,5 @@ def training_rows(
     rows, (fewest, most) = sum(row["count"] for row in classes.values()), ROWS_PER_TASK
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(rows / most), min(math.ceil(rows / fewest), cores))
-    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     placed = train.withColumn("values", values).repartition(tasks, *keys).sortWithinPartitions(*keys)
-    return checkpoint(placed.select("values", label, weight.alias("weight")))
+    return checkpoint(placed.select("values", "label", weight.alias("weight")))

@@ -16,10 +16,7 @@ SEGMENTS = 8
 
 def segment_cards(profiles: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> DataFrame:
     """Cluster cards by their behaviour shares with k-means. Segments are numbered from 0, largest first."""
-    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-    model = kmeans.fit(with_vector(training_rows(profiles, behaviour_point(), weighting=None)))
-    members = model.transform(with_vector(profiles.select(CARD, behaviour_point().alias("values"))))
-
+    members = _with_cluster(profiles, segments, seed)
     axes = range(len(RATIO_FEATURES))
     clusters = (
         members.groupBy("cluster")
@@ -32,3 +29,13 @@ def segment_cards(profiles: DataFrame, segments: int = SEGMENTS, seed: int = SEE
     distance = F.sqrt(F.expr(" + ".join(f"pow(values[{axis}] - centre[{axis}], 2)" for axis in axes)))
     placed = members.join(F.broadcast(clusters), "cluster")
     return placed.select(CARD, "segment", "segment_size", distance.alias("distance"))
+
+
+def _with_cluster(profiles: DataFrame, most: int, seed: int) -> DataFrame:
+    """Each card's point and its cluster. MLlib needs at least two clusters, and a distinct point for each."""
+    points = with_vector(profiles.select(CARD, behaviour_point().alias("values")))
+    clusters = points.select(F.xxhash64("values")).distinct().limit(most).count()
+    if clusters < 2:
+        return points.withColumn("cluster", F.lit(0))
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
+    return kmeans.fit(with_vector(training_rows(profiles, behaviour_point(), weighting=None))).transform(points)

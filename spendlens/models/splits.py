@@ -46,7 +46,7 @@ def card_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 
 
 def _deal(profiles: DataFrame, sizes: Sequence[Column], seed: int) -> Column:
-    """The part that a row falls into when each label's lots are cut into parts of ``sizes`` and a last one for the rest.
+    """A row's part, when each label's lots are cut into parts of ``sizes`` and a last one for the rest.
 
     Only the lots are ordered. The last lot of each part then becomes a constant, so profiles are never shuffled.
     """

@@ -22,12 +22,13 @@ def with_status(payments: DataFrame, merchants: DataFrame, rules: PaymentRules =
     """Add each payment's first fault as ``status``, or ``ok``. Refunds and zero amounts are no fault."""
     listed = merchants.select("merchant_id").distinct().withColumn("is_listed", F.lit(True))
     mcc, channel = F.col("mcc"), F.col("channel")
+    channels = rules.online_channel, rules.pos_channel, rules.cash_channel
     status = (
         F.when(F.col(CARD).isNull(), "missing_card")
         .when(F.col("transaction_timestamp").isNull() | F.col("transaction_date").isNull(), "missing_time")
         .when(F.col(AMOUNT).isNull(), "missing_amount")
         .when(mcc.isNull() | ~mcc.rlike(r"\A[0-9]{4}\z"), "bad_mcc")
-        .when(channel.isNull() | ~channel.isin(rules.online_channel, rules.pos_channel, rules.cash_channel), "bad_channel")
+        .when(channel.isNull() | ~channel.isin(*channels), "bad_channel")
         .when(F.col("is_listed").isNull(), "unknown_merchant")
         .otherwise(OK)
     )

@@ -64,7 +64,8 @@ def shortlist_overlap(predictions: DataFrame, share: float = SHORTLIST_SHARE) ->
     """
     ranked = with_rank(predictions.where(F.col("label") == CONSUMER), ["model"], [F.desc("score"), CARD])
     size = ceil_share(F.col("rank_total"), share)
-    listed = checkpoint(ranked.where(F.col("rank") <= size).select(CARD, F.struct("model", size.alias("cards")).alias("list")))
+    shortlist = F.struct("model", size.alias("cards")).alias("list")
+    listed = checkpoint(ranked.where(F.col("rank") <= size).select(CARD, shortlist))
     lists = F.sort_array(F.collect_set("list")).alias("lists")
     agreements = listed.groupBy(CARD).agg(lists).groupBy("lists").count()
     all_models = listed.agg(lists, F.lit(0).alias("count"))

@@ -49,7 +49,7 @@ def in_order_near(values: DataFrame, groups: Sequence[str], fractions: Iterable[
     group = Window.partitionBy(*groups)
     known = F.sum(F.when(F.col("band").isNotNull(), F.col("copies")))
     # The margin of two positions covers every rule for rounding a quantile's position.
-    holds_one = " OR ".join(f"size * {fraction}D BETWEEN reached - copies - 2 AND reached + 2" for fraction in fractions)
+    holds_one = " OR ".join(f"size * {share}D BETWEEN reached - copies - 2 AND reached + 2" for share in fractions)
     bands = checkpoint(
         histogram.withColumns({"reached": known.over(group.orderBy("band")), "size": known.over(group)}).selectExpr(
             *groups,

@@ -40,7 +40,8 @@ def feature_contrast(profiles: DataFrame) -> DataFrame:
         F.sqrt(F.avg("variance")).alias("deviation"),
     )
     effect_size = F.try_divide(F.col("business_mean") - F.col("consumer_mean"), F.col("deviation"))
-    return contrast.withColumn("effect_size", effect_size).drop("deviation").fillna(0, [f"{name}_values" for name in cohorts])
+    counted = contrast.fillna(0, [f"{cohort}_values" for cohort in cohorts])
+    return counted.withColumn("effect_size", effect_size).drop("deviation")
 
 
 def feature_correlations(profiles: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -78,7 +79,8 @@ def _pair_sums(values: np.ndarray, centre: np.ndarray, names: np.ndarray) -> pa.
     present = ~np.isnan(values)
     weights = present.astype(float)
     centred = np.where(present, values - centre, 0.0)
-    counts, sums, squares, products = weights.T @ weights, centred.T @ weights, (centred**2).T @ weights, centred.T @ centred
+    counts, sums, squares = (terms.T @ weights for terms in (weights, centred, centred**2))
+    products = centred.T @ centred
     low = np.column_stack([np.fmin.reduce(values[rows], initial=np.inf) for rows in present.T])
     high = np.column_stack([np.fmax.reduce(values[rows], initial=-np.inf) for rows in present.T])
     a, b = np.triu_indices(len(names), 1)

@@ -107,11 +107,9 @@ def _month_changes(payments: DataFrame, wide: str) -> DataFrame:
         F.count("*").alias("new_tx"), sum_or_zero(AMOUNT).alias("new_amount")
     )
     steps = {name: F.col(f"new_{name}") for name in ("tx", "amount")}
-    return running_totals(arrivals, [CARD, "month"], ["received_at"], steps).select(
-        CARD,
-        "received_at",
-        *(((2 * F.col(name).cast(wide) - step) * step).alias(f"monthly_{name}_squares") for name, step in steps.items()),
-    )
+    growth = {f"monthly_{name}_squares": (2 * F.col(name).cast(wide) - step) * step for name, step in steps.items()}
+    so_far = running_totals(arrivals, [CARD, "month"], ["received_at"], steps)
+    return so_far.withColumns(growth).select(CARD, "received_at", *growth)
 
 
 def _stddev(count: str, total: str, squares: str, wide: str) -> Column:
@@ -131,9 +129,8 @@ def _quoted_amounts(payments: DataFrame, totals: DataFrame) -> DataFrame:
     of those numbers, all searches advancing together, until a band is a single amount.
     """
     arrivals = payments.where(F.col(AMOUNT).isNotNull()).groupBy(CARD, AMOUNT, "received_at").count()
-    numbered = checkpoint(
-        with_rank(arrivals.select(CARD, AMOUNT).distinct(), [CARD], [AMOUNT]).selectExpr(CARD, AMOUNT, "rank - 1 AS band")
-    )
+    ranked = with_rank(arrivals.select(CARD, AMOUNT).distinct(), [CARD], [AMOUNT])
+    numbered = checkpoint(ranked.selectExpr(CARD, AMOUNT, "rank - 1 AS band"))
     arrivals = checkpoint(join_lookup(arrivals, numbered, [CARD, AMOUNT]).drop(AMOUNT))
 
     count = F.col("amount_count")

@@ -59,7 +59,7 @@ def nearest_businesses(
 
 
 def _draw_cells(businesses: DataFrame, cell_points: int) -> Cells:
-    """Place the cell borders by a sample of bounded size. They affect only how work is spread, never a result's bound."""
+    """Place the cell borders by a sample of bounded size. They only decide how the work is spread."""
     count = max(businesses.count(), 1)
     depth = min((math.ceil(count / cell_points) - 1).bit_length(), _MAX_DEPTH)
     fraction = min(1.0, _SAMPLE_PER_CELL * 2**depth / count)
@@ -118,7 +118,8 @@ def _nearest_in_tile(visits: pa.Table, businesses: pa.Table) -> pa.Table:
     if businesses.num_rows == 0:
         visits = visits.slice(0, 0)
     seekers, targets = as_matrix(visits["point"], _AXES), as_matrix(businesses["point"], _AXES)
-    cards, first, last = visits[CARD].to_numpy(), businesses["first_card"].to_numpy(), businesses["last_card"].to_numpy()
+    cards = visits[CARD].to_numpy()
+    first, last = businesses["first_card"].to_numpy(), businesses["last_card"].to_numpy()
 
     def is_own(rows: np.ndarray, picks: np.ndarray) -> np.ndarray:
         return (first[picks] == cards[rows]) & (last[picks] == cards[rows])

@@ -37,14 +37,14 @@ def running_totals(
 
     if sliced.rdd.getNumPartitions() > 1:
         carried = F.broadcast(_carried_totals(steps, groups, list(measures)))
-        summed = join_null_safe(summed, carried, [_SLICE, *groups], "left").withColumns(
-            {name: F.expr(f"`{name}` + coalesce(`_carried_{name}`, 0)") for name in sums}
-        )
+        across = {name: F.expr(f"`{name}` + coalesce(`_earlier_{name}`, 0)") for name in measures}
+        across |= {f"{name}_total": F.coalesce(f"_whole_{name}", f"{name}_total") for name in measures}
+        summed = join_null_safe(summed, carried, [_SLICE, *groups], "left").withColumns(across)
     return summed.select(*(column for column in frame.columns if column not in sums), *sums)
 
 
 def _carried_totals(steps: DataFrame, groups: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """What each piece of a group has to add from the group's other slices.
+    """For each piece of a group that spans slices, the sums over its earlier pieces and over all of them.
 
     Only the first and the last group of a slice can reach beyond it, so there are at most two rows per slice.
     """
@@ -56,8 +56,8 @@ def _carried_totals(steps: DataFrame, groups: Sequence[str], names: Sequence[str
         _SLICE,
         *groups,
         F.count("*").over(whole).alias("_pieces"),
-        *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in names),
-        *((F.sum(name).over(whole) - F.col(name)).alias(f"_carried_{name}_total") for name in names),
+        *(F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in names),
+        *(F.sum(name).over(whole).alias(f"_whole_{name}") for name in names),
     )
     return carried.where("_pieces > 1").drop("_pieces")
 

@@ -92,6 +92,7 @@ def sketched_areas(predictions: DataFrame) -> DataFrame:
     # A binary search for the number of edges below the score, unrolled so that it stays in generated code.
     placed = placed.withColumn("below", F.lit(0))
     for step in (2**bit for bit in reversed(range(_EDGE_BITS))):
-        placed = placed.withColumn("below", F.expr(f"if(get(edges, below + {step - 1}) < score, below + {step}, below)"))
+        placed = placed.withColumn("below", F.expr(f"below + if(get(edges, below + {step - 1}) < score, {step}, 0)"))
     binned = placed.selectExpr("model", "label", "2 * below + int(get(edges, below) <=> score) AS score")
-    return model_metrics(binned).selectExpr("model", "tp + fn AS positives", "tn + fp AS negatives", "roc_auc", "pr_auc")
+    metrics = model_metrics(binned)
+    return metrics.selectExpr("model", "tp + fn AS positives", "tn + fp AS negatives", "roc_auc", "pr_auc")

@@ -56,7 +56,8 @@ def tier_moves(tiers: DataFrame) -> DataFrame:
     columns = ["run_date", "previous_run_date", "from_tier", "to_tier"]
     moves = neighbours.select(F.expr(f"stack(2, {arriving}, {leaving})").alias(*columns)).dropna()
     counted = moves.groupBy(*columns).agg(F.count("*").alias("cards"))
-    return counted.withColumn("share", F.col("cards") / F.sum("cards").over(Window.partitionBy("run_date", "from_tier")))
+    same_origin = Window.partitionBy("run_date", "from_tier")
+    return counted.withColumn("share", F.col("cards") / F.sum("cards").over(same_origin))
 
 
 def new_spells(tiers: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from spendlens.sources.tables import Tables
 def transaction_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write sound payments to ``clean`` and the rest, with their fault, to ``quarantine``; return what was written."""
     folder, tables = output_folder(spark, output_dir, "transaction_validation"), Tables(spark, data_dir)
-    checked = audits.with_status(tables.payments(context=schemas.PAYMENT_CONTEXT.names, strict=True), tables.merchants())
+    payments = tables.payments(context=schemas.PAYMENT_CONTEXT.names, strict=True)
+    checked = audits.with_status(payments, tables.merchants())
     is_sound = F.col("status") == audits.OK
     clean, quarantine = run_concurrently(
         spark,

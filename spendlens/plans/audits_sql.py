@@ -36,7 +36,8 @@ MERCHANT_JOIN_AUDIT = f"""
 
 COHORT_OVERLAP_AUDIT = f"""
     WITH cards AS (
-        SELECT card_number, label, count(*) AS n, list(DISTINCT transaction_date) AS dates FROM ({PAYMENTS}) GROUP BY ALL
+        SELECT card_number, label, count(*) AS n, list(DISTINCT transaction_date) AS dates
+        FROM ({PAYMENTS}) GROUP BY ALL
     )
     SELECT card_number, c.n AS consumer_payments, b.n AS business_payments,
            list_max(c.dates) AS last_consumer_date, list_min(b.dates) AS first_business_date,

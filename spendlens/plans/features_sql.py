@@ -70,7 +70,8 @@ CANDIDATE_EXPLANATIONS = f"""
         QUALIFY candidate_rank <= 3
     )
     SELECT leaders.*,
-           (row_number() OVER (PARTITION BY candidate_rank ORDER BY round(abs(z), 6) DESC, feature))::INT AS feature_rank,
+           (row_number() OVER (PARTITION BY candidate_rank ORDER BY round(abs(z), 6) DESC, feature))::INT
+               AS feature_rank,
            feature, value, consumer_mean, z
     FROM leaders JOIN cells USING (card_number) WHERE z IS NOT NULL
     QUALIFY feature_rank <= 3

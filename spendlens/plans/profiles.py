@@ -34,15 +34,16 @@ def build_feature_table(
     consumer_path: str,
     business_path: str,
     merchants_path: str,
-    output_path: str,
+    output_dir: str,
     rules: PaymentRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Write both cohorts' profiles to ``output_path``, ordered by label and card, and return the written table."""
+    """Write both cohorts' profiles as `PROFILE_TABLE` in ``output_dir``, ordered by label and card, and return it."""
     payments = read_payments(spark, {CONSUMER: consumer_path, BUSINESS: business_path})
     enriched = enrich_payments(payments, read_merchants(spark, merchants_path), rules)
+    path = posixpath.join(output_dir, PROFILE_TABLE)
     # Sorting samples its input first; without the checkpoint the payments would be aggregated twice.
-    profiles = sinks.write_table(checkpoint(card_profiles(enriched)).orderBy("label", CARD), output_path)
-    logger.info("Wrote %d profiles with %d columns to %s", profiles.count(), len(profiles.columns), output_path)
+    profiles = sinks.write_table(checkpoint(card_profiles(enriched)).orderBy("label", CARD), path)
+    logger.info("Wrote %d profiles with %d columns to %s", profiles.count(), len(profiles.columns), path)
     return profiles
 
 
@@ -53,8 +54,8 @@ def transaction_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write the 35 behavioural features of every card and cohort, the input of all models."""
-    path = posixpath.join(output_folder(spark, output_dir, "card_feature_table"), PROFILE_TABLE)
-    return build_feature_table(spark, *Tables(spark, data_dir).profile_inputs(), path)
+    folder = output_folder(spark, output_dir, "card_feature_table")
+    return build_feature_table(spark, *Tables(spark, data_dir).profile_inputs(), folder)
 
 
 def monthly_card_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ SCORE_DRIFT = f"""
 
 ACTIVATION_TIERS = f"""
     SELECT run_date, card_number, score, rank,
-           CASE WHEN rank <= ceil(n / 200) THEN 'review' WHEN rank <= ceil(n / 50) THEN 'campaign' ELSE 'none' END AS tier
+           CASE WHEN rank <= ceil(n / 200) THEN 'review' WHEN rank <= ceil(n / 50) THEN 'campaign'
+                ELSE 'none' END AS tier
     FROM ({_RANKED})
 """
 

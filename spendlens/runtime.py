@@ -44,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if folder is None and context.master.split("[")[0] != "local":
+            if folder is None and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="spendlens-"))
         return context.getCheckpointDir()

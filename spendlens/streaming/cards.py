@@ -81,7 +81,8 @@ def stream_current_scores(
     def update(scores: DataFrame, batch: int) -> None:
         arrived = checkpoint(usable_scores(scores))
         stored = table.read(before=batch).join(arrived, CARD, "left_semi")
-        known = stored.selectExpr(CARD, "stack(2, run_date, score, previous_run_date, previous_score) AS (run_date, score)")
+        both_runs = F.expr("stack(2, run_date, score, previous_run_date, previous_score)").alias("run_date", "score")
+        known = stored.select(CARD, both_runs)
         table.upsert(batch, current_and_previous(usable_scores(known.unionByName(arrived))))
 
     catch_up(spark, feed.writeStream.foreachBatch(update), folder)
