@@ -43,7 +43,8 @@ def stream_card_profiles(
 ) -> DataFrame:
     """Keep every card's exact 35-feature profile current as payments land."""
     folder = output_folder(spark, output_dir, "stream_card_profiles")
-    return _follow_profiles(enriched_stream(spark, data_dir, files_per_batch), folder, "profiles", lambda rows: rows)
+    enriched = enriched_stream(Tables(spark, data_dir), files_per_batch)
+    return _follow_profiles(enriched, folder, "profiles", lambda profiles: profiles)
 
 
 def rescore_cards(enriched: DataFrame, model_path: str, folder: str) -> DataFrame:
@@ -65,7 +66,7 @@ def stream_card_rescoring(
     profiles, model_path = load_profiles(spark, data_dir), posixpath.join(folder, "model")
     if not has_model(spark, model_path):
         save_model(spark, fit_logistic(profiles), model_path)
-    streamed = rescore_cards(enriched_stream(spark, data_dir, files_per_batch), model_path, folder)
+    streamed = rescore_cards(enriched_stream(Tables(spark, data_dir), files_per_batch), model_path, folder)
     batch = load_model(spark, model_path).score(profiles).select(*CARD_KEYS, F.col("score").alias("batch_score"))
     return join_null_safe(streamed, batch, CARD_KEYS, "left")
 
