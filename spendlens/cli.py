@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from spendlens.columns import SEED
-from spendlens.models.comparison import ModelSettings
+from spendlens.models.settings import ModelSettings
 from spendlens.plans import (
     audits,
     cohorts,

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees on log loss, stopped early by held-out ROC-AUC.
+"""Gradient-boosted trees on log loss.
 
 MLlib's own booster cannot be resumed, cut back or stopped on AUC, and it passes over the data once for every level of
 every tree. Here MLlib's forest learner finds the splits of several trees in the same passes, on the current residuals.
@@ -8,25 +8,22 @@ learning rate, on what the trees before it have left. With ``trees_per_pass=1``
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator, Sequence
-from contextlib import closing
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.columns import FEATURES, SEED
 from spendlens.functions.arithmetic import double_array, sigmoid
-from spendlens.functions.features import as_arrays, as_matrix, feature_array
+from spendlens.functions.features import as_matrix, feature_array
 from spendlens.models.classifiers import with_vector
 from spendlens.models.preparation import BOOSTING_WEIGHT, training_rows
+from spendlens.models.settings import BoostingSettings, ModelSettings
 from spendlens.models.trees import Trees, read_splits
-from spendlens.operators.evaluation import model_metrics
 from spendlens.runtime import checkpoint, small_table
 from spendlens.sources.schemas import require_columns
 
@@ -36,20 +33,6 @@ _BELOW_EVERYTHING = float(np.finfo(np.float32).min)
 _PASSES_PER_CHECKPOINT = 5
 
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    """How the boosted model grows. ``fallback_rounds`` is the length of a refit when no round beats the first."""
-
-    max_rounds: int = 250
-    depth: int = 7
-    learning_rate: float = 0.07
-    patience: int = 40
-    fallback_rounds: int = 300
-    leaf_penalty: float = 3.0
-    min_leaf_rows: int = 20
-    trees_per_pass: int = 10
-
-
 @dataclass(frozen=True)
 class BoostedModel:
     """Boosted trees over raw features. A missing value counts as lower than any other."""
@@ -77,117 +60,81 @@ class BoostedModel:
         return ranked.withColumn(f"in_top_{LEADING_FEATURES}", F.col("rank") <= LEADING_FEATURES)
 
 
-@dataclass(frozen=True)
-class EarlyStop:
-    """A model cut back to its best round, the held-out ROC-AUC after each round grown, and the length for a refit."""
-
-    model: BoostedModel
-    curve: Sequence[float | None]
-    best_iteration: int
-    refit_rounds: int
-
-
 def tree_inputs(features: Sequence[str]) -> Column:
     """The features in single precision, so that rounding noise in a profile cannot change its way through a tree."""
     return feature_array(features, _BELOW_EVERYTHING).cast("array<float>")
 
 
-def fit_boosted(
-    train: DataFrame,
-    rounds: int,
-    settings: BoostingSettings = BoostingSettings(),
-    seed: int = SEED,
-    features: Sequence[str] = FEATURES,
-) -> BoostedModel:
-    """Fit a class-balanced model of exactly ``rounds`` trees."""
-    with closing(_grow(train, features, settings, seed)) as ensembles:
-        return BoostedModel(features, next(trees for trees in ensembles if len(trees) >= rounds)[:rounds])
-
-
-def fit_early_stopped(
-    train: DataFrame,
-    held_out: DataFrame,
-    settings: BoostingSettings = BoostingSettings(),
-    seed: int = SEED,
-    features: Sequence[str] = FEATURES,
-) -> EarlyStop:
-    """Grow the model until ``patience`` rounds in a row fail to raise the ROC-AUC on ``held_out``."""
-    held_out = checkpoint(held_out.select("label", tree_inputs(features).alias("values")))
-    curve: list[float | None] = []
-    best, length = best_round(curve, settings)
-    with closing(_grow(train, features, settings, seed)) as ensembles:
-        # Rounds are measured only once there are enough of them for the patience to have run out.
-        while len(curve) < length:
-            trees = next(grown for grown in ensembles if len(grown) >= length)
-            curve += _auc_by_round(held_out, trees, len(features), first=len(curve))
-            best, length = best_round(curve, settings)
-    model = BoostedModel(features, trees[: best + 1])
-    return EarlyStop(model, curve[:length], best, best + 1 if best else settings.fallback_rounds)
-
-
-def best_round(curve: Sequence[float | None], settings: BoostingSettings) -> tuple[int, int]:
-    """The best round of a curve so far, and the length at which growing ends unless a better round comes first."""
-    best = 0
-    for iteration, auc in enumerate(curve[: settings.max_rounds]):
-        if iteration > best + settings.patience:
-            break
-        if auc is not None and auc > curve[best]:
-            best = iteration
-    return best, min(best + settings.patience + 1, settings.max_rounds)
-
-
-def _auc_by_round(held_out: DataFrame, trees: Trees, width: int, first: int) -> list[float | None]:
-    """The exact ROC-AUC after each round from ``first`` on; None unless both classes are held out."""
-
-    @F.arrow_udf("array<double>")
-    def staged_log_odds(values: pa.Array) -> pa.Array:
-        steps = np.column_stack(list(trees.steps(as_matrix(values, width))))
-        return as_arrays(steps.cumsum(axis=1)[:, first:])
-
-    staged = held_out.select("label", F.posexplode(staged_log_odds("values")).alias("offset", "score"))
-    areas = dict(model_metrics(staged, ["offset"]).select("offset", "roc_auc").collect())
-    return [areas.get(offset) for offset in range(len(trees) - first)]
-
-
-def _grow(train: DataFrame, features: Sequence[str], settings: BoostingSettings, seed: int) -> Iterator[Trees]:
-    """Yield the ensemble after every pass, for as long as the caller asks."""
-    count, leaves = settings.trees_per_pass, 2**settings.depth
-    learner = RandomForestRegressor(
-        labelCol="residual",
-        weightCol="weight",
-        leafCol="reached",
-        numTrees=count,
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="sqrt",
-    )
-    residual = F.col("label") - sigmoid(F.col("log_odds"))
-    numbered_leaves = F.expr(f"array({', '.join(f'int(reached[{tree}]) + {tree * leaves}' for tree in range(count))})")
-    step = F.expr(" + ".join(f"leaf_values[leaves[{tree}]]" for tree in range(count)))
-    seeds = np.random.default_rng(seed)
-
-    rows = training_rows(train, tree_inputs(features), BOOSTING_WEIGHT).withColumn("log_odds", F.lit(0.0))
-    ensemble, cached = None, []
-    try:
-        for passes in itertools.count(1):
-            rows = with_vector(rows.withColumn("residual", residual))
-            forest = learner.setSeed(int(seeds.integers(2**31))).fit(rows)
-            routed = forest.transform(rows).withColumn("reached", vector_to_array(F.col("reached")))
-            routed = routed.select("values", "label", "weight", "log_odds", numbered_leaves.alias("leaves"))
-            # A lost executor's share of the cache is rebuilt from the last checkpoint, a few passes back at most.
-            cached.append((routed if passes % _PASSES_PER_CHECKPOINT else checkpoint(routed)).persist())
-            values, covers = _fit_leaves(cached[-1], settings)
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-
-            trees = _assemble(forest.toDebugString, values, covers, settings.depth)
-            ensemble = trees if ensemble is None else ensemble + trees
-            yield ensemble
-            rows = cached[-1].withColumn("leaf_values", double_array(values.ravel()))
-            rows = rows.select("values", "label", "weight", (F.col("log_odds") + step).alias("log_odds"))
-    finally:
-        for frame in cached:
-            frame.unpersist()
+class Booster:
+    """A class-balanced ensemble that grows on demand. Use it in a ``with`` block, which frees its cached rows."""
+
+    def __init__(self, train: DataFrame, settings: ModelSettings):
+        self._settings, self._features = settings.boosting, settings.features
+        self._seeds = np.random.default_rng(settings.seed)
+        rows = training_rows(train, tree_inputs(settings.features), BOOSTING_WEIGHT)
+        self._rows = rows.withColumn("log_odds", F.lit(0.0))
+        self._cached: DataFrame | None = None
+        self._passes: list[Trees] = []
+        self._learner = RandomForestRegressor(
+            labelCol="residual",
+            weightCol="weight",
+            leafCol="reached",
+            numTrees=settings.boosting.trees_per_pass,
+            maxDepth=settings.boosting.depth,
+            minInstancesPerNode=settings.boosting.min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+        )
+
+    def __enter__(self) -> Booster:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._replace_cache(None)
+
+    def grow_to(self, rounds: int) -> Trees:
+        """Grow in whole passes until there are at least ``rounds`` trees, and return all of them."""
+        while len(self._passes) * self._settings.trees_per_pass < rounds:
+            self._add_pass()
+        return Trees.joined(self._passes)
+
+    def model(self, rounds: int) -> BoostedModel:
+        """The model of exactly the first ``rounds`` trees."""
+        return BoostedModel(self._features, self.grow_to(rounds)[:rounds])
+
+    def _add_pass(self) -> None:
+        rows = with_vector(self._rows.withColumn("residual", F.col("label") - sigmoid(F.col("log_odds"))))
+        forest = self._learner.setSeed(int(self._seeds.integers(2**31))).fit(rows)
+        routed = _with_leaves(forest, rows, self._settings)
+        # A lost executor's share of the cache is rebuilt from the last checkpoint, a few passes back at most.
+        if (len(self._passes) + 1) % _PASSES_PER_CHECKPOINT == 0:
+            routed = checkpoint(routed)
+        try:
+            values, covers = _fit_leaves(routed.persist(), self._settings)
+        finally:
+            self._replace_cache(routed)
+
+        self._passes.append(_assemble(forest.toDebugString, values, covers, self._settings.depth))
+        steps = " + ".join(f"leaf_values[leaves[{tree}]]" for tree in range(len(values)))
+        stepped = routed.withColumn("leaf_values", double_array(values.ravel()))
+        self._rows = stepped.selectExpr("values", "label", "weight", f"log_odds + {steps} AS log_odds")
+
+    def _replace_cache(self, cached: DataFrame | None) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+        self._cached = cached
+
+
+def fit_boosted(train: DataFrame, rounds: int, settings: ModelSettings = ModelSettings()) -> BoostedModel:
+    """Fit a model of a fixed length."""
+    with Booster(train, settings) as booster:
+        return booster.model(rounds)
+
+
+def _with_leaves(forest: RandomForestRegressionModel, rows: DataFrame, settings: BoostingSettings) -> DataFrame:
+    """Add the ``leaves`` that a row reaches, one per tree, numbered through the whole forest."""
+    numbers = (f"int(reached[{tree}]) + {tree * 2**settings.depth}" for tree in range(settings.trees_per_pass))
+    routed = forest.transform(rows).withColumn("reached", vector_to_array(F.col("reached")))
+    return routed.selectExpr("values", "label", "weight", "log_odds", f"array({', '.join(numbers)}) AS leaves")
 
 
 def _fit_leaves(routed: DataFrame, settings: BoostingSettings) -> tuple[np.ndarray, np.ndarray]:

@@ -40,7 +40,7 @@ def refit_without_lookalikes(
     suspect = (F.col("label") == CONSUMER) & (F.col("score") > set_aside_above)
     state = profiles.withColumns({"set_aside_round": F.expr("int(NULL)"), "first_score": F.expr("double(NULL)")})
     for refit in range(1, max_refits + 1):
-        scored = fit_logistic(state.where(set_aside.isNull()), preparation).score(state)
+        scored = fit_logistic(state.where(set_aside.isNull()), preparation=preparation).score(state)
         progress = {
             "set_aside_round": F.coalesce(set_aside, F.when(suspect, refit)),
             "first_score": F.coalesce("first_score", "score"),

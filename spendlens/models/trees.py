@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,8 +30,10 @@ class Trees:
     def __getitem__(self, rounds: slice) -> Trees:
         return Trees(**{name: part[rounds] for name, part in vars(self).items()})
 
-    def __add__(self, later: Trees) -> Trees:
-        return Trees(**{name: np.concatenate([part, vars(later)[name]]) for name, part in vars(self).items()})
+    @classmethod
+    def joined(cls, ensembles: Sequence[Trees]) -> Trees:
+        """Ensembles of one depth, one after the other."""
+        return cls(*map(np.concatenate, zip(*(vars(trees).values() for trees in ensembles))))
 
     @property
     def depth(self) -> int:

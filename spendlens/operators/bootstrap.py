@@ -64,11 +64,12 @@ def _resampled_metrics(table: DataFrame, resamples: int, seed: int) -> DataFrame
     areas = blocks.cogroup(by_block(totals)).applyInPandas(
         _block_areas, f"{drawn}, hits long, false_alarms long, ordered_pairs double, precisions double"
     )
-    positives, hits = F.sum("positives"), F.sum("hits")
+    positives, negatives, hits = F.sum("positives"), F.sum("negatives"), F.sum("hits")
+    f1 = class_measures(hits, F.sum("false_alarms"), positives - hits)["f1"]
     return areas.groupBy("model", "resample").agg(
-        F.try_divide(F.sum("ordered_pairs"), positives.cast("double") * F.sum("negatives")).alias("roc_auc"),
+        F.try_divide(F.sum("ordered_pairs"), positives.cast("double") * negatives).alias("roc_auc"),
         F.try_divide(F.sum("precisions"), positives).alias("pr_auc"),
-        class_measures(hits, F.sum("false_alarms"), positives - hits)["f1"].alias("f1"),
+        F.when(positives + negatives > 0, f1).alias("f1"),
     )
 
 

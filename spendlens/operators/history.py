@@ -17,8 +17,8 @@ from spendlens.columns import AMOUNT, CARD, DISTINCT_FEATURES, RATIO_FEATURES
 from spendlens.functions.arithmetic import divide_or_zero, sum_or_zero, whole_div
 from spendlens.functions.payments import month_start
 from spendlens.operators.ordering import running_totals, with_rank
-from spendlens.operators.profiles import PROFILE_INPUTS, amount_positions, card_profiles, derive_features
-from spendlens.operators.skew import busy_keys, join_lookup, split_by_keys
+from spendlens.operators.profiles import PROFILE_INPUTS, CardPayments, amount_positions, derive_features
+from spendlens.operators.skew import busy_keys, fits_broadcast, join_lookup, split_by_keys
 from spendlens.runtime import checkpoint
 
 CUTOFF = "cutoff"
@@ -42,8 +42,10 @@ def profiles_as_of(enriched: DataFrame, cutoffs: DataFrame, few_cutoffs: int = F
 
 
 def _by_repetition(payments: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    known = join_lookup(payments, cutoffs, [CARD]).where(F.col("received_at") < F.col(CUTOFF))
-    return card_profiles(known, _KEYS)
+    if fits_broadcast(cutoffs):
+        payments = payments.join(F.broadcast(cutoffs), CARD, "left_semi")
+    repeated = CardPayments.of(payments).join(cutoffs)
+    return repeated.transform(lambda rows: rows.where(F.col("received_at") < F.col(CUTOFF))).profiles(_KEYS)
 
 
 def _by_timeline(payments: DataFrame, cutoffs: DataFrame) -> DataFrame:

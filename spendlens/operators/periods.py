@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.columns import CARD_KEYS
 from spendlens.functions.payments import month_name, month_start
-from spendlens.operators.profiles import card_profiles
+from spendlens.operators.profiles import CardPayments, card_profiles
 
 EARLY = "early"
 LATE = "late"
@@ -33,9 +33,13 @@ def trailing_profiles(enriched: DataFrame, months: Sequence[date], span: int = 3
     if months:
         first_day = F.add_months(F.lit(min(months)), 1 - span)
         enriched = enriched.where((booked >= first_day) & (booked < month_after(max(months))))
-    counts_towards = F.array(*(F.add_months(month_start(booked), ahead) for ahead in range(span)))
-    spread = enriched.withColumn("as_of_month", F.explode(counts_towards)).where(F.col("as_of_month").isin(*months))
-    return card_profiles(spread, ["as_of_month", *CARD_KEYS]).withColumn("as_of_month", month_name("as_of_month"))
+
+    def once_per_month(payments: DataFrame) -> DataFrame:
+        counts_towards = F.array(*(F.add_months(month_start(booked), ahead) for ahead in range(span)))
+        return payments.withColumn("as_of_month", F.explode(counts_towards)).where(F.col("as_of_month").isin(*months))
+
+    profiles = CardPayments.of(enriched).transform(once_per_month).profiles(["as_of_month", *CARD_KEYS])
+    return profiles.withColumn("as_of_month", month_name("as_of_month"))
 
 
 def early_and_late_profiles(enriched: DataFrame, late_from: date) -> DataFrame:

@@ -8,7 +8,8 @@ summary, and `derive_features` completes it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,25 +28,58 @@ from spendlens.columns import (
 from spendlens.functions.arithmetic import array_stddev, array_sum, nearest_share, sum_or_zero, whole_div
 from spendlens.functions.payments import month_start
 from spendlens.operators import distribution
-from spendlens.operators.skew import BUSY_ROWS, busy_keys, join_null_safe, split_by_keys
+from spendlens.operators.skew import BUSY_ROWS, busy_keys, join_lookup, join_null_safe, split_by_keys
 from spendlens.runtime import checkpoint
 
 PROFILE_INPUTS = (AMOUNT, *DISTINCT_FEATURES.values(), *RATIO_FEATURES.values())
 
 
+@dataclass(frozen=True)
+class CardPayments:
+    """Payments laid out for profiling: ordinary cards' shuffled by card, busy cards' left where they were read.
+
+    A step that repeats payments, for periods or cut-offs, belongs after this layout, where it adds to no shuffle.
+    """
+
+    ordinary: DataFrame
+    busy: DataFrame | None = None
+    busy_cards: DataFrame | None = None
+
+    @classmethod
+    def of(cls, enriched: DataFrame, busy_rows: int = BUSY_ROWS) -> CardPayments:
+        """Count each card's payments, and set those of cards with more than ``busy_rows`` apart."""
+        busy_cards = busy_keys(enriched, [CARD], busy_rows)
+        ordinary, busy = (enriched, None) if busy_cards is None else split_by_keys(enriched, busy_cards)
+        # A card's few payments lie scattered over the files, so aggregating before the shuffle would not shrink it.
+        return cls(ordinary.repartition(CARD), busy, busy_cards)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> CardPayments:
+        """Apply a step that works row by row."""
+        return replace(self, ordinary=step(self.ordinary), busy=None if self.busy is None else step(self.busy))
+
+    def join(self, per_card: DataFrame) -> CardPayments:
+        """Pair every payment with its card's few rows in ``per_card``."""
+        joined = replace(self, ordinary=self.ordinary.join(per_card, CARD))
+        if self.busy is None:
+            return joined
+        _, of_busy_cards = split_by_keys(per_card, self.busy_cards)
+        return replace(joined, busy=join_lookup(self.busy, of_busy_cards, [CARD]))
+
+    def profiles(self, keys: Sequence[str]) -> DataFrame:
+        """One profile per value of ``keys``, which hold the card number and may add a label, period or cut-off."""
+        profiles = derive_features(_summarise_ordinary(self.ordinary, keys), keys)
+        if self.busy is None:
+            return profiles
+        return profiles.unionByName(derive_features(_summarise_busy(self.busy, keys), keys))
+
+
 def card_profiles(enriched: DataFrame, keys: Sequence[str] = CARD_KEYS, busy_rows: int = BUSY_ROWS) -> DataFrame:
-    """One profile per value of ``keys``, which hold the card number and may add a label, period or cut-off.
+    """The 35 features of every card and label, or of other ``keys`` that include the card.
 
     Amount statistics and shares skip nulls, while distinct counts take null as one more value. Payments without a
     card form a profile of their own, which has no month-to-month features.
     """
-    payments = enriched.select(*keys, *PROFILE_INPUTS)
-    busy = busy_keys(payments, keys, busy_rows)
-    if busy is None:
-        return derive_features(_summarise_ordinary(payments, keys), keys)
-    ordinary_payments, busy_payments = split_by_keys(payments, busy)
-    ordinary_profiles = derive_features(_summarise_ordinary(ordinary_payments, keys), keys)
-    return ordinary_profiles.unionByName(derive_features(_summarise_busy(busy_payments, keys), keys))
+    return CardPayments.of(enriched.select(*keys, *PROFILE_INPUTS), busy_rows).profiles(keys)
 
 
 def behaviour_shares(enriched: DataFrame) -> DataFrame:
@@ -95,21 +129,16 @@ def derive_features(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _summarise_ordinary(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise cards that are known to have few payments, from one short list per card."""
+    """Summarise cards from one list each, which `CardPayments` has made sure is short."""
     payment = F.struct(AMOUNT, *DISTINCT_FEATURES.values(), month_start("transaction_date").alias("month"))
-    # A card's few payments lie scattered over the input files, so aggregating before the shuffle would not shrink it.
-    cards = (
-        payments.repartition(*keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("tx_count"),
-            F.count(AMOUNT).alias("amount_count"),
-            sum_or_zero(AMOUNT).alias("total_amount"),
-            F.stddev_samp(AMOUNT).alias("std_amount"),
-            F.max(AMOUNT).alias("max_amount"),
-            *_shares(),
-            F.collect_list(payment).alias("payments"),
-        )
+    cards = payments.groupBy(*keys).agg(
+        F.count("*").alias("tx_count"),
+        F.count(AMOUNT).alias("amount_count"),
+        sum_or_zero(AMOUNT).alias("total_amount"),
+        F.stddev_samp(AMOUNT).alias("std_amount"),
+        F.max(AMOUNT).alias("max_amount"),
+        *_shares(),
+        F.collect_list(payment).alias("payments"),
     )
 
     def amounts_in(month: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The two derived tables that most jobs start from."""
+"""The derived tables that most jobs start from."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.models.splits import stratified_split
 from spendlens.operators.enrichment import enrich_payments
 from spendlens.operators.profiles import card_profiles
 from spendlens.runtime import checkpoint
@@ -27,3 +28,8 @@ def load_enriched(
 def load_profiles(spark: SparkSession, data_dir: str, cohorts: Sequence[int] = BOTH_COHORTS) -> DataFrame:
     """The cohorts' card profiles, computed once so that a job can pass over them many times."""
     return checkpoint(card_profiles(load_enriched(spark, data_dir, cohorts)))
+
+
+def load_split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """Both cohorts' profiles with their side of the training and test ``split``."""
+    return stratified_split(load_profiles(spark, data_dir), seed=seed)

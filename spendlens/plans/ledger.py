@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens.columns import CARD_KEYS
 from spendlens.operators.profiles import PROFILE_INPUTS, card_profiles, profile_schema
-from spendlens.operators.skew import join_lookup
+from spendlens.operators.skew import fits_broadcast, join_null_safe
 from spendlens.runtime import checkpoint
 from spendlens.sources.batches import AppendTable
 
@@ -15,7 +16,8 @@ class PaymentLedger:
     """The profile inputs of every payment seen so far.
 
     An exact median needs a card's whole history, and a busy card's does not fit in one entry of streaming state. In
-    a Parquet table it is compact and can be read by all executors at once.
+    a Parquet table it is compact and can be read by all executors at once. Every batch scans that table, so prefer
+    few large batches to many small ones.
     """
 
     columns = (*CARD_KEYS, *PROFILE_INPUTS)
@@ -29,7 +31,10 @@ class PaymentLedger:
         """Add a batch, or write the newest one again, and return the up-to-date profiles of the cards in it."""
         self._payments.append(batch, enriched)
         history = self._payments.read()
-        if self._payments.batches() != [batch]:
-            touched = checkpoint(self._payments.read([batch]).select(*CARD_KEYS).distinct())
-            history = join_lookup(history, touched, CARD_KEYS, "left_semi", match_nulls=True)
-        return card_profiles(history)
+        if self._payments.batches() == [batch]:
+            return card_profiles(history)
+        touched = checkpoint(self._payments.read([batch]).select(*CARD_KEYS).distinct())
+        if fits_broadcast(touched):
+            return card_profiles(join_null_safe(history, F.broadcast(touched), CARD_KEYS, "left_semi"))
+        # Picking out this many cards' payments would take a second shuffle of the ledger, so profiles are picked.
+        return join_null_safe(card_profiles(history), touched, CARD_KEYS, "left_semi")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from spendlens.columns import BUSINESS, CARD, CONSUMER
 from spendlens.models.calibration import with_isotonic_probability
-from spendlens.models.classifiers import LogisticSettings, PreparedModel, fit_logistic
+from spendlens.models.classifiers import PreparedModel, fit_logistic
 from spendlens.models.refitting import score_out_of_fold
+from spendlens.models.settings import LogisticSettings, ModelSettings
 from spendlens.models.storage import save_model
 from spendlens.operators import outreach
 from spendlens.operators.ranking import latest_run, usable_scores
@@ -22,7 +23,7 @@ from spendlens.sources.tables import Tables
 
 # Outcomes are few and noisy next to the proxy labels, hence the firmer penalty. Classes keep their true weights so
 # that the score is a probability of conversion.
-OUTCOME_SETTINGS = LogisticSettings(penalty=30.0, balanced=False)
+OUTCOME_SETTINGS = ModelSettings(logistic=LogisticSettings(penalty=30.0, balanced=False))
 
 
 def outreach_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ def outcome_model_retrain(spark: SparkSession, data_dir: str, output_dir: str |
     path = posixpath.join(output_folder(spark, output_dir, "outcome_model_retrain"), "conversion_model")
 
     def fit(train: DataFrame) -> PreparedModel:
-        return fit_logistic(train, settings=OUTCOME_SETTINGS, keys=["contact_id"])
+        return fit_logistic(train, OUTCOME_SETTINGS, keys=["contact_id"])
 
     scored, _ = run_concurrently(
         spark, lambda: score_out_of_fold(contacts, fit), lambda: save_model(spark, fit(contacts), path)

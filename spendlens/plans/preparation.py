@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.columns import CARD_KEYS, SEED
 from spendlens.models.preparation import Preparation, with_class_weights
 from spendlens.models.splits import sides, split_sizes, stratified_split
-from spendlens.plans.inputs import load_profiles
+from spendlens.plans.inputs import load_split
 from spendlens.runtime import checkpoint
 from spendlens.sources.tables import Tables
 
@@ -19,7 +19,7 @@ def _profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _traced(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    split = stratified_split(load_profiles(spark, data_dir), seed=seed)
+    split = load_split(spark, data_dir, seed)
     train, _ = sides(split)
     return Preparation.learn(train).trace(split, keep=[*CARD_KEYS, "split"])
 

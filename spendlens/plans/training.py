@@ -11,23 +11,19 @@ from pyspark.sql import functions as F
 from spendlens.columns import CARD_KEYS
 from spendlens.models.boosting import BoostedModel
 from spendlens.models.classifiers import Classifier, fit_forest, fit_logistic, scorecard, with_prediction
-from spendlens.models.comparison import ModelSettings, boost_on_split
-from spendlens.models.preparation import Preparation
-from spendlens.models.splits import sides, stratified_split
+from spendlens.models.settings import ModelSettings
+from spendlens.models.splits import sides
+from spendlens.models.stopping import fit_early_stopped
 from spendlens.models.storage import load_model, save_model
 from spendlens.operators.periods import EARLY, LATE, early_and_late_profiles
 from spendlens.operators.skew import join_null_safe
-from spendlens.plans.inputs import LATE_FROM, load_enriched, load_profiles
+from spendlens.plans.inputs import LATE_FROM, load_enriched, load_profiles, load_split
 from spendlens.runtime import checkpoint, output_folder, small_table
 from spendlens.sources import sinks
 
 IMPORTANCE_FILE = "feature_importance.csv"
 
 
-def _split(spark: SparkSession, data_dir: str, settings: ModelSettings) -> DataFrame:
-    return stratified_split(load_profiles(spark, data_dir), seed=settings.seed)
-
-
 def _card_scores(model: Classifier, split: DataFrame) -> DataFrame:
     return with_prediction(model.score(split).select(*CARD_KEYS, "split", "score"))
 
@@ -41,28 +37,27 @@ def export_importance(spark: SparkSession, model: BoostedModel, folder: str) ->
 
 def logistic_model_scores(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Train the logistic regression, the baseline that can be read term by term, and score every card."""
-    split = _split(spark, data_dir, settings)
+    split = load_split(spark, data_dir, settings.seed)
     train, _ = sides(split)
-    return _card_scores(fit_logistic(train, Preparation.learn(train, settings.features), settings.logistic), split)
+    return _card_scores(fit_logistic(train, settings), split)
 
 
 def forest_model_scores(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Train the random forest, the nonlinear baseline, and score every card."""
-    split = _split(spark, data_dir, settings)
+    split = load_split(spark, data_dir, settings.seed)
     train, _ = sides(split)
-    forest = fit_forest(train, Preparation.learn(train, settings.features), settings.forest, settings.seed)
-    return _card_scores(forest, split)
+    return _card_scores(fit_forest(train, settings), split)
 
 
 def boosted_model_scores(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Train the boosted model, keep it up to its best round, and score every card."""
-    split = _split(spark, data_dir, settings)
-    return _card_scores(boost_on_split(split, settings).model, split)
+    split = load_split(spark, data_dir, settings.seed)
+    return _card_scores(fit_early_stopped(*sides(split), settings).model, split)
 
 
 def boosting_early_stopping(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """The boosted model's held-out ROC-AUC tree by tree, and the length that this curve selects."""
-    stop = boost_on_split(_split(spark, data_dir, settings), settings)
+    stop = fit_early_stopped(*sides(load_split(spark, data_dir, settings.seed)), settings)
     curve = small_table(spark, "iteration int, test_auc double", iteration=range(len(stop.curve)), test_auc=stop.curve)
     return curve.withColumns(
         {"is_best": F.col("iteration") == stop.best_iteration, "refit_rounds": F.lit(stop.refit_rounds)}
@@ -73,7 +68,7 @@ def boosted_feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Rank the features by how much the boosted model leans on them, and write the ranking as CSV."""
-    model = boost_on_split(_split(spark, data_dir, settings), settings).model
+    model = fit_early_stopped(*sides(load_split(spark, data_dir, settings.seed)), settings).model
     return export_importance(spark, model, output_folder(spark, output_dir, "boosted_feature_importance"))
 
 

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendlens.models.boosting import BoostingSettings
-from spendlens.models.classifiers import ForestSettings
-from spendlens.models.comparison import ModelSettings
+from spendlens.models.settings import BoostingSettings, ForestSettings, ModelSettings
 
 # For tests of how jobs are wired. The default settings have tests of their own.
 QUICK_MODELS = ModelSettings(

@@ -10,16 +10,10 @@ from pyspark.sql import functions as F
 from spendlens.columns import CARD, FEATURES
 from spendlens.functions.features import as_matrix
 from spendlens.models import shapley
-from spendlens.models.boosting import (
-    BoostedModel,
-    BoostingSettings,
-    best_round,
-    fit_boosted,
-    fit_early_stopped,
-    tree_inputs,
-)
-from spendlens.models.comparison import ModelSettings, boost_on_split
+from spendlens.models.boosting import BoostedModel, Booster, fit_boosted, tree_inputs
+from spendlens.models.settings import BoostingSettings, ModelSettings
 from spendlens.models.splits import sides
+from spendlens.models.stopping import best_round, fit_early_stopped, stop_and_refit
 from spendlens.models.trees import Trees
 from spendlens.plans import training
 from tests.support import QUICK_MODELS, roc_auc, table, to_pandas, written_text
@@ -27,7 +21,7 @@ from tests.support import QUICK_MODELS, roc_auc, table, to_pandas, written_text
 
 @pytest.fixture(scope="module")
 def stop(split):
-    return boost_on_split(split, ModelSettings())
+    return fit_early_stopped(*sides(split))
 
 
 def matrix_and_labels(profiles, features=FEATURES):
@@ -43,7 +37,7 @@ def leaves_reached(trees, values):
 @pytest.mark.parametrize("trees_per_pass, rounds, tolerance", [(1, 6, 1e-6), (10, 30, 0.1)])
 def test_leaves_follow_newton_steps_taken_one_tree_at_a_time(profiles, trees_per_pass, rounds, tolerance):
     settings = BoostingSettings(trees_per_pass=trees_per_pass)
-    trees = fit_boosted(profiles, rounds, settings).trees
+    trees = fit_boosted(profiles, rounds, ModelSettings(boosting=settings)).trees
     values, labels = matrix_and_labels(profiles)
     weights = (np.bincount(labels).max() / np.bincount(labels))[labels]
 
@@ -89,17 +83,30 @@ def test_the_model_depends_on_the_seed_but_not_on_the_layout(spark, stop, split)
     cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     again = fit_boosted(train.repartition(5).sortWithinPartitions(F.desc(CARD)), 20).trees
     np.testing.assert_array_equal(again.value, stop.model.trees.value[:20])
-    assert not np.array_equal(fit_boosted(train, 1, seed=1).trees.feature, again.feature[:1])
+    assert not np.array_equal(fit_boosted(train, 1, ModelSettings(seed=1)).trees.feature, again.feature[:1])
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
+def test_losing_all_cached_rows_between_passes_changes_no_tree(spark, stop, split):
+    with Booster(sides(split)[0], ModelSettings()) as booster:
+        for rounds in (10, 20, 30):
+            spark.catalog.clearCache()
+            trees = booster.grow_to(rounds)
+    np.testing.assert_array_equal(trees.value, stop.model.trees.value[:30])
+
+
+def test_the_refit_is_the_model_of_the_chosen_length_on_all_profiles(split):
+    stop, refit = stop_and_refit(split, QUICK_MODELS)
+    np.testing.assert_array_equal(refit.trees.value, fit_boosted(split, stop.refit_rounds).trees.value)
+
+
 def test_missing_is_lowest_and_a_first_tree_that_is_never_beaten_asks_for_the_long_refit(spark):
     rows = table(
         spark,
         "card_number long, label int, x double",
         [(card, card % 2, None if card % 2 else -1e15 * (card % 10)) for card in range(400)],
     )
-    stop = fit_early_stopped(rows, rows, BoostingSettings(patience=5), features=["x"])
+    stop = fit_early_stopped(rows, rows, ModelSettings(boosting=BoostingSettings(patience=5), features=["x"]))
     assert (stop.best_iteration, stop.refit_rounds, stop.curve) == (0, 300, [1.0] * 6)
 
 
@@ -135,7 +142,7 @@ def test_the_boosting_jobs_describe_one_model(spark, medium_dir, tmp_path):
 
 def test_shapley_values_equal_the_average_over_all_coalitions(profiles):
     features = ["online_ratio", "business_mcc_ratio", "weekend_ratio", "median_amount"]
-    trees = fit_boosted(profiles, 4, features=features).trees
+    trees = fit_boosted(profiles, 4, ModelSettings(features=features)).trees
     with_gaps = profiles.where("median_amount IS NULL").limit(2)
     values, _ = matrix_and_labels(with_gaps.union(profiles.limit(4)), features)
     splits, players = trees.feature.shape[1], range(len(features))

@@ -6,15 +6,15 @@ import pytest
 
 from spendlens.columns import CARD_KEYS, FEATURES
 from spendlens.models.boosting import fit_boosted
-from spendlens.models.classifiers import ForestSettings, fit_forest, fit_logistic
+from spendlens.models.classifiers import fit_forest, fit_logistic
 from spendlens.models.storage import has_model, load_model, save_model
 from spendlens.plans import features_sql, training
 from spendlens.sources.schemas import SchemaError
-from tests.support import roc_auc, run_sql, to_pandas
+from tests.support import QUICK_MODELS, roc_auc, run_sql, to_pandas
 
 SMALL_FITS = {
     "logistic": fit_logistic,
-    "forest": lambda train: fit_forest(train, settings=ForestSettings(trees=5, depth=4)),
+    "forest": lambda train: fit_forest(train, QUICK_MODELS),
     "boosted": lambda train: fit_boosted(train, rounds=5),
 }
 

@@ -12,7 +12,8 @@ from spendlens.columns import AMOUNT, CARD, CARD_KEYS, FEATURE_FAMILIES, FEATURE
 from spendlens.functions.payments import PaymentRules
 from spendlens.operators.enrichment import attach_merchants, enrich_payments
 from spendlens.operators.history import CUTOFF, profiles_as_of
-from spendlens.operators.profiles import behaviour_shares, card_profiles
+from spendlens.operators.periods import trailing_profiles
+from spendlens.operators.profiles import CardPayments, behaviour_shares, card_profiles
 from spendlens.plans import inputs_sql, profiles_sql
 from spendlens.plans.inputs import load_enriched
 from spendlens.plans.profiles import PROFILE_TABLE, card_feature_table, rolling_card_profiles
@@ -105,6 +106,23 @@ def test_busy_cards_get_the_same_profile_as_any_other(spark, odd_dir, busy_rows)
     assert_same_rows(profiles, run_sql(odd_dir, inputs_sql.CARD_PROFILES))
 
 
+def test_joining_and_filtering_reach_busy_cards_too(spark, odd_dir):
+    floors = table(spark, "card_number long, floor long", [(1, 0), (1, 5000), (2, 0), (38, 900), (None, 0)])
+
+    def profiles(busy_rows):
+        payments = CardPayments.of(load_enriched(spark, odd_dir), busy_rows).join(floors)
+        return payments.transform(lambda rows: rows.where(f"{AMOUNT} > floor")).profiles([CARD, "floor"])
+
+    assert_same_rows(profiles(busy_rows=100), profiles(busy_rows=10_000))
+
+
+def test_trailing_profiles_repeat_payments_only_after_their_one_shuffle(spark, small_dir, capsys):
+    plan = plan_of(trailing_profiles(load_enriched(spark, small_dir), [date(2024, 1, 1)]), capsys)
+    assert plan.count("hashpartitioning") == 1
+    assert plan.index("Generate") < plan.index("Exchange")
+    assert "GreaterThanOrEqual(transaction_date,2023-11-01)" in plan
+
+
 def test_shares_alone_equal_those_of_the_full_profile(spark, odd_dir):
     full = run_sql(odd_dir, inputs_sql.CARD_PROFILES)
     assert_same_rows(behaviour_shares(load_enriched(spark, odd_dir)), full.select([*CARD_KEYS, *RATIO_FEATURES]))

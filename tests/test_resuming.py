@@ -2,14 +2,14 @@
 
 import random
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from spendlens.columns import CARD, CARD_KEYS
-from spendlens.plans import inputs_sql, profiles, profiles_sql, ranking, ranking_sql
+from spendlens.plans import inputs_sql, ledger, profiles, profiles_sql, ranking, ranking_sql
 from spendlens.sources import files
 from spendlens.streaming import cards, cards_sql, payments, payments_sql
 from tests.odd_tables import odd_tables, payment, write_rows, write_tables
@@ -101,8 +101,10 @@ def test_streamed_scores_separate_the_cohorts(spark, medium_dir):
     assert roc_auc(scores["label"], scores["score"]) > 0.9
 
 
-def test_deliveries_rewrite_only_their_cards_and_are_applied_once(spark, tmp_path):
-    late = payment(1, "2024-01-20 12:00:00", 700, received_at=payment(when="2024-03-01 00:00:00")["received_at"])
+@pytest.mark.parametrize("few_cards", [True, False])
+def test_deliveries_rewrite_only_their_cards_and_are_applied_once(spark, tmp_path, monkeypatch, few_cards):
+    monkeypatch.setattr(ledger, "fits_broadcast", lambda touched: few_cards)
+    late = payment(1, "2024-01-20 12:00:00", 700, received_at=datetime(2024, 3, 1))
     rows = [payment(1), payment(2), payment(None), payment(None, "2024-02-05 12:00:00"), late]
     data_dir, output = write_tables(tmp_path / "input", consumer_transactions=rows), tmp_path / "output"
 
