@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.arithmetic import double_array, sigmoid
 from spendlens.functions.features import as_matrix, feature_array
-from spendlens.models.classifiers import with_vector
 from spendlens.models.preparation import BOOSTING_WEIGHT, training_rows
 from spendlens.models.settings import BoostingSettings, ModelSettings
 from spendlens.models.trees import Trees, read_splits
@@ -102,7 +101,7 @@ class Booster:
         return BoostedModel(self._features, self.grow_to(rounds)[:rounds])
 
     def _add_pass(self) -> None:
-        rows = with_vector(self._rows.withColumn("residual", F.col("label") - sigmoid(F.col("log_odds"))))
+        rows = self._rows.withColumn("residual", F.col("label") - sigmoid(F.col("log_odds")))
         forest = self._learner.setSeed(int(self._seeds.integers(2**31))).fit(rows)
         routed = _with_leaves(forest, rows, self._settings)
         # A lost executor's share of the cache is rebuilt from the last checkpoint, a few passes back at most.
@@ -116,7 +115,7 @@ class Booster:
         self._passes.append(_assemble(forest.toDebugString, values, covers, self._settings.depth))
         steps = " + ".join(f"leaf_values[leaves[{tree}]]" for tree in range(len(values)))
         stepped = routed.withColumn("leaf_values", double_array(values.ravel()))
-        self._rows = stepped.selectExpr("values", "label", "weight", f"log_odds + {steps} AS log_odds")
+        self._rows = stepped.selectExpr("features", "label", "weight", f"log_odds + {steps} AS log_odds")
 
     def _replace_cache(self, cached: DataFrame | None) -> None:
         if self._cached is not None:
@@ -134,7 +133,7 @@ def _with_leaves(forest: RandomForestRegressionModel, rows: DataFrame, settings:
     """Add the ``leaves`` that a row reaches, one per tree, numbered through the whole forest."""
     numbers = (f"int(reached[{tree}]) + {tree * 2**settings.depth}" for tree in range(settings.trees_per_pass))
     routed = forest.transform(rows).withColumn("reached", vector_to_array(F.col("reached")))
-    return routed.selectExpr("values", "label", "weight", "log_odds", f"array({', '.join(numbers)}) AS leaves")
+    return routed.selectExpr("features", "label", "weight", "log_odds", f"array({', '.join(numbers)}) AS leaves")
 
 
 def _fit_leaves(routed: DataFrame, settings: BoostingSettings) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,7 +108,7 @@ def with_class_weights(sizes: DataFrame, size_column: str) -> DataFrame:
 def training_rows(
     train: DataFrame, values: Column, weighting: str | None, keys: Sequence[str] = CARD_KEYS
 ) -> DataFrame:
-    """Store ``values``, ``label`` and ``weight`` for a fit.
+    """Store the ``features`` vector of ``values``, the ``label`` and the ``weight`` for a fit.
 
     MLlib draws its samples by partition and position, so the rows are placed by key, which makes a seed repeatable.
     """
@@ -120,5 +121,5 @@ def training_rows(
     rows, (fewest, most) = sum(row["count"] for row in classes.values()), ROWS_PER_TASK
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(rows / most), min(math.ceil(rows / fewest), cores))
-    placed = train.withColumn("values", values).repartition(tasks, *keys).sortWithinPartitions(*keys)
-    return checkpoint(placed.select("values", "label", weight.alias("weight")))
+    placed = train.withColumn("features", array_to_vector(values)).repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return checkpoint(placed.select("features", "label", weight.alias("weight")))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.columns import CARD, RATIO_FEATURES, SEED
 from spendlens.functions.features import behaviour_point
-from spendlens.models.classifiers import with_vector
 from spendlens.models.preparation import training_rows
 
 SEGMENTS = 8
@@ -33,9 +33,10 @@ def segment_cards(profiles: DataFrame, segments: int = SEGMENTS, seed: int = SEE
 
 def _with_cluster(profiles: DataFrame, most: int, seed: int) -> DataFrame:
     """Each card's point and its cluster. MLlib needs at least two clusters, and a distinct point for each."""
-    points = with_vector(profiles.select(CARD, behaviour_point().alias("values")))
+    points = profiles.select(CARD, behaviour_point().alias("values"))
     clusters = points.select(F.xxhash64("values")).distinct().limit(most).count()
     if clusters < 2:
         return points.withColumn("cluster", F.lit(0))
     kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-    return kmeans.fit(with_vector(training_rows(profiles, behaviour_point(), weighting=None))).transform(points)
+    model = kmeans.fit(training_rows(profiles, behaviour_point(), weighting=None))
+    return model.transform(points.withColumn("features", array_to_vector(F.col("values"))))

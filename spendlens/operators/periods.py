@@ -14,6 +14,7 @@ from spendlens.operators.profiles import CardPayments, card_profiles
 
 EARLY = "early"
 LATE = "late"
+TRAILING_MONTHS = 3
 
 
 def months_in(frame: DataFrame, column: str) -> list[date]:
@@ -27,7 +28,7 @@ def month_after(month: date) -> date:
     return date(month.year + month.month // 12, month.month % 12 + 1, 1)
 
 
-def trailing_profiles(enriched: DataFrame, months: Sequence[date], span: int = 3) -> DataFrame:
+def trailing_profiles(enriched: DataFrame, months: Sequence[date], span: int = TRAILING_MONTHS) -> DataFrame:
     """Each card's profile as of each of ``months`` (given by their first days), over the ``span`` months up to it."""
     booked = F.col("transaction_date")
     if months:

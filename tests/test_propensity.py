@@ -2,6 +2,7 @@
 
 import io
 import json
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -14,8 +15,10 @@ from spendlens.columns import CARD, FEATURES, PROPENSITY
 from spendlens.models.storage import load_model
 from spendlens.operators.evaluation import MEASURES
 from spendlens.operators.ranking import top_candidates
+from spendlens.operators.tiers import assign_tiers
 from spendlens.plans import cohorts_sql, propensity
 from spendlens.sources.tables import Tables
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import QUICK_MODELS, assert_same_rows, run_sql, table, to_pandas, written_text
 
 
@@ -98,6 +101,18 @@ def test_the_jobs_around_the_final_model_agree_on_odd_tables(spark, odd_dir):
         assert sorted(rows["feature"]) == sorted(FEATURES)
 
 
+def test_monthly_runs_feed_the_tiers_and_ignore_later_payments(spark, tmp_path):
+    tables, february_end = odd_tables(), date(2024, 2, 29)
+    runs = propensity.monthly_propensity_runs(spark, write_tables(tmp_path / "all", **tables), settings=QUICK_MODELS)
+    reviewed = assign_tiers(runs).where("tier = 'review'")
+    assert sorted(row.run_date for row in reviewed.collect()) == [date(2024, 1, 31), february_end, date(2024, 3, 31)]
+
+    for name in ("consumer_transactions", "business_transactions"):
+        tables[name] = [row for row in tables[name] if (row["transaction_date"] or date.max) <= february_end]
+    earlier = propensity.monthly_propensity_runs(spark, write_tables(tmp_path / "cut", **tables), settings=QUICK_MODELS)
+    assert_same_rows(earlier, runs.where(F.col("run_date") <= february_end))
+
+
 def test_ties_rank_by_card_with_the_null_card_last_and_do_not_lengthen_the_list(spark):
     scores = table(spark, "card_number long, score double", [(None, 0.9), (2, 0.9), (1, 0.9), (4, 0.5), (3, 0.5)])
     assert [row[CARD] for row in top_candidates(scores, 4).orderBy("rank").collect()] == [1, 2, None, 3]
