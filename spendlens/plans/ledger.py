@@ -28,7 +28,7 @@ class PaymentLedger:
         self.profile_schema = profile_schema(enriched)
 
     def record(self, batch: int, enriched: DataFrame) -> DataFrame:
-        """Add a batch, or write the newest one again, and return the up-to-date profiles of the cards in it."""
+        """Add a batch, unless it is a replay, and return the up-to-date profiles of the cards in it."""
         self._payments.append(batch, enriched)
         history = self._payments.read()
         if self._payments.batches() == [batch]:

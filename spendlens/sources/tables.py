@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,7 +47,15 @@ def read_merchants(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream of its files."""
+    """Read a table as a stream of its files, after checking those that are already there.
+
+    A stream would read a missing column as nulls without complaint.
+    """
+    try:
+        read_table(spark, path, schema, strict=True)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if files.is_file(spark, path):
         # A file stream follows a folder or a pattern, so a single file is named by a pattern that only it matches.
         folder, name = posixpath.split(path)

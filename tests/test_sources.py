@@ -12,6 +12,8 @@ from spendlens.runtime import map_concurrently, output_folder, shared_folder
 from spendlens.sources import batches
 from spendlens.sources.batches import AppendTable, UpsertTable
 from spendlens.sources.schemas import SchemaError
+from spendlens.sources.tables import Tables
+from spendlens.streaming.cards import stream_current_scores
 from tests.odd_tables import payment, write_tables
 from tests.support import assert_same_rows, run_sql, table
 
@@ -36,6 +38,14 @@ def test_a_missing_column_is_named_with_its_table(spark, tmp_path, name, column)
         profiles.card_feature_table(spark, data_dir)
 
 
+def test_a_stream_checks_the_files_that_are_there_and_may_start_without_any(spark, tmp_path):
+    data_dir = tables_with(tmp_path, "consumer_transactions", lambda rows: rows.drop_columns("channel"))
+    with pytest.raises(SchemaError, match="channel"):
+        Tables(spark, data_dir).payment_stream()
+    (tmp_path / "fresh" / "legacy_scores.parquet").mkdir(parents=True)
+    assert stream_current_scores(spark, str(tmp_path / "fresh")).count() == 0
+
+
 def test_a_numeric_category_code_is_refused_because_it_has_lost_its_leading_zeros(spark, tmp_path):
     data_dir = tables_with(tmp_path, "consumer_transactions", retyped("mcc", pa.int32()))
     with pytest.raises(SchemaError, match="mcc is int"):
@@ -68,7 +78,7 @@ def test_an_unfinished_batch_is_invisible_and_an_older_one_is_refused(spark, tmp
     assert log.read().collect() == [(1, "a", 5)]
 
     log.append(6, rows)
-    log.append(6, rows)
+    log.append(6, table(spark, PAIRS, [(2, "replayed")]))
     assert sorted(log.read().collect()) == [(1, "a", 5), (1, "a", 6)]
     with pytest.raises(ValueError, match="too late"):
         log.append(4, rows)
