@@ -162,12 +162,13 @@ def _fit_leaves(routed: DataFrame, settings: BoostingSettings) -> tuple[np.ndarr
     def by_leaf(amounts: np.ndarray) -> np.ndarray:
         return np.bincount(leaf, amounts, count * leaves).reshape(count, leaves)
 
-    cover, pull, stiffness = (by_leaf(total * (leaf == other)) for total in (weight, gradient, curvature))
+    cover, own_gradient, own_curvature = (by_leaf(total * (leaf == other)) for total in (weight, gradient, curvature))
+    step_size = settings.learning_rate / np.where(cover > 0, own_curvature + settings.leaf_penalty, np.inf)
     values = np.zeros((count, leaves))
     for tree in range(count):
-        remaining = pull[tree] - by_leaf(curvature * values.ravel()[other])[tree]
+        remaining = own_gradient[tree] - by_leaf(curvature * values.ravel()[other])[tree]
         # Single precision keeps the order in which tasks were summed out of the model.
-        values[tree] = np.float32(settings.learning_rate * remaining / (stiffness[tree] + settings.leaf_penalty))
+        values[tree] = np.float32(step_size[tree] * remaining)
     return values, cover
 
 

@@ -34,7 +34,7 @@ def segment_cards(profiles: DataFrame, segments: int = SEGMENTS, seed: int = SEE
 def _with_cluster(profiles: DataFrame, most: int, seed: int) -> DataFrame:
     """Each card's point and its cluster. MLlib needs at least two clusters, and a distinct point for each."""
     points = profiles.select(CARD, behaviour_point().alias("values"))
-    clusters = points.select(F.xxhash64("values")).distinct().limit(most).count()
+    clusters = min(most, points.select(F.xxhash64("values")).distinct().count())
     if clusters < 2:
         return points.withColumn("cluster", F.lit(0))
     kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")

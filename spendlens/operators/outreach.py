@@ -13,8 +13,6 @@ from spendlens.runtime import checkpoint
 
 TO_CONTACT = "contact"
 
-_BROADCAST_PROFILES = 100_000
-
 
 def worklist(tiers: DataFrame, outcomes: DataFrame, business_payments: DataFrame) -> DataFrame:
     """One run's review and campaign cards, with a ``status`` that holds back those who need no offer."""
@@ -89,5 +87,4 @@ def outcomes_with_profiles(outcomes: DataFrame, enriched: DataFrame) -> DataFram
         .distinct()
     )
     profiles = checkpoint(profiles_as_of(enriched, contacts))
-    paired = join_lookup(contacts, profiles, [CARD, CUTOFF], broadcast_rows=_BROADCAST_PROFILES)
-    return paired.select("contact_id", CARD, "converted", *FEATURES)
+    return join_lookup(contacts, profiles, [CARD, CUTOFF]).select("contact_id", CARD, "converted", *FEATURES)

@@ -16,7 +16,6 @@ from spendlens.runtime import checkpoint
 
 # Scores are cut at 2**13 - 1 edges per model, so one model's edges take 64 KB.
 _EDGE_BITS = 13
-_BROADCAST_MODELS = 1000
 
 
 def _distinct_sketch(column: str, register_bits: int = 13) -> Column:
@@ -88,7 +87,7 @@ def sketched_areas(predictions: DataFrame) -> DataFrame:
         .groupBy("model")
         .agg(F.percentile_approx("score", fractions, 50_000).alias("edges"))
     )
-    placed = join_lookup(predictions, edges, ["model"], "left", broadcast_rows=_BROADCAST_MODELS)
+    placed = join_lookup(predictions, edges, ["model"], "left")
     # A binary search for the number of edges below the score, unrolled so that it stays in generated code.
     placed = placed.withColumn("below", F.lit(0))
     for step in (2**bit for bit in reversed(range(_EDGE_BITS))):

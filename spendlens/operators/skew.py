@@ -6,14 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from spendlens.runtime import checkpoint
 
-# The most rows of a narrow table that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+# The largest table that is sent to every executor, by the memory that it takes there.
+BROADCAST_BYTES = 128 * 2**20
 # A key with more rows than this is busy, and its rows are never gathered in one task.
 BUSY_ROWS = 50_000
 
+_ROW_OVERHEAD_BYTES = 64
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which a null key matches a null key. The key columns are the left side's."""
@@ -22,18 +25,32 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def fits_broadcast(frame: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
-    """Whether ``frame`` has at most ``limit`` rows; counting stops beyond that."""
-    return frame.limit(limit + 1).count() <= limit
+def table_bytes(frame: DataFrame) -> int:
+    """The memory that a table of numbers, text and numeric arrays takes as a hash table.
+
+    This is measured on the rows. Spark's own estimate goes by compressed file sizes and can be far too low.
+    """
+    sizes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(frame.columns)}L"]
+    for column in frame.schema:
+        if isinstance(column.dataType, StringType):
+            sizes.append(f"coalesce(octet_length(`{column.name}`), 0)")
+        elif isinstance(column.dataType, ArrayType):
+            sizes.append(f"coalesce(8L * array_size(`{column.name}`), 0)")
+    return frame.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
+def fits_broadcast(frame: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether ``frame`` is small enough to be sent to every executor."""
+    return table_bytes(frame) <= limit
 
 
 def busy_keys(frame: DataFrame, keys: Sequence[str], limit: int = BUSY_ROWS) -> DataFrame | None:
     """The keys with more than ``limit`` rows, marked for broadcast if they are few enough; None without any."""
     busy = checkpoint(frame.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
-    found = busy.count()
-    if found == 0:
+    size = table_bytes(busy)
+    if size == 0:
         return None
-    return F.broadcast(busy) if found <= BROADCAST_ROWS else busy
+    return F.broadcast(busy) if size <= BROADCAST_BYTES else busy
 
 
 def split_by_keys(frame: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +65,7 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
     busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Join skewed ``facts`` to a table with few rows per key (inner, left, left semi or left anti).
@@ -60,13 +77,13 @@ def join_lookup(
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return join_null_safe(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)
 
-    if fits_broadcast(lookup, broadcast_rows):
+    if fits_broadcast(lookup, broadcast_bytes):
         return join(facts, F.broadcast(lookup))
     busy = None if facts.isStreaming else busy_keys(facts, keys, busy_rows)
     if busy is None:
         return join(facts, lookup)
     ordinary_facts, busy_facts = split_by_keys(facts, busy)
     _, busy_lookup = split_by_keys(lookup, busy)
-    if fits_broadcast(busy_lookup, broadcast_rows):
+    if fits_broadcast(busy_lookup, broadcast_bytes):
         busy_lookup = F.broadcast(busy_lookup)
     return join(ordinary_facts, lookup).unionByName(join(busy_facts, busy_lookup))

@@ -92,15 +92,19 @@ def test_busy_keys_include_the_null_key(skewed):
 def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, skewed, how, match_nulls):
     lookup = table(spark, "key long, name string", [*((key, "a") for key in range(0, 500, 2)), (250, "b"), (None, "c")])
     expected = join_null_safe(skewed, lookup, ["key"], how) if match_nulls else skewed.join(lookup, "key", how)
-    assert_same_rows(join_lookup(skewed, lookup, ["key"], how, match_nulls, broadcast_rows=10, busy_rows=100), expected)
+    joined = join_lookup(skewed, lookup, ["key"], how, match_nulls, broadcast_bytes=1000, busy_rows=100)
+    assert_same_rows(joined, expected)
 
 
-def test_a_lookup_is_broadcast_only_below_the_limit(spark, skewed, capsys):
-    lookup = spark.range(500).toDF("key")
+def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, skewed, capsys):
+    def plan(content):
+        lookup = spark.range(50).selectExpr("id AS key", f"{content} AS content")
+        return plan_of(join_lookup(skewed, lookup, ["key"], broadcast_bytes=10_000), capsys)
+
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        small, large = (plan_of(join_lookup(skewed, lookup, ["key"], broadcast_rows=n), capsys) for n in (500, 499))
+        short, long_text, long_array = plan("'x'"), plan("repeat('x', 200)"), plan("sequence(1, 30)")
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "Broadcast" in small
-    assert "Broadcast" not in large
+    assert "Broadcast" in short
+    assert "Broadcast" not in long_text + long_array
