@@ -1,5 +1,6 @@
 """Comparing tables, and slow but obvious versions of the measures."""
 
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendlens.models.settings import BoostingSettings, ForestSettings, ModelSettings
+from spendlens.runtime import map_concurrently
 
 # For tests of how jobs are wired. The default settings have tests of their own.
 QUICK_MODELS = ModelSettings(
@@ -41,6 +43,16 @@ def to_pandas(rows) -> pd.DataFrame:
     return rows.to_pandas()
 
 
+def run_jobs(spark, data_dir, *jobs) -> list[pd.DataFrame]:
+    """The results of several jobs, run side by side."""
+    return map_concurrently(spark, lambda job: to_pandas(job(spark, data_dir)), jobs)
+
+
+def quick(job, **options):
+    """A job with `QUICK_MODELS` as its settings."""
+    return partial(job, settings=QUICK_MODELS, **options)
+
+
 def assert_same_rows(actual, expected) -> None:
     """Both tables have the same columns, types and rows in any order, up to rounding in doubles."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

@@ -16,7 +16,7 @@ from spendlens.models.splits import sides
 from spendlens.models.stopping import best_round, fit_early_stopped, stop_and_refit
 from spendlens.models.trees import Trees
 from spendlens.plans import training
-from tests.support import QUICK_MODELS, roc_auc, table, to_pandas, written_text
+from tests.support import QUICK_MODELS, quick, roc_auc, run_jobs, table, to_pandas, written_text
 
 
 @pytest.fixture(scope="module")
@@ -130,14 +130,18 @@ def test_importance_worked_out_by_hand(spark):
 
 
 def test_the_boosting_jobs_describe_one_model(spark, medium_dir, tmp_path):
-    curve = to_pandas(training.boosting_early_stopping(spark, medium_dir, QUICK_MODELS))
-    test = to_pandas(training.boosted_model_scores(spark, medium_dir, QUICK_MODELS)).query("split == 'test'")
+    curve, scores, importance = run_jobs(
+        spark,
+        medium_dir,
+        quick(training.boosting_early_stopping),
+        quick(training.boosted_model_scores),
+        quick(training.boosted_feature_importance, output_dir=str(tmp_path)),
+    )
+    test = scores[scores["split"] == "test"]
     assert list(curve["iteration"]) == list(range(QUICK_MODELS.boosting.max_rounds))
     assert curve.loc[curve["is_best"], "test_auc"].item() == pytest.approx(roc_auc(test["label"], test["score"]))
-
-    importance = training.boosted_feature_importance(spark, medium_dir, str(tmp_path), QUICK_MODELS).orderBy("rank")
     lines = written_text(tmp_path / training.IMPORTANCE_FILE).splitlines()
-    assert [line.split(",")[0] for line in lines] == ["feature", *(row.feature for row in importance.collect())]
+    assert [line.split(",")[0] for line in lines] == ["feature", *importance.sort_values("rank")["feature"]]
 
 
 def test_shapley_values_equal_the_average_over_all_coalitions(profiles):

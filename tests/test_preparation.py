@@ -9,7 +9,7 @@ from spendlens.models.preparation import BALANCED_WEIGHT, BOOSTING_WEIGHT, Prepa
 from spendlens.models.splits import card_folds, stratified_folds, stratified_split
 from spendlens.plans import inputs_sql
 from spendlens.plans.preparation import feature_standardization, median_imputation, stratified_card_split
-from tests.support import assert_same_rows, run_sql, table, to_pandas
+from tests.support import assert_same_rows, run_jobs, run_sql, table, to_pandas
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -78,7 +78,7 @@ def test_nothing_to_train_on_is_an_error(spark):
 
 def test_the_jobs_learn_from_the_training_side_alone(spark, odd_dir):
     keys = [*CARD_KEYS, "feature"]
-    split = to_pandas(stratified_card_split(spark, odd_dir))
+    split, *traces = run_jobs(spark, odd_dir, stratified_card_split, median_imputation, feature_standardization)
     for _, members in split.groupby("label"):
         assert set(members["class_size"]) == {len(members)}
         assert set(members["test_size"]) == {round(len(members) / 5)} == {(members["split"] == "test").sum()}
@@ -94,8 +94,8 @@ def test_the_jobs_learn_from_the_training_side_alone(spark, odd_dir):
     cells["value"] = cells["raw_value"].fillna(cells["fill_value"])
     cells["center"], cells["scale"] = learned("value", "mean"), learned("value", lambda values: values.std(ddof=0) or 1)
     cells["z"] = (cells["value"] - cells["center"]) / cells["scale"]
-    for job in (median_imputation, feature_standardization):
-        found = to_pandas(job(spark, odd_dir)).sort_values(keys, ignore_index=True)
+    for trace in traces:
+        found = trace.sort_values(keys, ignore_index=True)
         assert found[[*keys, "split"]].equals(cells[[*keys, "split"]])
         figures = found.columns.drop([*keys, "split"])
         np.testing.assert_allclose(found[figures], cells[figures], rtol=1e-9, atol=1e-9)

@@ -3,6 +3,7 @@
 import io
 import json
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,10 @@ from spendlens.operators.evaluation import MEASURES
 from spendlens.operators.ranking import top_candidates
 from spendlens.operators.tiers import assign_tiers
 from spendlens.plans import cohorts_sql, propensity
+from spendlens.runtime import map_concurrently
 from spendlens.sources.tables import Tables
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import QUICK_MODELS, assert_same_rows, run_sql, table, to_pandas, written_text
+from tests.support import QUICK_MODELS, assert_same_rows, quick, run_jobs, run_sql, table, to_pandas, written_text
 
 
 def read_csv(folder):
@@ -82,17 +84,22 @@ def test_training_reruns_alone_from_stored_profiles_and_takes_up_an_added_featur
 
 
 def test_the_jobs_around_the_final_model_agree_on_odd_tables(spark, odd_dir):
-    scores = to_pandas(propensity.consumer_propensity_scores(spark, odd_dir, settings=QUICK_MODELS)).set_index(CARD)
+    scores, candidates, explained = run_jobs(
+        spark,
+        odd_dir,
+        quick(propensity.consumer_propensity_scores),
+        quick(propensity.propensity_end_to_end),
+        quick(propensity.candidate_shapley_values, candidates=10),
+    )
+    scores, candidates = scores.set_index(CARD), candidates.sort_values("rank")
     consumers = to_pandas(run_sql(odd_dir, "SELECT DISTINCT card_number FROM consumer_transactions"))
     assert sorted(scores.index) == sorted(consumers[CARD])
     ((best, rounds),) = set(zip(scores["best_iteration"], scores["refit_rounds"]))
     assert rounds == (best + 1 if best else QUICK_MODELS.boosting.fallback_rounds)
 
-    candidates = to_pandas(propensity.propensity_end_to_end(spark, odd_dir, settings=QUICK_MODELS)).sort_values("rank")
     assert list(candidates["rank"]) == list(range(1, len(scores) + 1))
     np.testing.assert_allclose(candidates[PROPENSITY], scores.loc[candidates[CARD], PROPENSITY])
 
-    explained = to_pandas(propensity.candidate_shapley_values(spark, odd_dir, QUICK_MODELS, candidates=10))
     assert set(explained[CARD]) == set(candidates[CARD][:10])
     for card, rows in explained.sort_values("feature_rank").groupby(CARD):
         log_odds = rows["base_log_odds"].iloc[0] + rows["contribution"].sum()
@@ -103,13 +110,15 @@ def test_the_jobs_around_the_final_model_agree_on_odd_tables(spark, odd_dir):
 
 def test_monthly_runs_feed_the_tiers_and_ignore_later_payments(spark, tmp_path):
     tables, february_end = odd_tables(), date(2024, 2, 29)
-    runs = propensity.monthly_propensity_runs(spark, write_tables(tmp_path / "all", **tables), settings=QUICK_MODELS)
+    until_february = {
+        name: [row for row in tables[name] if (row["transaction_date"] or date.max) <= february_end]
+        for name in ("consumer_transactions", "business_transactions")
+    }
+    folders = write_tables(tmp_path / "all", **tables), write_tables(tmp_path / "cut", **(tables | until_february))
+    runs, earlier = map_concurrently(spark, partial(quick(propensity.monthly_propensity_runs), spark), folders)
+
     reviewed = assign_tiers(runs).where("tier = 'review'")
     assert sorted(row.run_date for row in reviewed.collect()) == [date(2024, 1, 31), february_end, date(2024, 3, 31)]
-
-    for name in ("consumer_transactions", "business_transactions"):
-        tables[name] = [row for row in tables[name] if (row["transaction_date"] or date.max) <= february_end]
-    earlier = propensity.monthly_propensity_runs(spark, write_tables(tmp_path / "cut", **tables), settings=QUICK_MODELS)
     assert_same_rows(earlier, runs.where(F.col("run_date") <= february_end))
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from spendlens.columns import CARD, CARD_KEYS
 from spendlens.plans import inputs_sql, ledger, profiles, profiles_sql, ranking, ranking_sql
+from spendlens.runtime import map_concurrently
 from spendlens.sources import files
 from spendlens.streaming import cards, cards_sql, payments, payments_sql
 from tests.odd_tables import odd_tables, payment, write_rows, write_tables
@@ -56,16 +57,29 @@ def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_a_stream_resumes_and_a_replayed_batch_changes_nothing(spark, tmp_path, stream):
-    output = tmp_path / "output"
-    stream(spark, land(tmp_path / "input", [0, 1]), str(output), files_per_batch=1)
+@pytest.fixture(scope="module")
+def resumed(spark, tmp_path_factory):
+    """The input, and each stream's table after two batches, a replay of the second one and a third batch."""
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run_all(data_dir):
+        return map_concurrently(
+            spark, lambda stream: stream(spark, data_dir, str(folder / stream.__name__), files_per_batch=1), STREAMS
+        )
+
+    run_all(land(folder / "input", [0, 1]))
     # Without its entry in the commit log, the second batch has been written but will be run again.
-    for entry in ("1", ".1.crc"):
-        (output / "progress" / "commits" / entry).unlink()
+    for stream in STREAMS:
+        for entry in ("1", ".1.crc"):
+            (folder / stream.__name__ / "progress" / "commits" / entry).unlink()
+    data_dir = land(folder / "input", [2])
+    return data_dir, dict(zip(STREAMS, run_all(data_dir)))
+
 
-    data_dir = land(tmp_path / "input", [2])
-    assert_same_rows(stream(spark, data_dir, str(output), files_per_batch=1), run_sql(data_dir, STREAMS[stream]))
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+def test_a_stream_resumes_and_a_replayed_batch_changes_nothing(resumed, stream):
+    data_dir, tables = resumed
+    assert_same_rows(tables[stream], run_sql(data_dir, STREAMS[stream]))
 
 
 def test_streamed_profiles_survive_a_stop_between_the_ledger_and_the_table(spark, tmp_path):
