@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.arithmetic import double_array, sigmoid
@@ -54,8 +54,14 @@ class BoostedModel:
         """The features ranked by their share, out of 100, of how much the splits move the model's output."""
         effects = self.trees.split_effects(len(self.features))
         shares = 100 * effects / (effects.sum() or 1.0)
-        table = small_table(spark, "feature string, importance double", feature=self.features, importance=shares)
-        ranked = table.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+        order = np.lexsort((self.features, -shares))
+        ranked = small_table(
+            spark,
+            "feature string, importance double, rank int",
+            feature=[self.features[index] for index in order],
+            importance=shares[order],
+            rank=range(1, len(order) + 1),
+        )
         return ranked.withColumn(f"in_top_{LEADING_FEATURES}", F.col("rank") <= LEADING_FEATURES)
 
 
@@ -113,9 +119,9 @@ class Booster:
             self._replace_cache(routed)
 
         self._passes.append(_assemble(forest.toDebugString, values, covers, self._settings.depth))
-        steps = " + ".join(f"leaf_values[leaves[{tree}]]" for tree in range(len(values)))
-        stepped = routed.withColumn("leaf_values", double_array(values.ravel()))
-        self._rows = stepped.selectExpr("features", "label", "weight", f"log_odds + {steps} AS log_odds")
+        leaf_values = double_array(values.ravel()).cast("array<float>")
+        log_odds = F.aggregate("leaves", F.col("log_odds"), lambda total, leaf: total + leaf_values[leaf])
+        self._rows = routed.withColumn("log_odds", log_odds).drop("leaves")
 
     def _replace_cache(self, cached: DataFrame | None) -> None:
         if self._cached is not None:
