@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.arithmetic import double_array, sigmoid
 from spendlens.functions.features import as_matrix, feature_array
-from spendlens.models.preparation import BOOSTING_WEIGHT, training_rows
+from spendlens.models.preparation import BOOSTING_WEIGHT, TREE_TASK_ROWS, training_rows
 from spendlens.models.settings import BoostingSettings, ModelSettings
 from spendlens.models.trees import Trees, read_splits
 from spendlens.runtime import checkpoint, small_table
@@ -76,7 +76,7 @@ class Booster:
     def __init__(self, train: DataFrame, settings: ModelSettings):
         self._settings, self._features = settings.boosting, settings.features
         self._seeds = np.random.default_rng(settings.seed)
-        rows = training_rows(train, tree_inputs(settings.features), BOOSTING_WEIGHT)
+        rows = training_rows(train, tree_inputs(settings.features), BOOSTING_WEIGHT, TREE_TASK_ROWS)
         self._rows = rows.withColumn("log_odds", F.lit(0.0))
         self._cached: DataFrame | None = None
         self._passes: list[Trees] = []

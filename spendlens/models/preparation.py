@@ -18,9 +18,11 @@ from spendlens.runtime import checkpoint, small_table
 BALANCED_WEIGHT = "balanced_weight"
 BOOSTING_WEIGHT = "boosting_weight"
 
-# Fitting passes over the rows many times, and every task returns its own statistics. Tasks below the first size cost
-# more than they save, and tasks above the second no longer stay in memory.
-ROWS_PER_TASK = (3_000, 250_000)
+# A fit passes over its rows hundreds of times, so a task must have enough of them to be worth starting. Growing trees
+# takes far more work per row than fitting a linear model or cluster centres.
+TREE_TASK_ROWS = 3_000
+LINEAR_TASK_ROWS = 50_000
+MAX_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,11 @@ def with_class_weights(sizes: DataFrame, size_column: str) -> DataFrame:
 
 
 def training_rows(
-    train: DataFrame, values: Column, weighting: str | None, keys: Sequence[str] = CARD_KEYS
+    train: DataFrame,
+    values: Column,
+    weighting: str | None,
+    task_rows: int = LINEAR_TASK_ROWS,
+    keys: Sequence[str] = CARD_KEYS,
 ) -> DataFrame:
     """Store the ``features`` vector of ``values``, the ``label`` and the ``weight`` for a fit.
 
@@ -118,8 +124,8 @@ def training_rows(
     weights = {label: classes[label][weighting] if weighting and label in classes else 1.0 for label in (0, 1)}
     weight = F.when(F.col("label") == CONSUMER, weights[CONSUMER]).otherwise(weights[BUSINESS])
 
-    rows, (fewest, most) = sum(row["count"] for row in classes.values()), ROWS_PER_TASK
+    rows = sum(row["count"] for row in classes.values())
     cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows / most), min(math.ceil(rows / fewest), cores))
+    tasks = max(math.ceil(rows / MAX_TASK_ROWS), min(math.ceil(rows / task_rows), cores))
     placed = train.withColumn("features", array_to_vector(values)).repartition(tasks, *keys).sortWithinPartitions(*keys)
     return checkpoint(placed.select("features", "label", weight.alias("weight")))

@@ -1,4 +1,4 @@
-"""Jobs that judge models from a table of their labelled scores, wherever those were fitted."""
+"""Jobs that measure models from a table of their labelled scores, wherever those were fitted."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ REPORT_FILE = "classification_report.txt"
 
 
 @dataclass(frozen=True)
-class Verdict:
+class Standings:
     """The leaderboard of some models, and the winner's row and score table."""
 
     leaderboard: DataFrame
@@ -26,7 +26,7 @@ class Verdict:
     winner_scores: DataFrame
 
     @classmethod
-    def on(cls, predictions: DataFrame) -> Verdict:
+    def of(cls, predictions: DataFrame) -> Standings:
         """Order the predictions once for all reports."""
         table = evaluation.score_table(predictions)
         leaderboard = checkpoint(evaluation.leaderboard(evaluation.measure(table)))
@@ -40,7 +40,7 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure every model, rank them by average precision and then F1, and write the ranking as CSV."""
-    leaderboard = Verdict.on(_predictions(spark, data_dir)).leaderboard
+    leaderboard = Standings.of(_predictions(spark, data_dir)).leaderboard
     folder = output_folder(spark, output_dir, "model_leaderboard")
     sinks.write_csv_report(leaderboard, posixpath.join(folder, METRICS_FILE), order="rank")
     return leaderboard
@@ -48,7 +48,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def best_model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The winner's precision, recall and F1 for each class and on average, also written as text."""
-    report = evaluation.class_report(Verdict.on(_predictions(spark, data_dir)).winner)
+    report = evaluation.class_report(Standings.of(_predictions(spark, data_dir)).winner)
     folder = output_folder(spark, output_dir, "best_model_report")
     sinks.write_class_report(report, posixpath.join(folder, REPORT_FILE))
     return report
@@ -56,17 +56,17 @@ def best_model_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner's cards by actual and predicted class."""
-    return evaluation.confusion_cells(Verdict.on(_predictions(spark, data_dir)).winner)
+    return evaluation.confusion_cells(Standings.of(_predictions(spark, data_dir)).winner)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner's true and false positive rates at every score it gave."""
-    return evaluation.roc_points(Verdict.on(_predictions(spark, data_dir)).winner_scores)
+    return evaluation.roc_points(Standings.of(_predictions(spark, data_dir)).winner_scores)
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner's precision and recall at every score it gave."""
-    return evaluation.precision_recall_points(Verdict.on(_predictions(spark, data_dir)).winner_scores)
+    return evaluation.precision_recall_points(Standings.of(_predictions(spark, data_dir)).winner_scores)
 
 
 def threshold_selection(spark: SparkSession, data_dir: str) -> DataFrame:
