@@ -27,11 +27,15 @@ class PaymentLedger:
         self._payments = AppendTable(enriched.sparkSession, path, enriched.select(*self.columns).schema)
         self.profile_schema = profile_schema(enriched)
 
+    def batches(self) -> list[int]:
+        """The numbers of the recorded batches, oldest first."""
+        return self._payments.batches()
+
     def record(self, batch: int, enriched: DataFrame) -> DataFrame:
         """Add a batch, unless it is a replay, and return the up-to-date profiles of the cards in it."""
         self._payments.append(batch, enriched)
         history = self._payments.read()
-        if self._payments.batches() == [batch]:
+        if self.batches() == [batch]:
             return card_profiles(history)
         touched = checkpoint(self._payments.read([batch]).select(*CARD_KEYS).distinct())
         if fits_broadcast(touched):

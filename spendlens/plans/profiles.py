@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spendlens.columns import BUSINESS, CARD, CARD_KEYS, CONSUMER
-from spendlens.functions.payments import DEFAULT_RULES, PaymentRules
+from spendlens.functions.payments import DEFAULT_RULES, PaymentRules, month_start
 from spendlens.operators.enrichment import enrich_payments, monthly_activity
-from spendlens.operators.periods import month_after, months_in, trailing_profiles
+from spendlens.operators.periods import months_in, trailing_profiles
 from spendlens.operators.profiles import card_profiles
 from spendlens.operators.sketches import sketched_profiles
 from spendlens.plans.inputs import load_enriched
@@ -26,6 +27,8 @@ from spendlens.sources.tables import Tables, read_merchants, read_payments
 
 PROFILE_TABLE = "card_features.parquet"
 
+_TICK = timedelta(microseconds=1)
+
 logger = logging.getLogger(__name__)
 
 
@@ -83,13 +86,11 @@ def rolling_card_profiles(
     return sinks.replace_partitions(snapshots, path, ["as_of_month"])
 
 
-def incremental_profile_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date = date.max
-) -> DataFrame:
+def incremental_profile_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored profiles up to date with each monthly delivery, rewriting only the cards that it touches.
 
-    A delivery is a calendar month of ``received_at`` and is applied once, so a rerun starts at the first unfinished
-    one. While a month is still being delivered, pass a day of the last complete month as ``through``.
+    A delivery is a calendar month of ``received_at``, and its batch is numbered by its last load stamp. A rerun
+    finishes an interrupted delivery and then takes what was received after it, even within the same month.
     """
     folder, tables = output_folder(spark, output_dir, "incremental_profile_refresh"), Tables(spark, data_dir)
     payments = tables.payments(context=["received_at"])
@@ -98,10 +99,26 @@ def incremental_profile_refresh(
     schema = StructType([*ledger.profile_schema, StructField("last_delivery", StringType())])
     profiles = UpsertTable(spark, posixpath.join(folder, "profiles"), schema, CARD_KEYS)
 
-    applied, received = profiles.batches(), F.col("received_at")
-    for month in months_in(payments, "received_at"):
-        batch = int(f"{month:%Y%m}")
-        if batch not in applied and month <= through:
-            changed = ledger.record(batch, enriched.where((received >= month) & (received < month_after(month))))
-            profiles.upsert(batch, changed.withColumn("last_delivery", F.lit(f"{month:%Y-%m}")))
+    ends = [datetime.min + batch * _TICK for batch in (0, *ledger.batches())]
+    ends += _last_stamp_of_each_month(payments.where(_received_after(ends[-1])))
+    applied = profiles.batches()
+    for start, end in pairwise(ends):
+        batch = (end - datetime.min) // _TICK
+        if batch not in applied:
+            changed = ledger.record(batch, enriched.where(_received_after(start) & ~_received_after(end)))
+            profiles.upsert(batch, changed.withColumn("last_delivery", F.lit(f"{end:%Y-%m}")))
+            logger.info("Applied the payments received up to %s", end)
     return profiles.read()
+
+
+def _load_stamp() -> Column:
+    return F.col("received_at").cast("timestamp_ntz")
+
+
+def _received_after(stamp: datetime) -> Column:
+    return _load_stamp() > F.lit(stamp.isoformat()).cast("timestamp_ntz")
+
+
+def _last_stamp_of_each_month(payments: DataFrame) -> list[datetime]:
+    months = payments.groupBy(month_start(_load_stamp())).agg(F.max(_load_stamp()).alias("last"))
+    return sorted(month.last for month in months.collect())

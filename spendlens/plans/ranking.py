@@ -74,7 +74,8 @@ def tier_history_merge(
 ) -> DataFrame:
     """Merge each new run into the stored history of which tier a card held from when to when.
 
-    A run is merged once, so a rerun starts at the first unfinished one. ``through`` holds back later runs.
+    A run is merged once, so a rerun starts at the first unfinished one. Scores that arrive for a merged run no longer
+    count; pass the date of the last complete run as ``through`` to hold back those still being delivered.
     """
     folder, scores = output_folder(spark, output_dir, "tier_history_merge"), _scores(spark, data_dir)
     spell_schema = tiers.new_spells(scores.withColumn("tier", F.lit(tiers.NO_ACTION))).schema

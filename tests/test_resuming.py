@@ -44,7 +44,7 @@ def stopping_before(marker):
     touch = files.touch
 
     def touch_or_stop(spark, path):
-        if path.endswith(marker):
+        if marker in path:
             raise OSError("stopped for the test")
         touch(spark, path)
 
@@ -118,19 +118,25 @@ def test_streamed_scores_separate_the_cohorts(spark, medium_dir):
 @pytest.mark.parametrize("few_cards", [True, False])
 def test_deliveries_rewrite_only_their_cards_and_are_applied_once(spark, tmp_path, monkeypatch, few_cards):
     monkeypatch.setattr(ledger, "fits_broadcast", lambda touched: few_cards)
-    late = payment(1, "2024-01-20 12:00:00", 700, received_at=datetime(2024, 3, 1))
-    rows = [payment(1), payment(2), payment(None), payment(None, "2024-02-05 12:00:00"), late]
-    data_dir, output = write_tables(tmp_path / "input", consumer_transactions=rows), tmp_path / "output"
+    first_days = [payment(1), payment(2), payment(None)]
+    most_of_january = [*first_days, payment(2, "2024-01-31 12:00:00")]
+    late = payment(1, "2024-01-20 12:00:00", 700, received_at=datetime(2024, 3, 10, 2, 30))
+    everything = [*most_of_january, payment(3, "2024-01-31 18:00:00"), payment(None, "2024-02-05 12:00:00"), late]
+    output = tmp_path / "output"
+
+    def deliver(rows):
+        return write_tables(tmp_path / f"first {len(rows)}", consumer_transactions=rows)
 
-    january = profiles.incremental_profile_refresh(spark, data_dir, str(output), through=date(2024, 1, 31))
-    assert [row.tx_count for row in january.collect()] == [1, 1, 1]
+    early = profiles.incremental_profile_refresh(spark, deliver(first_days), str(output))
+    assert [row.tx_count for row in early.collect()] == [1, 1, 1]
     finished = file_times(output)
-    with stopping_before("profiles/_finished/202403"):
-        profiles.incremental_profile_refresh(spark, data_dir, str(output))
+    with stopping_before("profiles/_finished/"):
+        profiles.incremental_profile_refresh(spark, deliver(most_of_january), str(output))
+    data_dir = deliver(everything)
     refreshed = profiles.incremental_profile_refresh(spark, data_dir, str(output))
 
     assert_same_rows(refreshed, run_sql(data_dir, profiles_sql.INCREMENTAL_PROFILE_REFRESH))
-    assert pq.read_table(output / "profiles" / "batch=202403")[CARD].to_pylist() == [1]
+    assert pq.read_table(max((output / "profiles").glob("batch=*")))[CARD].to_pylist() == [1]
     complete = file_times(output)
     assert finished.items() <= complete.items()
     profiles.incremental_profile_refresh(spark, data_dir, str(output))
