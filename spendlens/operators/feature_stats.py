@@ -101,6 +101,7 @@ def standout_features(scores: DataFrame, consumers: DataFrame, cards: int = 3, f
         )
     )
     leaders = top_rows(scores.select(CARD, "score").join(consumers.select(CARD), CARD, "left_semi"), cards)
+    # Both broadcast tables have a fixed size: ``cards`` rows, and one row per feature.
     deviations = (
         consumers.join(F.broadcast(leaders), CARD)
         .select(F.col("rank").alias("candidate_rank"), CARD, "score", feature_rows())

@@ -26,6 +26,7 @@ TILE_ROWS = 4096
 
 _MATCH = "business_card_number"
 _AXES = len(RATIO_FEATURES)
+# Together these two keep the sample at about a million points. Cells that outgrow the depth are tiled.
 _MAX_DEPTH = 16
 _SAMPLE_PER_CELL = 16
 _CHUNK_ROWS = 512
