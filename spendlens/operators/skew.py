@@ -14,6 +14,9 @@ from spendlens.runtime import checkpoint
 BROADCAST_BYTES = 128 * 2**20
 # A key with more rows than this is busy, and its rows are never gathered in one task.
 BUSY_ROWS = 50_000
+# A salted join spreads this many of the largest keys, in portions of about this many rows.
+SALTED_KEYS = 10_000
+ROWS_PER_SALT = 256
 
 _ROW_OVERHEAD_BYTES = 64
 
@@ -59,6 +62,45 @@ def split_by_keys(frame: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataF
     return join_null_safe(frame, listed, keys, "left_anti"), join_null_safe(frame, listed, keys, "left_semi")
 
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = False,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle join (inner, left, left semi or left anti) that deals the facts of a large key over many tasks.
+
+    The lookup rows of such a key are repeated for each of its salts. Only the list of the ``SALTED_KEYS`` largest keys
+    is broadcast, and no key outside it can hold more than one in ``SALTED_KEYS`` of the facts. ``sizes`` has the keys
+    with their ``count`` of facts, for callers that know them already.
+    """
+    sizes = facts.groupBy(*keys).count() if sizes is None else sizes
+    most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = F.broadcast(
+        sizes.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *keys)
+        .limit(SALTED_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts)).cast("int").alias("_salts"))
+    )
+    facts, lookup = (join_null_safe(side, largest, keys, "left") for side in (facts, lookup))
+    return _join_on_salts(facts, lookup, keys, how, match_nulls)
+
+
+def _join_on_salts(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    """Join two sides that agree on each key's ``_salts``. A fact's own values pick its salt, so a retry repeats it."""
+    salts = F.coalesce("_salts", F.lit(1))
+    hashable = [f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    facts = facts.withColumn("_salt", F.pmod(F.hash(*hashable), salts)).drop("_salts")
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return _join(facts, lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    return join_null_safe(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

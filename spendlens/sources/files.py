@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from spendlens.runtime import shared_folder
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root. The catalog would take a relative one to lie in the warehouse."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     file_system, location = _locate(spark, path)
@@ -28,3 +41,15 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = _locate(spark, path)
     file_system.create(location).close()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that all executors can reach, and remove that folder when the block ends."""
+    path = posixpath.join(shared_folder(spark), f"scratch-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
