@@ -21,7 +21,7 @@ from spendlens.sources import files
 VIRTUAL_SLOTS = 8192
 MOST_VIRTUAL_SLOTS = 2**20
 RECORD_OVERHEAD_BYTES = 16
-# A shard gives up slots once it is this much heavier than the mean.
+# A map is only edited if its heaviest shard is this much heavier than it would be afterwards.
 TOLERANCE = 0.01
 
 
@@ -53,10 +53,10 @@ class SlotMap:
 def balance_slots(sizes: Sequence[int], shards: int, owners: Sequence[int] = ()) -> tuple[int, ...]:
     """Give each slot a shard so that the shards' sizes are near equal, changing few of the present ``owners``.
 
-    A shard keeps its slots, largest first, as far as they fit under the mean plus ``TOLERANCE``. The remaining slots
-    go, largest first, to the shard that is lightest at the time.
+    A shard keeps its slots, largest first, as far as they fit under the mean. The remaining slots go, largest first,
+    to the shard that is lightest at the time.
     """
-    room = (1 + TOLERANCE) * sum(sizes) / shards
+    room = sum(sizes) / shards
     loads = [0] * shards
     placed = {}
     largest_first = sorted(range(len(sizes)), key=lambda slot: -sizes[slot])
@@ -98,7 +98,8 @@ def assign_shards(documents: DataFrame, shards: int, map_dir: str, virtual_slots
     for slot, slot_bytes, slot_rows in records.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect():
         sizes[slot], counts[slot] = slot_bytes, slot_rows
     owners = balance_slots(sizes, shards, current.owners if current else ())
-    if current is None or current.shards != shards or _heaviest(sizes, owners) < _heaviest(sizes, current.owners):
+    good_enough = (1 + TOLERANCE) * _heaviest(sizes, owners)
+    if current is None or current.shards != shards or _heaviest(sizes, current.owners) > good_enough:
         current = SlotMap(max(_versions(spark, map_dir), default=0) + 1, shards, owners)
         current.save(spark, map_dir)
 
