@@ -68,7 +68,7 @@ class BytePairTokenizer:
         """
         ranks, chunk_chars = self.ranks, self.chunk_chars
 
-        @F.arrow_udf("array<int>", F.ArrowUDFType.SCALAR_ITER)
+        @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _Encoder(ranks.value, chunk_chars)
             for texts in batches:
@@ -84,7 +84,7 @@ class BytePairTokenizer:
         """The raw bytes that an array of ids stands for, which may end within a character; null for null."""
         ranks = self.ranks
 
-        @F.arrow_udf("binary", F.ArrowUDFType.SCALAR_ITER)
+        @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decode = _encoding(ranks.value, SPLIT_PATTERN).decode_bytes
             for batch in batches:
