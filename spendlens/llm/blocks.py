@@ -20,6 +20,7 @@ from spendlens.llm import arrays
 from spendlens.llm.corpus import document_key, whole_text
 from spendlens.llm.workspace import Workspace
 from spendlens.operators.skew import salted_join
+from spendlens.sources.buckets import Bucketing
 
 BLOCK_BYTES = 2 * 2**20
 BLOCKS_PER_BUCKET = 8
@@ -54,18 +55,19 @@ class TextBlocks:
 
         n_blocks = math.ceil(total_bytes / block_bytes)
         buckets = max(math.ceil(n_blocks / BLOCKS_PER_BUCKET), work.spark.sparkContext.defaultParallelism)
-        buckets = min(buckets, n_blocks, int(work.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        most_buckets = int(work.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        layout = Bucketing("block", min(buckets, n_blocks, most_buckets))
         # An anti-join written as a grouping, so that the one shuffle into blocks serves it too.
         texts = (
             rows.unionByName(copies.select("doc"), allowMissingColumns=True)
             .withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(n_blocks)))
-            .repartition(buckets, "block")
+            .transform(layout.arrange)
             .groupBy("block", "doc")
             .agg(F.max("text").alias("text"), F.bool_and(F.col("text").isNotNull()).alias("is_first"))
             .where("is_first")
             .drop("is_first")
         )
-        return cls(work.stage_bucketed(texts, buckets, "block"), copies, n_blocks, n_texts)
+        return cls(work.stage_bucketed(texts, layout), copies, n_blocks, n_texts)
 
     def map_with_counts(
         self, features: Features, function: Callable[[pa.Table, Counts], pa.Table], schema: str

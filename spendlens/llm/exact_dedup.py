@@ -6,17 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendlens.llm.corpus import whole_text
-from spendlens.llm.workspace import table_name, workspace
+from spendlens.llm.workspace import workspace
 from spendlens.operators.skew import salted_join
 from spendlens.runtime import checkpoint
-from spendlens.sources import files
+from spendlens.sources.buckets import Bucketing
 
 WHITESPACE = r"[\x20\x09-\x0D]"
 
-_BUCKETS_MARKER = "_buckets-"
-
 
 def normalised_text() -> Column:
     """The text with each run of ASCII white space replaced by one space. Lone spaces need no rewriting."""
@@ -33,17 +32,16 @@ class DigestIndex:
 
     spark: SparkSession
     folder: str
-    buckets: int
+    layout: Bucketing
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, buckets: int | None = None) -> DigestIndex:
         """Open the index in ``folder``, or start one with ``buckets`` buckets (default: one per shuffle partition)."""
-        for name in files.list_names(spark, folder):
-            if name.startswith(_BUCKETS_MARKER):
-                return cls(spark, folder, int(name.removeprefix(_BUCKETS_MARKER)))
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        files.touch(spark, f"{folder}/{_BUCKETS_MARKER}{buckets}")
-        return cls(spark, folder, buckets)
+        return cls(spark, folder, Bucketing.of_folder(spark, folder, "digest", buckets))
+
+    def entries(self) -> DataFrame:
+        """The index as it is now."""
+        return self.layout.read(self.spark, self.folder, StructType.fromDDL("digest binary, keep_id long"))
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Decide on a delivery and add its new texts to the index.
@@ -57,14 +55,13 @@ class DigestIndex:
         digest = F.unhex(F.sha2(normalised_text(), 256)).alias("digest")
         doc_id = F.col("doc_id").cast("long")
         place = F.struct(doc_id.isNull().alias("anonymous"), doc_id.alias("id"), F.monotonically_increasing_id())
-        with workspace(self.spark) as work, table_name(self.spark) as index:
-            self._register(index)
+        with workspace(self.spark) as work:
             rows = checkpoint(documents.select(digest, place.alias("place")))
             groups = work.stage(rows.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("count")))
-            by_bucket = groups.repartition(self.buckets, "digest")
-            unseen = by_bucket.join(self.spark.table(index).hint("merge"), "digest", "left_anti")
-            unseen.select("digest", "first.id").write.insertInto(index)
-            decided = checkpoint(by_bucket.join(self.spark.table(index).hint("merge"), "digest"))
+            arranged = self.layout.arrange(groups)
+            unseen = arranged.join(self.entries().hint("merge"), "digest", "left_anti")
+            self.layout.write(unseen.select("digest", F.col("first.id").alias("keep_id")), self.folder)
+            decided = checkpoint(arranged.join(self.entries().hint("merge"), "digest"))
         return salted_join(rows, decided, ["digest"], sizes=decided).select(
             F.col("place.id").alias("doc_id"),
             "keep_id",
@@ -72,10 +69,3 @@ class DigestIndex:
             ((F.col("place") == F.col("first")) & F.col("place.id").eqNullSafe(F.col("keep_id"))).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
-
-    def _register(self, name: str) -> None:
-        location = files.absolute(self.spark, self.folder).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-        )

@@ -5,12 +5,13 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.sources import files
+from spendlens.sources.buckets import Bucketing
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,7 +24,6 @@ class Workspace:
 
     spark: SparkSession
     folder: str
-    closing: ExitStack
 
     def stage(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once, and return it without its lineage."""
@@ -31,22 +31,11 @@ class Workspace:
         frame.write.options(**_WRITE_OPTIONS).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
-    def stage_bucketed(self, frame: DataFrame, buckets: int, column: str) -> DataFrame:
-        """Stage a frame that is partitioned by ``column``, so that later steps group by it without a shuffle."""
-        name = self.closing.enter_context(table_name(self.spark))
-        writer = frame.write.format("parquet").options(path=posixpath.join(self.folder, name), **_WRITE_OPTIONS)
-        writer.bucketBy(buckets, column).saveAsTable(name)
-        return self.spark.table(name)
-
-
-@contextmanager
-def table_name(spark: SparkSession) -> Iterator[str]:
-    """A catalog name for an external table, given up when the block ends. Bucketing needs one; the files stay."""
-    name = f"spendlens_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    def stage_bucketed(self, arranged: DataFrame, layout: Bucketing) -> DataFrame:
+        """Stage rows that are arranged in ``layout``, so that later steps group by its column without a shuffle."""
+        path = posixpath.join(self.folder, uuid.uuid4().hex)
+        layout.write(arranged, path, **_WRITE_OPTIONS)
+        return layout.read(self.spark, path, arranged.schema)
 
 
 @contextmanager
@@ -56,7 +45,10 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
     Meanwhile Spark frees a step's shuffle files as soon as its table is written, so the disk holds the shuffles of one
     step and not of all.
     """
-    with ExitStack() as closing:
-        closing.callback(spark.conf.set, SHUFFLE_CLEANUP_SETTING, spark.conf.get(SHUFFLE_CLEANUP_SETTING))
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-        yield Workspace(spark, closing.enter_context(files.scratch_folder(spark)), closing)
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with files.scratch_folder(spark) as folder:
+            yield Workspace(spark, folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
