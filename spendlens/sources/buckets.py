@@ -43,27 +43,29 @@ class Bucketing:
         return frame.repartition(self.count, self.column)
 
     def write(self, arranged: DataFrame, path: str, mode: str = "append", **options: str) -> None:
-        """Write rows that have one partition per bucket, which gives one file per bucket."""
-        writer = arranged.write.format("parquet").mode(mode).options(path=files.absolute(arranged.sparkSession, path))
-        with _table_name(arranged.sparkSession) as name:
-            writer.options(**options).bucketBy(self.count, self.column).sortBy(self.column).saveAsTable(name)
+        """Write rows that have one partition per bucket, which gives one new file per bucket."""
+        # An insert, because saveAsTable would replace the folder's files whatever the mode.
+        with self._registered(arranged.sparkSession, path, arranged.schema, options) as name:
+            arranged.write.mode(mode).insertInto(name)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read the files that a folder, or a pattern of folders, has now."""
-        location = files.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-        with _table_name(spark) as name:
-            spark.sql(
-                f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-                f"CLUSTERED BY ({self.column}) SORTED BY ({self.column}) INTO {self.count} BUCKETS "
-                f"LOCATION '{location}'"
-            )
+        with self._registered(spark, path, schema, {}) as name:
             return spark.table(name)
 
+    @contextmanager
+    def _registered(self, spark: SparkSession, path: str, schema: StructType, options: dict[str, str]) -> Iterator[str]:
+        name, options = f"spendlens_{uuid.uuid4().hex}", {**options, "path": files.absolute(spark, path)}
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"OPTIONS ({', '.join(f'{_quoted(key)} = {_quoted(value)}' for key, value in options.items())}) "
+            f"CLUSTERED BY ({self.column}) SORTED BY ({self.column}) INTO {self.count} BUCKETS"
+        )
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")
 
-@contextmanager
-def _table_name(spark: SparkSession) -> Iterator[str]:
-    name = f"spendlens_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
