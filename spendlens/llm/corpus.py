@@ -49,6 +49,11 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
 def with_results(documents: DataFrame, outcome: Column, results: Results) -> DataFrame:
     """Add the columns that ``results`` derives from ``outcome``, which is computed once per row."""
     name = private_name()

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendlens.llm.corpus import let
+
 MOST_EDITS = 30
 
 
@@ -22,11 +22,11 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
 
     def compare(pair: Column) -> Column:
         characters = F.array(*(F.slice(F.split(pair[side], ""), 1, F.length(pair[side])) for side in (0, 1)))
-        return _let(characters, lambda both: _banded_distance(both[0], both[1], max_edits) <= max_edits)
+        return let(characters, lambda both: _banded_distance(both[0], both[1], max_edits) <= max_edits)
 
     # Equal ends cost nothing, and reading both strings backwards does not change their distance.
-    middles = _let(_after_shared_prefix(left, right), lambda pair: _after_shared_prefix(pair[0], pair[1]))
-    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, _let(middles, compare)).otherwise(False)
+    middles = let(_after_shared_prefix(left, right), lambda pair: _after_shared_prefix(pair[0], pair[1]))
+    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, let(middles, compare)).otherwise(False)
 
 
 def _banded_distance(pattern: Column, text: Column, band: int) -> Column:
@@ -59,7 +59,7 @@ def _banded_distance(pattern: Column, text: Column, band: int) -> Column:
 
         matches = [F.get(pattern, at.column + bit - band) == char for bit in range(width)]
         equal = sum(F.when(match, _long(2**bit)).otherwise(0) for bit, match in enumerate(matches))
-        following = _let(_let(equal, level_diagonals), lambda level: advance(at, level))
+        following = let(let(equal, level_diagonals), lambda level: advance(at, level))
         return F.when(at.score > band, at).otherwise(following)
 
     start = state(_long(2**width - 2**band), _long(0), F.greatest(surplus, F.lit(0)), F.lit(0))
@@ -80,11 +80,6 @@ def _after_shared_prefix(left: Column, right: Column) -> Column:
     return F.aggregate(F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extend, remainders)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _long(value: int) -> Column:
     return F.lit(value).cast("long")
 

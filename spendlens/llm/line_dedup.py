@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.corpus import document_key, join_results, private_name, whole_text
+from spendlens.llm.corpus import document_key, join_results, let, private_name, whole_text
 from spendlens.llm.edit_distance import MOST_EDITS, parity_sketch, within_edits
 from spendlens.llm.groups import tiled_join
 from spendlens.llm.workspace import Workspace, workspace
@@ -135,18 +135,22 @@ def _matching_an_earlier_line(sharing: DataFrame, max_edits: int) -> DataFrame:
 
 def _keep_lines(documents: DataFrame, staying: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those whose ``numbers`` are listed."""
-    lines, numbers = private_name(), private_name()
+
+    def rebuilt(lines: Column, listed: Column) -> Column:
+        blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(_VISIBLE), number)))
+        kept = F.transform(F.sort_array(F.concat(blank, F.coalesce(listed, F.array()))), lambda number: lines[number])
+        return F.struct(kept.alias("kept"), F.size(lines).cast("long").alias("n_lines"))
+
+    name = private_name()
     split = F.when(whole_text() != "", F.split(whole_text(), "\n")).otherwise(F.array())
-    joined = join_results(documents, staying, lambda found: {lines: split, numbers: found.numbers})
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(_VISIBLE), number)))
-    joined = joined.withColumn(numbers, F.sort_array(F.concat(blank, F.coalesce(numbers, F.array()))))
-    text = F.array_join(F.transform(numbers, lambda number: F.col(lines)[number]), "\n")
+    joined = join_results(documents, staying, lambda row: {name: let(split, lambda lines: rebuilt(lines, row.numbers))})
+    outcome = F.col(name)
     results = {
-        "text": F.when(F.col("text").isNotNull(), text),
-        "n_lines": F.size(lines).cast("long"),
-        "n_removed_lines": (F.size(lines) - F.size(numbers)).cast("long"),
+        "text": F.when(F.col("text").isNotNull(), F.array_join(outcome.kept, "\n")),
+        "n_lines": outcome.n_lines,
+        "n_removed_lines": outcome.n_lines - F.size(outcome.kept),
     }
-    return joined.withColumns(results).drop(lines, numbers)
+    return joined.withColumns(results).drop(name)
 
 
 def _length_class(length: Column) -> Column:
