@@ -50,11 +50,10 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids`` and ``n_tokens``; ``round_trip`` tells that they decode to the text.
 
-    A null text has no tokens. Input columns that bear one of the three names are replaced.
+    A null text has no tokens. Input columns of those three names are replaced, and one named ``decoded`` is dropped.
     """
-    tokenizer = BytePairTokenizer.load(spark)
-    round_trip = tokenizer.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return tokenizer.encode(docs).withColumn("round_trip", round_trip).drop("text")
+    round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return BytePairTokenizer.load(spark).round_trip(docs).withColumn("round_trip", round_trip).drop("text", "decoded")
 
 
 STAGES = [

@@ -70,15 +70,23 @@ class BytePairTokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(ranks.value, chunk_chars)
-            for texts in batches:
-                for rows in arrays.portions(texts):
-                    ids = [encoder.encode(text) for text in texts[rows].to_pylist()]
-                    yield arrays.list_column(arrays.offsets_of([len(row) for row in ids]), np.concatenate(ids))
+            return _Codec(ranks.value, chunk_chars).encode(batches)
 
         # The mark keeps the optimizer from encoding a text again for every column that is derived from its ids.
-        ids = encode_texts.asNondeterministic()(whole_text())
-        return with_results(documents, ids, lambda ids: {"token_ids": ids, "n_tokens": F.size(ids).cast("long")})
+        return with_results(documents, encode_texts.asNondeterministic()(whole_text()), _token_columns)
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Like ``encode``, and add ``decoded``, the raw bytes of the ids. One Python worker per task does both."""
+        ranks, chunk_chars = self.ranks, self.chunk_chars
+
+        @F.arrow_udf("ids array<int>, raw binary")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _Codec(ranks.value, chunk_chars)
+            for ids in codec.encode(batches):
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "raw"])
+
+        both = there_and_back.asNondeterministic()(whole_text())
+        return with_results(documents, both, lambda both: {**_token_columns(both.ids), "decoded": both.raw})
 
     def decode(self, ids: Column | str) -> Column:
         """The raw bytes that an array of ids stands for, which may end within a character; null for null."""
@@ -86,24 +94,31 @@ class BytePairTokenizer:
 
         @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decode = _encoding(ranks.value, SPLIT_PATTERN).decode_bytes
-            for batch in batches:
-                rows = (decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in batch)
-                yield pa.array(rows, pa.binary())
+            return map(_Codec(ranks.value).decode, batches)
 
         return decode_ids(ids)
 
 
-class _Encoder:
-    """Encodes texts of any length within one task."""
+class _Codec:
+    """Encodes and decodes texts of any length within one task."""
 
-    def __init__(self, ranks: dict[bytes, int], chunk_chars: int) -> None:
+    def __init__(self, ranks: dict[bytes, int], chunk_chars: int = CHUNK_CHARS) -> None:
         self.ranks = ranks
         self.chunk_chars = chunk_chars
         self.splitting = _encoding(ranks, SPLIT_PATTERN)
         self.unsplit: tiktoken.Encoding | None = None
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        for texts in batches:
+            for rows in arrays.portions(texts):
+                ids = [self._encode_text(text) for text in texts[rows].to_pylist()]
+                yield arrays.list_column(arrays.offsets_of([len(row) for row in ids]), np.concatenate(ids))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        rows = (self.splitting.decode_bytes(row.values.to_numpy().tolist()) if row.is_valid else None for row in ids)
+        return pa.array(rows, pa.binary())
+
+    def _encode_text(self, text: str) -> np.ndarray:
         return np.concatenate([self._encode_chunk(chunk) for chunk in safe_chunks(text, self.chunk_chars)])
 
     def _encode_chunk(self, chunk: str) -> np.ndarray:
@@ -115,5 +130,9 @@ class _Encoder:
         return np.fromiter((token for piece in pieces for token in piece), np.int32)
 
 
+def _token_columns(ids: Column) -> dict[str, Column]:
+    return {"token_ids": ids, "n_tokens": F.size(ids).cast("long")}
+
+
 def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})

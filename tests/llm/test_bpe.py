@@ -36,11 +36,13 @@ def test_cuts_never_change_the_pieces(text, chunk_chars):
 def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, tokenizer, whole, chunk_chars):
     texts = ["it's <|endoftext|> they'll  \n\n  end  ", "no-spaces-数据" * 50, "a" * 3000 + " " * 3000 + "b\x00"]
     rows = [*enumerate(texts), *odd_rows(random.Random(1))]
-    encoded = replace(tokenizer, chunk_chars=chunk_chars).encode(corpus(spark, rows).withColumn("n_tokens", F.lit("x")))
+    chunked = replace(tokenizer, chunk_chars=chunk_chars)
+    documents = corpus(spark, rows).withColumn("n_tokens", F.lit("old"))
     ids = {row: whole.encode_ordinary(row[1]) for row in in_corpus_order(rows)}
     expected = {row: (tokens, len(tokens), row[1].encode()) for row, tokens in ids.items()}
-    decoded = encoded.withColumn("raw", tokenizer.decode("token_ids"))
-    assert_per_row(decoded, rows, expected, "token_ids", "n_tokens", "raw")
+    in_two_steps = chunked.encode(documents).withColumn("decoded", tokenizer.decode("token_ids"))
+    for result in (in_two_steps, chunked.round_trip(documents)):
+        assert_per_row(result, rows, expected, "token_ids", "n_tokens", "decoded")
 
 
 def test_millions_of_characters_without_a_boundary_survive_the_round_trip(spark, tokenizer):
