@@ -7,6 +7,7 @@ texts are allowed throughout, texts are processed whole, and an empty input give
 
 from __future__ import annotations
 
+import argparse
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from spendlens.llm.decontamination import decontaminate
 from spendlens.llm.line_dedup import deduplicate_lines
 from spendlens.llm.near_dedup import drop_near_duplicates
 from spendlens.llm.queries import quality_model
-from spendlens.runtime import output_folder
+from spendlens.runtime import build_session, output_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +75,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Clean and tokenize the documents of a data folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output-dir", required=True, help="new folder for one table per stage")
+    options = parser.parse_args()
+    tokens = run(build_session("corpus_pipeline"), options.data_dir, options.output_dir)
+    tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
