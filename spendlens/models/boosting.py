@@ -1,35 +1,35 @@
-"""Gradient-boosted trees on log loss.
+"""Gradient-boosted trees on log loss, grown from histograms that Spark sums over all rows.
 
 MLlib's own booster cannot be resumed, cut back or stopped on AUC, and it passes over the data once for every level of
-every tree. Here MLlib's forest learner finds the splits of several trees in the same passes, on the current residuals.
-One aggregation then gives what is needed to fit their leaves in turn: each tree takes a Newton step, scaled by the
-learning rate, on what the trees before it have left. With ``trees_per_pass=1`` this is textbook Newton boosting.
+every tree. Here several trees grow in the same passes, on the current residuals, each node choosing among a few
+features drawn from the seed. One more pass gives what is needed to fit their leaves in turn: each tree takes a Newton
+step, scaled by the learning rate, on what the trees before it have left. With ``trees_per_pass=1`` this is textbook
+Newton boosting. The data and the seed alone decide the model.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.arithmetic import double_array, sigmoid
+from spendlens.functions.arithmetic import sigmoid
 from spendlens.functions.features import as_matrix, feature_array
-from spendlens.models.preparation import BOOSTING_WEIGHT, TREE_TASK_ROWS, training_rows
-from spendlens.models.settings import BoostingSettings, ModelSettings
-from spendlens.models.trees import Trees, read_splits
-from spendlens.runtime import checkpoint, small_table
+from spendlens.models.histograms import BINS, BinnedRows
+from spendlens.models.settings import ModelSettings
+from spendlens.models.trees import Trees
+from spendlens.runtime import small_table
 from spendlens.sources.schemas import require_columns
 
 LEADING_FEATURES = 15
 
 _BELOW_EVERYTHING = float(np.finfo(np.float32).min)
-_PASSES_PER_CHECKPOINT = 5
+_TINY = 1e-12
 
 
 @dataclass(frozen=True)
@@ -75,26 +75,15 @@ class Booster:
 
     def __init__(self, train: DataFrame, settings: ModelSettings):
         self._settings, self._features = settings.boosting, settings.features
-        self._seeds = np.random.default_rng(settings.seed)
-        rows = training_rows(train, tree_inputs(settings.features), BOOSTING_WEIGHT, TREE_TASK_ROWS)
-        self._rows = rows.withColumn("log_odds", F.lit(0.0))
-        self._cached: DataFrame | None = None
+        self._random = np.random.default_rng(settings.seed)
+        self._rows = BinnedRows(train, tree_inputs(settings.features), len(settings.features), settings.seed)
         self._passes: list[Trees] = []
-        self._learner = RandomForestRegressor(
-            labelCol="residual",
-            weightCol="weight",
-            leafCol="reached",
-            numTrees=settings.boosting.trees_per_pass,
-            maxDepth=settings.boosting.depth,
-            minInstancesPerNode=settings.boosting.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-        )
 
     def __enter__(self) -> Booster:
         return self
 
     def __exit__(self, *_) -> None:
-        self._replace_cache(None)
+        self._rows.release()
 
     def grow_to(self, rounds: int) -> Trees:
         """Grow in whole passes until there are at least ``rounds`` trees, and return all of them."""
@@ -107,79 +96,47 @@ class Booster:
         return BoostedModel(self._features, self.grow_to(rounds)[:rounds])
 
     def _add_pass(self) -> None:
-        rows = self._rows.withColumn("residual", F.col("label") - sigmoid(F.col("log_odds")))
-        forest = self._learner.setSeed(int(self._seeds.integers(2**31))).fit(rows)
-        routed = _with_leaves(forest, rows, self._settings)
-        # A lost executor's share of the cache is rebuilt from the last checkpoint, a few passes back at most.
-        if (len(self._passes) + 1) % _PASSES_PER_CHECKPOINT == 0:
-            routed = checkpoint(routed)
-        try:
-            values, covers = _fit_leaves(routed.persist(), self._settings)
-        finally:
-            self._replace_cache(routed)
-
-        self._passes.append(_assemble(forest.toDebugString, values, covers, self._settings.depth))
-        leaf_values = double_array(values.ravel()).cast("array<float>")
-        log_odds = F.aggregate("leaves", F.col("log_odds"), lambda total, leaf: total + leaf_values[leaf])
-        self._rows = routed.withColumn("log_odds", log_odds).drop("leaves")
-
-    def _replace_cache(self, cached: DataFrame | None) -> None:
-        if self._cached is not None:
-            self._cached.unpersist()
-        self._cached = cached
+        nothing = np.zeros((self._settings.trees_per_pass, 0), dtype=int)
+        trees = Trees(nothing, nothing, nothing, nothing)
+        for _ in range(self._settings.depth):
+            trees = self._one_level_deeper(trees)
+        trees = self._with_fitted_leaves(trees)
+        self._rows.advance(trees)
+        self._passes.append(replace(trees, threshold=self._rows.edges[trees.feature, trees.threshold]))
+
+    def _one_level_deeper(self, trees: Trees) -> Trees:
+        """Split each leaf where the loss falls most. Where no split helps, all rows go on to the left."""
+        width = len(self._features)
+        draws = self._random.random((len(trees), 2**trees.depth, width))
+        candidates = draws.argsort(axis=2)[:, :, : math.ceil(math.sqrt(width))]
+        left = self._rows.histograms(trees, candidates).cumsum(axis=-1)
+        whole = left[..., -1:]
+        right = whole - left
+
+        def fit(sums: np.ndarray) -> np.ndarray:
+            return sums[0] ** 2 / np.maximum(sums[1] + self._settings.leaf_penalty, _TINY)
+
+        large_enough = np.minimum(left[2], right[2]) >= self._settings.min_leaf_rows
+        gains = ((fit(left) + fit(right) - fit(whole)) * large_enough).reshape(*draws.shape[:2], -1)
+        choice, cut = np.divmod(gains.argmax(axis=2), BINS)
+        feature = np.take_along_axis(candidates, choice[:, :, None], axis=2)[:, :, 0]
+        cut = np.where(gains.max(axis=2) > 0, cut, BINS - 1)
+        return replace(trees, feature=np.hstack([trees.feature, feature]), threshold=np.hstack([trees.threshold, cut]))
+
+    def _with_fitted_leaves(self, trees: Trees) -> Trees:
+        """Take each tree's Newton step from where the earlier trees have moved the rows of its leaves, on average."""
+        leaf_sums = self._rows.leaf_sums(trees)
+        value = np.zeros((len(trees), 2**trees.depth))
+        for tree, sums in enumerate(leaf_sums):
+            before = np.maximum(sums.curvature, _TINY)
+            moved = (value[:tree].reshape(-1, 1) * sums.shared_curvature).sum(axis=0) / before
+            curvature = before * np.exp(moved * sums.bend / before)
+            gradient = sums.gradient - moved * (before + curvature) / 2
+            value[tree] = self._settings.learning_rate * gradient / (curvature + self._settings.leaf_penalty)
+        return replace(trees, value=value, cover=np.array([sums.cover for sums in leaf_sums]))
 
 
 def fit_boosted(train: DataFrame, rounds: int, settings: ModelSettings = ModelSettings()) -> BoostedModel:
     """Fit a model of a fixed length."""
     with Booster(train, settings) as booster:
         return booster.model(rounds)
-
-
-def _with_leaves(forest: RandomForestRegressionModel, rows: DataFrame, settings: BoostingSettings) -> DataFrame:
-    """Add the ``leaves`` that a row reaches, one per tree, numbered through the whole forest."""
-    numbers = (f"int(reached[{tree}]) + {tree * 2**settings.depth}" for tree in range(settings.trees_per_pass))
-    routed = forest.transform(rows).withColumn("reached", vector_to_array(F.col("reached")))
-    return routed.selectExpr("features", "label", "weight", "log_odds", f"array({', '.join(numbers)}) AS leaves")
-
-
-def _fit_leaves(routed: DataFrame, settings: BoostingSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The value and training weight of every leaf of one pass, by tree.
-
-    An earlier tree's step changes a leaf's gradient by that step times the curvature of the rows that both leaves
-    hold. Those sums are collected per two leaves, so their number depends on the trees' size and not on the data.
-    """
-    count, leaves = settings.trees_per_pass, 2**settings.depth
-    sums = (
-        routed.withColumn("p", sigmoid(F.col("log_odds")))
-        .selectExpr(
-            "weight",
-            "weight * (label - p) AS gradient",
-            "weight * p * (1 - p) AS curvature",
-            "leaves",
-            "posexplode(leaves) AS (tree, leaf)",
-        )
-        .selectExpr("weight", "gradient", "curvature", "leaf", "explode(slice(leaves, 1, tree + 1)) AS other")
-        .groupBy("leaf", "other")
-        .sum("weight", "gradient", "curvature")
-        .toArrow()
-    )
-    leaf, other, weight, gradient, curvature = (column.to_numpy() for column in sums.columns)
-
-    def by_leaf(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(leaf, amounts, count * leaves).reshape(count, leaves)
-
-    cover, own_gradient, own_curvature = (by_leaf(total * (leaf == other)) for total in (weight, gradient, curvature))
-    step_size = settings.learning_rate / np.where(cover > 0, own_curvature + settings.leaf_penalty, np.inf)
-    values = np.zeros((count, leaves))
-    for tree in range(count):
-        remaining = own_gradient[tree] - by_leaf(curvature * values.ravel()[other])[tree]
-        # Single precision keeps the order in which tasks were summed out of the model.
-        values[tree] = np.float32(step_size[tree] * remaining)
-    return values, cover
-
-
-def _assemble(description: str, values: np.ndarray, covers: np.ndarray, depth: int) -> Trees:
-    """Join a forest's splits with the fitted leaves, which MLlib numbers from left to right without gaps."""
-    feature, threshold, used = read_splits(description, len(values), depth)
-    numbers = used.cumsum(axis=1) - 1
-    return Trees(feature, threshold, *(np.take_along_axis(part, numbers, axis=1) * used for part in (values, covers)))

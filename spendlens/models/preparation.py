@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ BOOSTING_WEIGHT = "boosting_weight"
 TREE_TASK_ROWS = 3_000
 LINEAR_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 250_000
+# Up to this many tasks keep their smallest size. It is a constant because the layout must not depend on the cluster.
+SMALL_TASKS = 16
+
+# Weights are multiples of this, so that their sums are exact in any order.
+_WEIGHT_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -107,6 +113,15 @@ def with_class_weights(sizes: DataFrame, size_column: str) -> DataFrame:
     )
 
 
+def class_weights(train: DataFrame, weighting: str | None) -> tuple[int, np.ndarray]:
+    """The number of training rows, and the weight of a row of each label."""
+    classes = {row.label: row for row in with_class_weights(train.groupBy("label").count(), "count").collect()}
+    if not classes:
+        raise ValueError("There are no rows to train on")
+    weights = [classes[label][weighting] if weighting and label in classes else 1.0 for label in (CONSUMER, BUSINESS)]
+    return sum(row["count"] for row in classes.values()), np.array(weights)
+
+
 def training_rows(
     train: DataFrame,
     values: Column,
@@ -116,16 +131,12 @@ def training_rows(
 ) -> DataFrame:
     """Store the ``features`` vector of ``values``, the ``label`` and the ``weight`` for a fit.
 
-    MLlib draws its samples by partition and position, so the rows are placed by key, which makes a seed repeatable.
+    MLlib draws its samples by partition and position. The number of partitions therefore follows from the number of
+    rows alone, and a row's place from the hash of its key, so a seed gives the same model on any cluster.
     """
-    classes = {row.label: row for row in with_class_weights(train.groupBy("label").count(), "count").collect()}
-    if not classes:
-        raise ValueError("There are no rows to train on")
-    weights = {label: classes[label][weighting] if weighting and label in classes else 1.0 for label in (0, 1)}
+    rows, weights = class_weights(train, weighting)
+    weights = (np.rint(weights / _WEIGHT_UNIT) * _WEIGHT_UNIT).tolist()
     weight = F.when(F.col("label") == CONSUMER, weights[CONSUMER]).otherwise(weights[BUSINESS])
-
-    rows = sum(row["count"] for row in classes.values())
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows / MAX_TASK_ROWS), min(math.ceil(rows / task_rows), cores))
+    tasks = max(math.ceil(rows / MAX_TASK_ROWS), min(math.ceil(rows / task_rows), SMALL_TASKS))
     placed = train.withColumn("features", array_to_vector(values)).repartition(tasks, *keys).sortWithinPartitions(*keys)
     return checkpoint(placed.select("features", "label", weight.alias("weight")))

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
-
 
 @dataclass(frozen=True)
 class Trees:
@@ -40,14 +37,18 @@ class Trees:
         """The number of nodes on the way to a leaf."""
         return self.feature.shape[1].bit_length()
 
-    def steps(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """Tree by tree, what it adds to the log odds of each row of ``values``."""
+    def leaves(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the leaf that each row of ``values`` reaches."""
         cells, row_starts = values.ravel(), np.arange(len(values)) * values.shape[1]
-        for feature, threshold, leaf_values in zip(self.feature, self.threshold, self.value):
+        for feature, threshold in zip(self.feature, self.threshold):
             node = np.zeros(len(values), dtype=int)
             for _ in range(self.depth):
                 node = 2 * node + 1 + (cells[row_starts + feature[node]] > threshold[node])
-            yield leaf_values[node - len(feature)]
+            yield node - len(feature)
+
+    def steps(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, what it adds to the log odds of each row of ``values``."""
+        return map(np.take, self.value, self.leaves(values))
 
     def split_effects(self, width: int) -> np.ndarray:
         """Per feature, the weighted variance of the trees' outputs that its splits account for."""
@@ -60,26 +61,3 @@ class Trees:
             mean = mean[:, ::2] + right_share * gap
             np.add.at(effects, self.feature[:, 2**level - 1 : 2 ** (level + 1) - 1], left * right_share * gap**2)
         return effects
-
-
-def read_splits(description: str, count: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features and thresholds of the trees that MLlib describes, and which leaves of the complete trees they use.
-
-    The description is the only view of a tree's nodes that PySpark offers. It lists them depth first.
-    """
-    splits = 2**depth - 1
-    feature, threshold = np.zeros((count, splits), dtype=int), np.full((count, splits), np.inf)
-    used = np.zeros((count, splits + 1), dtype=bool)
-    listed = _NODE.finditer(description)
-    for tree in range(count):
-        waiting = [0]
-        while waiting:
-            node, match = waiting.pop(), next(listed)
-            if match[1] is None:
-                while node < splits:
-                    node = 2 * node + 1
-                used[tree, node - splits] = True
-            else:
-                feature[tree, node], threshold[tree, node] = int(match[1]), float(match[2])
-                waiting += [2 * node + 2, 2 * node + 1]
-    return feature, threshold, used

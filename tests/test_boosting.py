@@ -90,7 +90,8 @@ def test_the_model_depends_on_the_seed_but_not_on_the_layout(spark, stop, split)
 def test_losing_all_cached_rows_between_passes_changes_no_tree(spark, stop, split):
     with Booster(sides(split)[0], ModelSettings()) as booster:
         for rounds in (10, 20, 30):
-            spark.catalog.clearCache()
+            for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+                blocks.unpersist(True)
             trees = booster.grow_to(rounds)
     np.testing.assert_array_equal(trees.value, stop.model.trees.value[:30])
 
