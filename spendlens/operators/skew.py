@@ -17,6 +17,8 @@ BUSY_ROWS = 50_000
 # A salted join spreads this many of the largest keys, in portions of about this many rows.
 SALTED_KEYS = 10_000
 ROWS_PER_SALT = 256
+# The keys of a stream cannot be counted beforehand, so each is spread over this many tasks.
+STREAM_SALTS = 32
 
 _ROW_OVERHEAD_BYTES = 64
 
@@ -48,18 +50,19 @@ def fits_broadcast(frame: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
 
 
 def busy_keys(frame: DataFrame, keys: Sequence[str], limit: int = BUSY_ROWS) -> DataFrame | None:
-    """The keys with more than ``limit`` rows, marked for broadcast if they are few enough; None without any."""
+    """The keys with more than ``limit`` rows; None without any."""
     busy = checkpoint(frame.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
-    size = table_bytes(busy)
-    if size == 0:
-        return None
-    return F.broadcast(busy) if size <= BROADCAST_BYTES else busy
+    return None if busy.isEmpty() else busy
 
 
-def split_by_keys(frame: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``frame`` whose key is not in ``listed``, and those whose key is."""
-    keys = listed.columns
-    return join_null_safe(frame, listed, keys, "left_anti"), join_null_safe(frame, listed, keys, "left_semi")
+def split_by_keys(
+    frame: DataFrame, listed: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``frame`` whose key is not in ``listed``, and those whose key is. A long list is joined salted."""
+    keys, kinds = listed.columns, ("left_anti", "left_semi")
+    if fits_broadcast(listed, broadcast_bytes):
+        return tuple(join_null_safe(frame, F.broadcast(listed), keys, how) for how in kinds)
+    return tuple(salted_join(frame, listed, keys, how, match_nulls=True) for how in kinds)
 
 
 def salted_join(
@@ -76,6 +79,9 @@ def salted_join(
     is broadcast, and no key outside it can hold more than one in ``SALTED_KEYS`` of the facts. ``sizes`` has the keys
     with their ``count`` of facts, for callers that know them already.
     """
+    if facts.isStreaming:
+        facts, lookup = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, lookup))
+        return _join_on_salts(facts, lookup, keys, how, match_nulls)
     sizes = facts.groupBy(*keys).count() if sizes is None else sizes
     most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest = F.broadcast(
@@ -88,19 +94,6 @@ def salted_join(
     return _join_on_salts(facts, lookup, keys, how, match_nulls)
 
 
-def _join_on_salts(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
-    """Join two sides that agree on each key's ``_salts``. A fact's own values pick its salt, so a retry repeats it."""
-    salts = F.coalesce("_salts", F.lit(1))
-    hashable = [f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
-    facts = facts.withColumn("_salt", F.pmod(F.hash(*hashable), salts)).drop("_salts")
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return _join(facts, lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
-
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
-    return join_null_safe(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)
-
-
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -113,19 +106,32 @@ def join_lookup(
     """Join skewed ``facts`` to a table with few rows per key (inner, left, left semi or left anti).
 
     A small lookup is broadcast. Of a large one only the rows for the facts' busy keys are, so those facts stay where
-    they were read, and the remaining facts meet the lookup in an even shuffle.
+    they were read, and the remaining facts meet the lookup in an even shuffle. If even those rows are too many, or
+    the facts are a stream, the join is salted.
     """
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return join_null_safe(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)
-
     if fits_broadcast(lookup, broadcast_bytes):
-        return join(facts, F.broadcast(lookup))
-    busy = None if facts.isStreaming else busy_keys(facts, keys, busy_rows)
+        return _join(facts, F.broadcast(lookup), keys, how, match_nulls)
+    if facts.isStreaming:
+        return salted_join(facts, lookup, keys, how, match_nulls)
+    busy = busy_keys(facts, keys, busy_rows)
     if busy is None:
-        return join(facts, lookup)
-    ordinary_facts, busy_facts = split_by_keys(facts, busy)
-    _, busy_lookup = split_by_keys(lookup, busy)
-    if fits_broadcast(busy_lookup, broadcast_bytes):
-        busy_lookup = F.broadcast(busy_lookup)
-    return join(ordinary_facts, lookup).unionByName(join(busy_facts, busy_lookup))
+        return _join(facts, lookup, keys, how, match_nulls)
+    _, busy_lookup = split_by_keys(lookup, busy, broadcast_bytes)
+    if not fits_broadcast(busy_lookup, broadcast_bytes):
+        return salted_join(facts, lookup, keys, how, match_nulls)
+    ordinary_facts, busy_facts = split_by_keys(facts, busy, broadcast_bytes)
+    joined_in_place = _join(busy_facts, F.broadcast(busy_lookup), keys, how, match_nulls)
+    return _join(ordinary_facts, lookup, keys, how, match_nulls).unionByName(joined_in_place)
+
+
+def _join_on_salts(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    """Join two sides that agree on each key's ``_salts``. A fact's own values pick its salt, so a retry repeats it."""
+    salts = F.coalesce("_salts", F.lit(1))
+    hashable = [f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    facts = facts.withColumn("_salt", F.pmod(F.hash(*hashable), salts)).drop("_salts")
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return _join(facts, lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    return join_null_safe(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)

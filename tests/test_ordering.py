@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spendlens.functions.arithmetic import ceil_share, nearest_share
 from spendlens.operators import distribution
 from spendlens.operators.ordering import running_totals, with_rank
-from spendlens.operators.skew import busy_keys, join_lookup, join_null_safe
+from spendlens.operators.skew import busy_keys, join_lookup, join_null_safe, salted_join, split_by_keys
+from spendlens.streaming.runner import catch_up
 from tests.support import assert_same_rows, plan_of, table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -96,15 +97,44 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, skewed, how
     assert_same_rows(joined, expected)
 
 
+@pytest.fixture
+def only_chosen_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("only_chosen_broadcasts")
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, skewed, capsys):
     def plan(content):
         lookup = spark.range(50).selectExpr("id AS key", f"{content} AS content")
         return plan_of(join_lookup(skewed, lookup, ["key"], broadcast_bytes=10_000), capsys)
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        short, long_text, long_array = plan("'x'"), plan("repeat('x', 200)"), plan("sequence(1, 30)")
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    short, long_text, long_array = plan("'x'"), plan("repeat('x', 200)"), plan("sequence(1, 30)")
     assert "Broadcast" in short
     assert "Broadcast" not in long_text + long_array
+
+
+@pytest.mark.parametrize("how, match_nulls", [("inner", True), ("left", False), ("left_anti", False)])
+def test_a_salted_join_joins_like_any_other(spark, skewed, how, match_nulls):
+    lookup = table(spark, "key long, name string", [*((key, "a") for key in range(0, 500, 2)), (250, "b"), (None, "c")])
+    expected = join_null_safe(skewed, lookup, ["key"], how) if match_nulls else skewed.join(lookup, "key", how)
+    assert_same_rows(join_lookup(skewed, lookup, ["key"], how, match_nulls, broadcast_bytes=0, busy_rows=100), expected)
+
+
+@pytest.mark.usefixtures("many_partitions", "only_chosen_broadcasts")
+def test_a_key_with_most_rows_is_spread_when_nothing_can_be_broadcast(spark):
+    facts = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    listed = spark.range(-1, 100).toDF("key")
+    for joined in (salted_join(facts, listed, ["key"]), split_by_keys(facts, listed, broadcast_bytes=0)[1]):
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 18_010 and max(sizes) < 6000
+
+
+def test_a_stream_is_salted_against_a_large_lookup(spark, skewed, tmp_path):
+    skewed.write.parquet(str(tmp_path / "facts"))
+    lookup = spark.range(300).selectExpr("id AS key", "-id AS name")
+    stream = spark.readStream.schema(skewed.schema).parquet(str(tmp_path / "facts"))
+    joined = join_lookup(stream, lookup, ["key"], "left", broadcast_bytes=0)
+    catch_up(spark, joined.writeStream.format("parquet").option("path", str(tmp_path / "joined")), str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "joined")), skewed.join(lookup, "key", "left"))
