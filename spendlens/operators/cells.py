@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Points are held against boxes in steps of at most this many pairs, which bounds the memory of a step.
+_PAIRS_PER_STEP = 2**14
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -55,13 +58,22 @@ class Boxes:
             levels.insert(0, (low, high))
         return cls(levels)
 
-    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and cells, in row order, wherever a cell's box is nearer to the point than its radius."""
-        rows, regions = np.arange(len(points)), np.zeros(len(points), dtype=int)
-        for level, (low, high) in enumerate(self.levels):
-            if level:
-                rows, regions = rows.repeat(2), (2 * regions[:, None] + (0, 1)).ravel()
-            outside = np.maximum(np.maximum(low[regions] - points[rows], points[rows] - high[regions]), 0)
-            near = np.linalg.norm(outside, axis=1) < radius[rows]
-            rows, regions = rows[near], regions[near]
-        return rows, regions
+    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row number, cell and gap wherever a cell's box is nearer than the point's radius; by row, nearest first."""
+        found, waiting = [], [(0, np.arange(len(points)), np.zeros(len(points), dtype=int))]
+        while waiting:
+            level, rows, regions = waiting.pop()
+            if len(rows) > _PAIRS_PER_STEP:
+                waiting += [(level, *half) for half in zip(np.array_split(rows, 2), np.array_split(regions, 2))]
+                continue
+            (low, high), places = self.levels[level], points[rows]
+            outside = np.maximum(np.maximum(low[regions] - places, places - high[regions]), 0)
+            gaps = np.sqrt((outside * outside).sum(axis=1))
+            near = gaps < radius[rows]
+            if level == len(self.levels) - 1:
+                found.append((rows[near], regions[near], gaps[near]))
+            else:
+                waiting.append((level + 1, rows[near].repeat(2), (2 * regions[near, None] + (0, 1)).ravel()))
+        rows, cells, gaps = map(np.concatenate, zip(*found))
+        order = np.lexsort((cells, gaps, rows))
+        return rows[order], cells[order], gaps[order]

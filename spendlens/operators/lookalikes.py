@@ -1,16 +1,19 @@
 """A nearest-neighbour join from consumer cards to business cards.
 
-Business points are partitioned into cells. Each consumer first searches the cell that it lies in, and then only the
-cells that could hold a clearly nearer business. No number of cells or candidates is cut off, so the match is always
-within the tolerance of the nearest one, and exact at a tolerance of 1.
+Business points are partitioned into cells. Each consumer first searches the cell that it lies in. It then visits the
+cells that could hold a clearly nearer business, nearest first and in waves, and every find shrinks that set. Within a
+task the same is done once more on much smaller cells. No number of cells or candidates is cut off, so the match is
+always within the tolerance of the nearest one, and exact at a tolerance of 1.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,22 +23,31 @@ from spendlens.operators.cells import Boxes, Cells
 from spendlens.runtime import checkpoint
 
 TOLERANCE = 1.1
-CELL_POINTS = 1024
-# One task compares about this many consumers with about this many businesses at most.
-TILE_ROWS = 4096
+CELL_POINTS = 8192
+# One task meets about this many consumers and about this many businesses at most.
+TILE_ROWS = 12_000
 
 _MATCH = "business_card_number"
 _AXES = len(RATIO_FEATURES)
 # Together these two keep the sample at about a million points. Cells that outgrow the depth are tiled.
 _MAX_DEPTH = 16
 _SAMPLE_PER_CELL = 16
-_CHUNK_ROWS = 512
+_LEAF_POINTS = 32
+# Where each wave ends among a consumer's cells in reach, nearest first. The last one takes all that remain.
+_WAVES = (0, 3, 2**_MAX_DEPTH)
 
 
 def nearest_businesses(
     profiles: DataFrame, tolerance: float = TOLERANCE, cell_points: int = CELL_POINTS, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """For each consumer card, another card's business profile with nearly the same behaviour shares."""
+    return search_businesses(profiles, tolerance, cell_points, tile_rows).select(CARD, _MATCH, "distance")
+
+
+def search_businesses(
+    profiles: DataFrame, tolerance: float = TOLERANCE, cell_points: int = CELL_POINTS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """`nearest_businesses` with the work that each consumer took: its ``visits`` to tiles and its ``comparisons``."""
     points = profiles.where(F.col(CARD).isNotNull()).select(CARD, "label", behaviour_point().alias("point"))
     # Of the businesses on one point two are enough, since at most one of them is the consumer's own card.
     businesses = checkpoint(
@@ -48,15 +60,27 @@ def nearest_businesses(
     businesses = checkpoint(businesses.withColumn("cell", home))
     consumers = checkpoint(points.where(F.col("label") == CONSUMER).select(CARD, "point", home.alias("cell")))
 
-    at_home = checkpoint(consumers.join(_search(consumers, businesses, tile_rows), CARD, "left"))
-    radius = F.coalesce(F.col("distance") / tolerance, F.lit(math.inf))
-    in_reach = F.array_remove(_cells_within(_measure_boxes(businesses, cells), radius), F.col("cell"))
-    journeys = checkpoint(at_home.select(CARD, "point", in_reach.alias("cells")))
-    away = _search(journeys.select(CARD, "point", F.explode("cells").alias("cell")), businesses, tile_rows)
-
-    found = F.when(F.col("distance").isNotNull(), F.struct("distance", _MATCH))
-    best = at_home.select(*away.columns).unionByName(away).groupBy(CARD).agg(F.min(found).alias("best"))
-    return best.select(CARD, f"best.{_MATCH}", "best.distance")
+    def after(state: DataFrame, visits: DataFrame) -> DataFrame:
+        found = _search(visits.select(CARD, "point", "cell", "distance"), businesses, tile_rows, tolerance)
+        best = F.min(F.when(F.col("distance").isNotNull(), F.struct("distance", _MATCH)))
+        progress = state.unionByName(found, allowMissingColumns=True).groupBy(CARD)
+        return checkpoint(
+            progress.agg(
+                *(F.max(name).alias(name) for name in ("point", "cell")),
+                *(best[name].alias(name) for name in (_MATCH, "distance")),
+                *(F.sum(name).alias(name) for name in ("visits", "comparisons")),
+            )
+        )
+
+    consumers = consumers.withColumn("distance", F.lit(None).cast("double"))
+    state = after(consumers, consumers)
+    if cells.depth:
+        radius = F.coalesce(F.col("distance") / tolerance, F.lit(math.inf))
+        in_reach = F.array_remove(_cells_within(_measure_boxes(businesses, cells), radius), F.col("cell"))
+        for visited, end in pairwise(_WAVES):
+            journeys = checkpoint(state.withColumn("cell", F.slice(in_reach, visited + 1, end - visited)))
+            state = after(state, journeys.withColumn("cell", F.explode("cell")))
+    return state.drop("point", "cell")
 
 
 def _draw_cells(businesses: DataFrame, cell_points: int) -> Cells:
@@ -90,14 +114,14 @@ def _home_cell(cells: Cells) -> Column:
 def _cells_within(boxes: Boxes, radius: Column) -> Column:
     @F.arrow_udf("array<long>")
     def within(points: pa.Array, radii: pa.Array) -> pa.Array:
-        rows, cells = boxes.within(as_matrix(points, _AXES), radii.to_numpy())
+        rows, cells, _ = boxes.within(as_matrix(points, _AXES), radii.to_numpy())
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32), cells)
 
     return within("point", radius)
 
 
-def _search(visits: DataFrame, businesses: DataFrame, tile_rows: int) -> DataFrame:
-    """The nearest eligible business in the visited cell. A crowded cell is salted on both sides into even tiles."""
+def _search(visits: DataFrame, businesses: DataFrame, tile_rows: int, tolerance: float) -> DataFrame:
+    """What each visit to a cell finds. A crowded cell is salted on both sides into even tiles."""
 
     def salts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
@@ -112,31 +136,52 @@ def _search(visits: DataFrame, businesses: DataFrame, tile_rows: int) -> DataFra
     tiling = checkpoint(salts(visits, "row").join(salts(businesses, "column"), "cell"))
     card_type = visits.schema[CARD].dataType.simpleString()
     tiles = tiled(visits, CARD, "row", "column").cogroup(tiled(businesses, "first_card", "column", "row"))
-    return tiles.applyInArrow(_nearest_in_tile, f"{CARD} {card_type}, {_MATCH} {card_type}, distance double")
+    schema = f"{CARD} {card_type}, {_MATCH} {card_type}, distance double, visits long, comparisons long"
+    return tiles.applyInArrow(lambda left, right: _nearest_in_tile(left, right, tolerance), schema)
 
 
-def _nearest_in_tile(visits: pa.Table, businesses: pa.Table) -> pa.Table:
-    if businesses.num_rows == 0:
-        visits = visits.slice(0, 0)
+def _nearest_in_tile(visits: pa.Table, businesses: pa.Table, tolerance: float) -> pa.Table:
+    """For each visit, a business that beats its ``distance`` so far, or nulls."""
+    cards, first, last = visits[CARD], businesses["first_card"], businesses["last_card"]
+    own = pc.index_in(cards, pc.if_else(pc.equal(first, last), first, None)).fill_null(-1).to_numpy()
     seekers, targets = as_matrix(visits["point"], _AXES), as_matrix(businesses["point"], _AXES)
-    cards = visits[CARD].to_numpy()
-    first, last = businesses["first_card"].to_numpy(), businesses["last_card"].to_numpy()
-
-    def is_own(rows: np.ndarray, picks: np.ndarray) -> np.ndarray:
-        return (first[picks] == cards[rows]) & (last[picks] == cards[rows])
-
-    everyone = np.arange(len(seekers))
-    nearest = np.zeros(len(seekers), dtype=int)
+    so_far = visits["distance"].fill_null(math.inf).to_numpy()
+    nearest, distance, comparisons = _nearest_points(seekers, targets, own, so_far, tolerance)
+    first, last = (side.take(pa.array(nearest, mask=nearest < 0)) for side in (first, last))
+    found = {_MATCH: pc.if_else(pc.equal(first, cards), last, first), "distance": pa.array(distance, mask=nearest < 0)}
+    return pa.table({CARD: cards, **found, "visits": np.ones_like(comparisons), "comparisons": comparisons})
+
+
+def _nearest_points(
+    seekers: np.ndarray, targets: np.ndarray, own: np.ndarray, so_far: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each seeker's nearer target, never its ``own`` and -1 without one, the distance, and the targets it compared."""
+    nearest, distance, comparisons = np.full(len(seekers), -1), so_far.copy(), np.zeros(len(seekers), dtype=np.int64)
+    leaves = Cells.around(targets, (len(targets) // _LEAF_POINTS).bit_length())
+    members = _positions_by_value(leaves.home(targets), 2**leaves.depth)
+    low = np.array([targets[inside].min(axis=0, initial=np.inf) for inside in members])
+    high = np.array([targets[inside].max(axis=0, initial=-np.inf) for inside in members])
     half_norms = (targets**2).sum(axis=1) / 2
-    for start in range(0, len(seekers), _CHUNK_ROWS):
-        rows = everyone[start : start + _CHUNK_ROWS]
-        remoteness = half_norms - seekers[rows] @ targets.T
-        picks = remoteness.argmin(axis=1)
-        own = np.flatnonzero(is_own(rows, picks))
-        remoteness[own, picks[own]] = np.inf
-        picks[own] = remoteness[own].argmin(axis=1)
-        nearest[rows] = picks
-
-    match = pa.array(np.where(first[nearest] == cards, last[nearest], first[nearest]), visits[CARD].type)
-    distance = np.linalg.norm(seekers - targets[nearest], axis=1)
-    return pa.table({CARD: visits[CARD], _MATCH: match, "distance": distance}).filter(~is_own(everyone, nearest))
+
+    def visit(visitors: np.ndarray, visited: np.ndarray) -> None:
+        for inside, positions in zip(members, _positions_by_value(visited, len(members))):
+            if len(inside) and len(rows := visitors[positions]):
+                remoteness = half_norms[inside] - seekers[rows] @ targets[inside].T
+                picks = inside[np.where(own[rows, None] == inside, np.inf, remoteness).argmin(axis=1)]
+                gaps = np.linalg.norm(seekers[rows] - targets[picks], axis=1)
+                nearer = (gaps < distance[rows]) & (picks != own[rows])
+                nearest[rows[nearer]], distance[rows[nearer]] = picks[nearer], gaps[nearer]
+                comparisons[rows] += len(inside)
+
+    newcomers = np.flatnonzero(np.isinf(distance))
+    visit(newcomers, leaves.home(seekers[newcomers]))
+    rows, reached, gaps = Boxes.of_cells(low, high).within(seekers, distance / tolerance)
+    turn = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    for start, end in pairwise(_WAVES):
+        due = (start <= turn) & (turn < end) & (gaps < distance[rows] / tolerance)
+        visit(rows[due], reached[due])
+    return nearest, distance, comparisons
+
+
+def _positions_by_value(values: np.ndarray, count: int) -> list[np.ndarray]:
+    return np.split(np.argsort(values, kind="stable"), np.bincount(values, minlength=count).cumsum()[:-1])
