@@ -38,7 +38,7 @@ def segment_name() -> Column:
 
 def snapshot(payments: DataFrame, rules: PaymentRules = DEFAULT_RULES) -> DataFrame:
     """Each cohort's cards, payments, mean and median amount, and digital habits."""
-    amounts = distribution.in_order(_amount_tallies(payments, ["label"], rules), ["label"])
+    amounts = distribution.in_order_near(checkpoint(_amount_tallies(payments, ["label"], rules)), ["label"], [0.5])
     measures = _cohort_measures(payments.select("label", CARD), amounts, ["label"])
     return measures.select(segment_name(), "*").drop("label")
 

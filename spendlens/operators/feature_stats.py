@@ -13,6 +13,7 @@ from spendlens.columns import BUSINESS, CARD, CONSUMER, FEATURES
 from spendlens.functions.features import as_matrix, feature_array, feature_rows, value_sql
 from spendlens.operators import distribution
 from spendlens.operators.ranking import top_rows
+from spendlens.runtime import small_table
 
 _PAIR_SUMS = ("sum_a", "sum_b", "squares_a", "squares_b", "products")
 _PAIR_RANGES = ("low_a", "low_b", "high_a", "high_b")
@@ -31,7 +32,10 @@ def feature_contrast(profiles: DataFrame) -> DataFrame:
             F.try_divide(distribution.squared_deviations(), distribution.size()).alias("variance"),
         )
     )
-    contrast = sides.groupBy("feature").agg(
+    # Every feature has its row, even without any profile.
+    every_feature = small_table(profiles.sparkSession, "feature string", feature=FEATURES)
+    listed = sides.unionByName(every_feature, allowMissingColumns=True)
+    contrast = listed.groupBy("feature").agg(
         *(
             F.max(F.when(F.col("label") == label, F.col(statistic))).alias(f"{cohort}_{statistic}")
             for statistic in ("values", "mean", "median")
@@ -62,6 +66,9 @@ def feature_correlations(profiles: DataFrame, features: Sequence[str] = FEATURES
     sums = profiles.select(feature_array(names, float("nan")).alias("values")).mapInArrow(
         batch_sums, f"feature_a string, feature_b string, profiles long, {figures}"
     )
+    # The sums over no rows give every pair its row, even without any profile.
+    no_rows = pa.Table.from_batches([_pair_sums(np.empty((0, len(names))), centre, names)])
+    sums = sums.union(profiles.sparkSession.createDataFrame(no_rows, sums.schema))
     count = F.sum("profiles")
 
     def comoment(products: str, left: str, right: str) -> Column:
