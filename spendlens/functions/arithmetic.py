@@ -52,9 +52,9 @@ def array_sum(values: Column) -> Column:
 
 
 def array_stddev(values: Column, mean: Column) -> Column:
-    """The sample standard deviation of an array with a known mean; 0 for a single element."""
+    """The sample standard deviation of an array with a known mean; 0 below two elements."""
     squares = array_sum(F.transform(values, lambda value: F.pow(value - mean, 2)))
-    return F.sqrt(divide_or_zero(squares, F.size(values) - 1))
+    return F.sqrt(divide_or_zero(squares, F.greatest(F.size(values) - 1, F.lit(0))))
 
 
 def double_array(values: Iterable[float]) -> Column:

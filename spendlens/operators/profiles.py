@@ -3,12 +3,12 @@
 Medians, percentiles and distinct counts are exact, so they depend on all of a card's values. An ordinary card's
 payments are few and meet in a single shuffle. A busy card, such as a pooled wallet, may own a third of the table; its
 payments are tallied where they are read, and the tallies stay spread over the cluster. Both ways give the same
-summary, and `derive_features` completes it.
+statistics, and `derive_features` completes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -25,10 +25,11 @@ from spendlens.columns import (
     RATIO_FEATURES,
     STABILITY_FEATURES,
 )
-from spendlens.functions.arithmetic import array_stddev, array_sum, nearest_share, sum_or_zero, whole_div
+from spendlens.functions.arithmetic import array_stddev, nearest_share, sum_or_zero, whole_div
 from spendlens.functions.payments import month_start
 from spendlens.operators import distribution
 from spendlens.operators.skew import BUSY_ROWS, busy_keys, join_lookup, join_null_safe, split_by_keys
+from spendlens.operators.summaries import VALUE_LISTS, summarise
 from spendlens.runtime import checkpoint
 
 PROFILE_INPUTS = (AMOUNT, *DISTINCT_FEATURES.values(), *RATIO_FEATURES.values())
@@ -67,10 +68,10 @@ class CardPayments:
 
     def profiles(self, keys: Sequence[str]) -> DataFrame:
         """One profile per value of ``keys``, which hold the card number and may add a label, period or cut-off."""
-        profiles = derive_features(_summarise_ordinary(self.ordinary, keys), keys)
+        profiles = profiles_of_summaries(summarise(self.ordinary, keys), keys)
         if self.busy is None:
             return profiles
-        return profiles.unionByName(derive_features(_summarise_busy(self.busy, keys), keys))
+        return profiles.unionByName(derive_features(_measure_busy(self.busy, keys), keys))
 
 
 def card_profiles(enriched: DataFrame, keys: Sequence[str] = CARD_KEYS, busy_rows: int = BUSY_ROWS) -> DataFrame:
@@ -84,12 +85,32 @@ def card_profiles(enriched: DataFrame, keys: Sequence[str] = CARD_KEYS, busy_row
 
 def behaviour_shares(enriched: DataFrame) -> DataFrame:
     """Only the 14 shares of each profile. Averages combine before the shuffle, so busy cards need no care."""
-    return enriched.groupBy(*CARD_KEYS).agg(*_shares())
+    shares = (F.expr(f"avg(int({flag})) AS {name}") for name, flag in RATIO_FEATURES.items())
+    return enriched.groupBy(*CARD_KEYS).agg(*shares)
 
 
 def profile_schema(enriched: DataFrame) -> StructType:
     """The schema that the profiles of ``enriched`` have, without computing them."""
-    return derive_features(_summarise_ordinary(enriched, CARD_KEYS), CARD_KEYS).schema
+    return profiles_of_summaries(summarise(enriched, CARD_KEYS), CARD_KEYS).schema
+
+
+def profiles_of_summaries(summaries: DataFrame, keys: Sequence[str], tallies: DataFrame | None = None) -> DataFrame:
+    """The profiles of cards with one summary each. Busy cards' amounts and distinct values come as ``tallies``."""
+    shares = (F.try_divide(f"{name}_present", f"{name}_known").alias(name) for name in RATIO_FEATURES)
+    cards = summaries.select("*", *shares, *_monthly_spread())
+    if tallies is not None:
+        counts = tallies.groupBy(*keys).agg(*_distinct_counts())
+        return derive_features(_side_by_side(keys, cards, counts, _amount_statistics(tallies, keys)), keys)
+    count = F.size("amounts").cast("long")
+    positions = {**amount_positions(count), "max_amount": count - 1}
+    statistics = cards.select(
+        "*",
+        count.alias("amount_count"),
+        array_stddev(F.col("amounts"), F.try_divide(F.col("total_amount").cast("double"), count)).alias("std_amount"),
+        *(F.get("amounts", position.cast("int")).alias(name) for name, position in positions.items()),
+        *(F.size(f"{column}_values").cast("long").alias(name) for name, column in DISTINCT_FEATURES.items()),
+    )
+    return derive_features(statistics, keys)
 
 
 def amount_positions(amount_count: Column) -> dict[str, Column]:
@@ -102,7 +123,7 @@ def amount_positions(amount_count: Column) -> dict[str, Column]:
 
 
 def derive_features(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the features that follow from a card's summary by arithmetic, and put all 35 in order.
+    """Add the features that follow from a card's statistics by arithmetic, and put all 35 in order.
 
     Each coefficient of variation divides by the mean plus one, which keeps it finite for a mean of zero.
     """
@@ -128,47 +149,21 @@ def derive_features(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _summarise_ordinary(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise cards from one list each, which `CardPayments` has made sure is short."""
-    payment = F.struct(AMOUNT, *DISTINCT_FEATURES.values(), month_start("transaction_date").alias("month"))
-    cards = payments.groupBy(*keys).agg(
-        F.count("*").alias("tx_count"),
-        F.count(AMOUNT).alias("amount_count"),
-        sum_or_zero(AMOUNT).alias("total_amount"),
-        F.stddev_samp(AMOUNT).alias("std_amount"),
-        F.max(AMOUNT).alias("max_amount"),
-        *_shares(),
-        F.collect_list(payment).alias("payments"),
-    )
-
-    def amounts_in(month: Column) -> Column:
-        return F.filter("payments", lambda each: each["month"].eqNullSafe(month))[AMOUNT]
-
-    def count_and_total(amounts: Column) -> Column:
-        return F.struct(F.size(amounts).alias("copies"), array_sum(amounts).alias("total"))
-
-    months = F.transform(F.transform(F.array_distinct("payments.month"), amounts_in), count_and_total)
-    cards = cards.withColumns({"amounts": F.sort_array(f"payments.{AMOUNT}"), "months": F.sort_array(months)})
-    leading_nulls = F.col("tx_count") - F.col("amount_count")
-    return cards.select(
-        "*",
-        *(
-            F.get("amounts", (leading_nulls + position).cast("int")).alias(name)
-            for name, position in amount_positions(F.col("amount_count")).items()
-        ),
-        *(
-            F.expr(f"bigint(size(array_distinct(payments.{column}))) AS {name}")
-            for name, column in DISTINCT_FEATURES.items()
-        ),
-        *_monthly_spread(),
+def tally_payments(payments: DataFrame, keys: Sequence[str], facets: Collection[str]) -> DataFrame:
+    """In one pass, count and total each card's payments by each facet: ``value`` (the amount), ``flags`` or a column."""
+    faceted = payments.withColumns({"value": F.col(AMOUNT), "flags": F.struct(*RATIO_FEATURES.values())})
+    return faceted.groupingSets([[*keys, facet] for facet in facets], *keys, *facets).agg(
+        F.coalesce(*(F.when(F.grouping(facet) == 0, facet) for facet in facets)).alias("facet"),
+        F.count("*").alias("copies"),
+        F.sum(AMOUNT).alias("total"),
     )
 
 
-def _summarise_busy(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise cards of any size from their tallies; no step holds more than a card's months at once."""
-    tallies = checkpoint(_tally(payments, keys))
+def _measure_busy(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The statistics of cards of any size, from their tallies; no step holds more than a card's months at once."""
+    tallies = checkpoint(tally_payments(payments, keys, ["flags", *VALUE_LISTS.values()]))
     counts = tallies.groupBy(*keys).agg(
-        *(F.expr(f"count_if(facet = '{column}') AS {name}") for name, column in DISTINCT_FEATURES.items()),
+        *_distinct_counts(),
         *(
             F.expr(f"sum(int(flags.{flag}) * copies) / sum(copies) FILTER (WHERE flags.{flag} IS NOT NULL) AS {name}")
             for name, flag in RATIO_FEATURES.items()
@@ -186,36 +181,26 @@ def _summarise_busy(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .select("*", *_monthly_spread())
     )
-    amount_tallies = tallies.where(F.col("facet") == "value").select(*keys, "value", "copies")
-    amounts = (
-        distribution.in_order(amount_tallies, keys)
-        .groupBy(*keys)
-        .agg(
-            distribution.size().alias("amount_count"),
-            distribution.sample_stddev().alias("std_amount"),
-            F.max("value").alias("max_amount"),
-            *(
-                distribution.value_at(position).alias(name)
-                for name, position in amount_positions(F.col("reached_total")).items()
-            ),
-        )
-    )
-    return reduce(lambda left, right: join_null_safe(left, right, keys), [counts, months, amounts])
+    return _side_by_side(keys, counts, months, _amount_statistics(tallies, keys))
 
 
-def _tally(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In one pass, count and total each card's payments by amount, by flags and by each distinct-counted column."""
-    facets = ["value", "flags", *DISTINCT_FEATURES.values()]
-    faceted = payments.withColumns({"value": F.col(AMOUNT), "flags": F.struct(*RATIO_FEATURES.values())})
-    return faceted.groupingSets([[*keys, facet] for facet in facets], *keys, *facets).agg(
-        F.coalesce(*(F.when(F.grouping(facet) == 0, facet) for facet in facets)).alias("facet"),
-        F.count("*").alias("copies"),
-        F.sum(AMOUNT).alias("total"),
+def _distinct_counts() -> list[Column]:
+    return [F.expr(f"count_if(facet = '{column}') AS {name}") for name, column in DISTINCT_FEATURES.items()]
+
+
+def _amount_statistics(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    amounts = distribution.in_order(tallies.where(F.col("facet") == "value").select(*keys, "value", "copies"), keys)
+    positions = amount_positions(F.col("reached_total"))
+    return amounts.groupBy(*keys).agg(
+        distribution.size().alias("amount_count"),
+        distribution.sample_stddev().alias("std_amount"),
+        F.max("value").alias("max_amount"),
+        *(distribution.value_at(position).alias(name) for name, position in positions.items()),
     )
 
 
-def _shares() -> list[Column]:
-    return [F.expr(f"avg(int({flag})) AS {name}") for name, flag in RATIO_FEATURES.items()]
+def _side_by_side(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: join_null_safe(left, right, keys), parts)
 
 
 def _monthly_spread() -> list[Column]:

@@ -2,43 +2,80 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.columns import CARD_KEYS
-from spendlens.operators.profiles import PROFILE_INPUTS, card_profiles, profile_schema
-from spendlens.operators.skew import fits_broadcast, join_null_safe
+from spendlens.columns import CARD, CARD_KEYS
+from spendlens.operators.profiles import PROFILE_INPUTS, profiles_of_summaries, tally_payments
+from spendlens.operators.skew import BUSY_ROWS, split_by_keys
+from spendlens.operators.summaries import VALUE_LISTS, lists_as_tallies, merge_summaries, summarise, summarise_tallied
 from spendlens.runtime import checkpoint
-from spendlens.sources.batches import AppendTable
+from spendlens.sources.batches import AppendTable, MergeTable
+from spendlens.sources.buckets import Bucketing
 
 
-class PaymentLedger:
-    """The profile inputs of every payment seen so far.
+class ProfileLedger:
+    """The mergeable state behind every card's profile. A payment is read and shuffled once, when its batch arrives.
 
-    An exact median needs a card's whole history, and a busy card's does not fit in one entry of streaming state. In
-    a Parquet table it is compact and can be read by all executors at once. Every batch scans that table, so prefer
-    few large batches to many small ones.
+    An exact median needs all of a card's amounts, which is too much for an entry of streaming state. The state is
+    therefore a table of card summaries, bucketed by card so that they are merged where they lie, and a table of
+    tallies for the amounts and distinct values of busy cards, which any number of tasks can share.
     """
 
     columns = (*CARD_KEYS, *PROFILE_INPUTS)
 
-    def __init__(self, path: str, enriched: DataFrame):
-        """Open the ledger at ``path`` for batches with the columns of ``enriched``."""
-        self._payments = AppendTable(enriched.sparkSession, path, enriched.select(*self.columns).schema)
-        self.profile_schema = profile_schema(enriched)
-
-    def batches(self) -> list[int]:
-        """The numbers of the recorded batches, oldest first."""
-        return self._payments.batches()
+    def __init__(self, path: str, enriched: DataFrame, only: Collection[int] | None = None, busy_rows: int = BUSY_ROWS):
+        """Open the ledger at ``path`` for batches with the columns of ``enriched``; ``only`` is as in `AppendTable`."""
+        spark = enriched.sparkSession
+        self._busy_rows = busy_rows
+        self._layout = Bucketing.of_folder(spark, path, CARD)
+        summaries = _merge(_of_batch(summarise(enriched, CARD_KEYS), 0))
+        tallies = _add_up(tally_payments(enriched, CARD_KEYS, VALUE_LISTS.values()))
+        summary_log = AppendTable(spark, posixpath.join(path, "summaries"), summaries.schema, only, self._layout)
+        self._summaries = MergeTable(summary_log, _merge)
+        self._tallies = MergeTable(AppendTable(spark, posixpath.join(path, "tallies"), tallies.schema, only), _add_up)
 
     def record(self, batch: int, enriched: DataFrame) -> DataFrame:
         """Add a batch, unless it is a replay, and return the up-to-date profiles of the cards in it."""
-        self._payments.append(batch, enriched)
-        history = self._payments.read()
-        if self.batches() == [batch]:
-            return card_profiles(history)
-        touched = checkpoint(self._payments.read([batch]).select(*CARD_KEYS).distinct())
-        if fits_broadcast(touched):
-            return card_profiles(join_null_safe(history, F.broadcast(touched), CARD_KEYS, "left_semi"))
-        # Picking out this many cards' payments would take a second shuffle of the ledger, so profiles are picked.
-        return join_null_safe(card_profiles(history), touched, CARD_KEYS, "left_semi")
+        if self._summaries.batches()[-1:] != [batch]:
+            self._add(batch, enriched.select(*self.columns))
+        touched = _merge(self._summaries.read()).where(F.col("last_batch") == batch)
+        if batch not in self._tallies.batches():
+            return profiles_of_summaries(touched, CARD_KEYS)
+        busy = checkpoint(touched.where("tallied"))
+        _, tallies = split_by_keys(self._tallies.read(), busy.select(*CARD_KEYS))
+        of_busy = profiles_of_summaries(busy, CARD_KEYS, checkpoint(_add_up(tallies)))
+        return profiles_of_summaries(touched.where("NOT tallied"), CARD_KEYS).unionByName(of_busy)
+
+    def _add(self, batch: int, payments: DataFrame) -> None:
+        """Store the batch's tallies and then its summaries, whose marker says that all of it is in."""
+        stored, arrange = self._summaries.read(), self._layout.arrange
+        arrived = arrange(payments.groupBy(*CARD_KEYS).agg(F.count("*").alias("arrived")))
+        sizes = arrived.unionByName(stored.select(*CARD_KEYS, "tx_count", "tallied"), allowMissingColumns=True)
+        too_many = F.sum(F.coalesce("arrived", "tx_count")) > self._busy_rows
+        is_busy = (F.count("arrived") > 0) & (F.bool_or("tallied") | too_many)
+        busy = checkpoint(sizes.groupBy(*CARD_KEYS).agg(is_busy.alias("is_busy")).where("is_busy").drop("is_busy"))
+        if busy.isEmpty():
+            new = summarise(arrange(payments), CARD_KEYS)
+        else:
+            ordinary, of_busy = split_by_keys(payments, busy)
+            _, listed = split_by_keys(_merge(stored), busy)
+            tallies = tally_payments(of_busy, CARD_KEYS, VALUE_LISTS.values())
+            self._tallies.add(batch, tallies.drop("total").unionByName(lists_as_tallies(listed, CARD_KEYS)))
+            new = summarise(arrange(ordinary), CARD_KEYS).unionByName(arrange(summarise_tallied(of_busy, CARD_KEYS)))
+        self._summaries.add(batch, _of_batch(new, batch))
+
+
+def _of_batch(summaries: DataFrame, batch: int) -> DataFrame:
+    return summaries.withColumn("last_batch", F.lit(batch).cast("long"))
+
+
+def _merge(summaries: DataFrame) -> DataFrame:
+    return merge_summaries(summaries, CARD_KEYS, F.max("last_batch").alias("last_batch"))
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*CARD_KEYS, "facet", *VALUE_LISTS.values()).agg(F.sum("copies").alias("copies"))

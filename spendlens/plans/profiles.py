@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import time
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
-from itertools import pairwise
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +15,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 from spendlens.columns import BUSINESS, CARD, CARD_KEYS, CONSUMER
 from spendlens.functions.payments import DEFAULT_RULES, PaymentRules, month_start
 from spendlens.operators.enrichment import enrich_payments, monthly_activity
-from spendlens.operators.periods import months_in, trailing_profiles
-from spendlens.operators.profiles import card_profiles
+from spendlens.operators.periods import month_after, months_in, trailing_profiles
+from spendlens.operators.profiles import card_profiles, profile_schema
+from spendlens.operators.restatement import corrected_profiles, feature_changes
 from spendlens.operators.sketches import sketched_profiles
+from spendlens.operators.skew import join_null_safe
 from spendlens.plans.inputs import load_enriched
-from spendlens.plans.ledger import PaymentLedger
-from spendlens.runtime import checkpoint, output_folder
+from spendlens.plans.ledger import ProfileLedger
+from spendlens.runtime import checkpoint, empty_table, output_folder
 from spendlens.sources import sinks
-from spendlens.sources.batches import UpsertTable
+from spendlens.sources.batches import BATCH, AppendTable, UpsertTable
+from spendlens.sources.deliveries import DeliveryLog, fingerprints
 from spendlens.sources.tables import Tables, read_merchants, read_payments
 
 PROFILE_TABLE = "card_features.parquet"
 
-_TICK = timedelta(microseconds=1)
-
 logger = logging.getLogger(__name__)
 
 
@@ -89,36 +90,56 @@ def rolling_card_profiles(
 def incremental_profile_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored profiles up to date with each monthly delivery, rewriting only the cards that it touches.
 
-    A delivery is a calendar month of ``received_at``, and its batch is numbered by its last load stamp. A rerun
-    finishes an interrupted delivery and then takes what was received after it, even within the same month.
+    A delivery is a calendar month of ``received_at`` in both tables. A rerun starts at the first delivery that is
+    unfinished or whose rows have changed since, for example because one table's file landed late.
     """
     folder, tables = output_folder(spark, output_dir, "incremental_profile_refresh"), Tables(spark, data_dir)
-    payments = tables.payments(context=["received_at"])
-    enriched = enrich_payments(payments, tables.merchants())
-    ledger = PaymentLedger(posixpath.join(folder, "ledger"), enriched)
-    schema = StructType([*ledger.profile_schema, StructField("last_delivery", StringType())])
-    profiles = UpsertTable(spark, posixpath.join(folder, "profiles"), schema, CARD_KEYS)
-
-    ends = [datetime.min + batch * _TICK for batch in (0, *ledger.batches())]
-    ends += _last_stamp_of_each_month(payments.where(_received_after(ends[-1])))
+    enriched = enrich_payments(tables.payments(context=["received_at"]), tables.merchants())
+    deliveries = fingerprints(enriched.select("received_at", *ProfileLedger.columns), month_start("received_at"))
+    batches = DeliveryLog(spark, folder).number(list(deliveries.values()))
+    ledger = ProfileLedger(posixpath.join(folder, "ledger"), enriched, batches)
+    schema = StructType([*profile_schema(enriched), StructField("last_delivery", StringType())])
+    profiles = UpsertTable(spark, posixpath.join(folder, "profiles"), schema, CARD_KEYS, batches)
+
     applied = profiles.batches()
-    for start, end in pairwise(ends):
-        batch = (end - datetime.min) // _TICK
+    for batch, month in zip(batches, deliveries):
         if batch not in applied:
-            changed = ledger.record(batch, enriched.where(_received_after(start) & ~_received_after(end)))
-            profiles.upsert(batch, changed.withColumn("last_delivery", F.lit(f"{end:%Y-%m}")))
-            logger.info("Applied the payments received up to %s", end)
+            start, name = time.perf_counter(), month and f"{month:%Y-%m}"
+            changed = ledger.record(batch, enriched.where(_received_in(month)))
+            profiles.upsert(batch, changed.withColumn("last_delivery", F.lit(name).cast("string")))
+            logger.info("Applied the delivery of %s in %.1f s", name, time.perf_counter() - start)
     return profiles.read()
 
 
-def _load_stamp() -> Column:
-    return F.col("received_at").cast("timestamp_ntz")
-
+def profile_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correct the stored profiles for payments that were counted twice, and return the log of changed values.
 
-def _received_after(stamp: datetime) -> Column:
-    return _load_stamp() > F.lit(stamp.isoformat()).cast("timestamp_ntz")
-
-
-def _last_stamp_of_each_month(payments: DataFrame) -> list[datetime]:
-    months = payments.groupBy(month_start(_load_stamp())).agg(F.max(_load_stamp()).alias("last"))
-    return sorted(month.last for month in months.collect())
+    Redelivered payments and merchants that are listed twice both inflate a profile. The table ``profiles`` is first
+    built as `card_feature_table` does; the correction then replaces the affected cards' rows and is logged as
+    ``changes``. A rerun on the same input finds both steps done and writes nothing.
+    """
+    folder, tables = output_folder(spark, output_dir, "profile_restatement"), Tables(spark, data_dir)
+    payments, merchants = tables.payments().drop("received_at"), tables.merchants()
+    enriched = enrich_payments(payments, merchants)
+    inputs = {**fingerprints(payments, F.lit("payments")), **fingerprints(merchants, F.lit("merchants"))}
+    built, corrected = steps = DeliveryLog(spark, folder).number(["_".join(inputs.values()), "correction"])
+    no_profiles = empty_table(spark, profile_schema(enriched))
+    profiles = UpsertTable(spark, posixpath.join(folder, "profiles"), no_profiles.schema, CARD_KEYS, steps)
+    log = AppendTable(spark, posixpath.join(folder, "changes"), feature_changes(no_profiles, no_profiles).schema, steps)
+
+    if built not in profiles.batches():
+        profiles.upsert(built, card_profiles(enriched))
+    if corrected not in profiles.batches():
+        restated = checkpoint(corrected_profiles(payments, merchants))
+        log.append(corrected, feature_changes(profiles.read(), restated))
+        profiles.upsert(corrected, join_null_safe(restated, log.read(), CARD_KEYS, "left_semi"))
+    return log.read().drop(BATCH)
+
+
+def _received_in(month: date | None) -> Column:
+    """A range, so that the scan can skip the files of other months."""
+    stamp = F.col("received_at").cast("timestamp_ntz")
+    if month is None:
+        return stamp.isNull()
+    start, end = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (month, month_after(month)))
+    return (stamp >= start) & (stamp < end)

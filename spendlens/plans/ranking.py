@@ -1,4 +1,7 @@
-"""Jobs that rank, tier and watch the consumer scores of successive scoring runs."""
+"""Jobs that rank, tier and watch the consumer scores of successive scoring runs.
+
+They read the data folder's ``legacy_scores``, or the feed at ``scores_path``, such as one that a scoring job wrote.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +14,17 @@ from pyspark.sql import functions as F
 from spendlens.columns import CARD, PROPENSITY
 from spendlens.operators import drift, ranking, sketches, tiers
 from spendlens.runtime import checkpoint, output_folder
-from spendlens.sources import sinks
+from spendlens.sources import files, sinks
 from spendlens.sources.batches import UpsertTable
+from spendlens.sources.deliveries import DeliveryLog, fingerprints
 from spendlens.sources.tables import Tables
 
 CANDIDATES_FILE = f"top_{ranking.CANDIDATES}_consumer_candidates.csv"
 SUMMARY_FILE = "consumer_score_summary.json"
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.usable_scores(Tables(spark, data_dir).scores())
+def _scores(spark: SparkSession, data_dir: str, scores_path: str | None) -> DataFrame:
+    return ranking.usable_scores(Tables(spark, data_dir).scores(scores_path))
 
 
 def export_candidates(scores: DataFrame, folder: str) -> DataFrame:
@@ -30,66 +34,77 @@ def export_candidates(scores: DataFrame, folder: str) -> DataFrame:
     return candidates
 
 
-def top_consumer_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_consumer_candidates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_path: str | None = None
+) -> DataFrame:
     """Export the 1,000 best-scoring cards of the latest run for follow-up."""
-    latest = ranking.latest_run(Tables(spark, data_dir).scores())
+    latest = ranking.latest_run(Tables(spark, data_dir).scores(scores_path))
     return export_candidates(latest, output_folder(spark, output_dir, "top_consumer_candidates"))
 
 
-def consumer_score_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def consumer_score_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_path: str | None = None
+) -> DataFrame:
     """Each run's score distribution up to the 99.9th percentile, for planning thresholds; also written as JSON."""
-    summary = checkpoint(ranking.score_summary(_scores(spark, data_dir), ["run_date"]))
+    summary = checkpoint(ranking.score_summary(_scores(spark, data_dir, scores_path), ["run_date"]))
     folder = output_folder(spark, output_dir, "consumer_score_summary")
     sinks.write_summary_json(summary, posixpath.join(folder, SUMMARY_FILE), ["run_date"])
     return summary
 
 
-def approx_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_summary(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
     """Each run's score percentiles from a sketch that is tight enough for the far tail."""
-    return sketches.sketched_score_summary(_scores(spark, data_dir))
+    return sketches.sketched_score_summary(_scores(spark, data_dir, scores_path))
 
 
-def score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_cutoffs(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
     """The scores at which each run's top 0.5%, 1% and 5% end."""
-    return ranking.top_share_cutoffs(_scores(spark, data_dir))
+    return ranking.top_share_cutoffs(_scores(spark, data_dir, scores_path))
 
 
-def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_drift(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
     """How far each run's scores have moved from the first run's, the sign that thresholds need another look."""
-    return drift.run_drift(_scores(spark, data_dir))
+    return drift.run_drift(_scores(spark, data_dir, scores_path))
 
 
-def activation_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def activation_tiers(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
     """Route every scored card of every run: the top 0.5% to a banker, the rest of the top 2% to the campaign."""
-    return tiers.assign_tiers(_scores(spark, data_dir))
+    return tiers.assign_tiers(_scores(spark, data_dir, scores_path))
 
 
-def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_migration(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
     """How many cards go from each tier to each other between successive runs."""
-    return tiers.tier_moves(activation_tiers(spark, data_dir))
+    return tiers.tier_moves(activation_tiers(spark, data_dir, scores_path))
 
 
 def tier_history_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date = date.max
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    through: date = date.max,
+    scores_path: str | None = None,
 ) -> DataFrame:
     """Merge each new run into the stored history of which tier a card held from when to when.
 
-    A run is merged once, so a rerun starts at the first unfinished one. Scores that arrive for a merged run no longer
-    count; pass the date of the last complete run as ``through`` to hold back those still being delivered.
+    A rerun starts at the first run that is unfinished, new, or has received late scores, and merges the later ones
+    again on top of it. Pass the date of the last complete run as ``through`` to hold back those still being delivered.
     """
-    folder, scores = output_folder(spark, output_dir, "tier_history_merge"), _scores(spark, data_dir)
-    spell_schema = tiers.new_spells(scores.withColumn("tier", F.lit(tiers.NO_ACTION))).schema
-    history = UpsertTable(spark, posixpath.join(folder, "tier_history"), spell_schema, [CARD, "valid_from"])
+    folder = output_folder(spark, output_dir, "tier_history_merge")
+    feed = ranking.valid_scores(Tables(spark, data_dir).scores(scores_path)).where(F.col("run_date") <= through)
+    runs = fingerprints(feed, F.col("run_date"))
+    batches = DeliveryLog(spark, folder).number(list(runs.values()))
+    spell_schema = tiers.new_spells(feed.withColumn("tier", F.lit(tiers.NO_ACTION))).schema
+    history = UpsertTable(spark, posixpath.join(folder, "tier_history"), spell_schema, [CARD, "valid_from"], batches)
 
     merged = history.batches()
-    runs = {int(f"{run:%Y%m%d}"): run for (run,) in scores.select("run_date").distinct().collect() if run <= through}
-    pending = {batch: runs[batch] for batch in sorted(runs) if batch not in merged}
+    pending = {batch: run for batch, run in zip(batches, runs) if batch not in merged}
     if pending:
-        # All new runs are ranked together and stored by date, so that each merge reads only its own.
-        ranked = tiers.assign_tiers(scores.where(F.col("run_date").isin(*pending.values())))
-        ranked = sinks.write_table(ranked, output_folder(spark, None, "new_tiers"), ["run_date"])
-        for batch, run in pending.items():
-            # Every run extends or closes all open spells, so the run before has written all that are still open.
-            changes = tiers.changed_spells(history.last_written(), ranked.where(F.col("run_date") == run), run)
-            history.upsert(batch, changes)
+        with files.scratch_folder(spark) as scratch:
+            # All new runs are ranked together and stored by date, so that each merge reads only its own.
+            ranked = tiers.assign_tiers(ranking.usable_scores(feed.where(F.col("run_date").isin(*pending.values()))))
+            ranked = sinks.write_table(ranked, posixpath.join(scratch, "tiers"), ["run_date"])
+            for batch, run in pending.items():
+                # Every run extends or closes all open spells, so the run before has written all that are still open.
+                changes = tiers.changed_spells(history.last_written(), ranked.where(F.col("run_date") == run), run)
+                history.upsert(batch, changes)
     return history.read()

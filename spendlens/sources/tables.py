@@ -93,9 +93,9 @@ class Tables:
         """Labelled scores that outside models handed in for evaluation."""
         return self._declared("challenger_predictions", schemas.PREDICTIONS)
 
-    def scores(self) -> DataFrame:
-        """Consumer scores, run by run."""
-        return self._declared("legacy_scores", schemas.SCORES)
+    def scores(self, path: str | None = None) -> DataFrame:
+        """Consumer scores, run by run: the feed at ``path``, or else the folder's own."""
+        return read_table(self.spark, path or self.path("legacy_scores"), schemas.SCORES).select(*schemas.SCORES.names)
 
     def outcomes(self) -> DataFrame:
         """Offers made to cardholders and what came of them."""

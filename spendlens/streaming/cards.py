@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from spendlens.columns import CARD, CARD_KEYS
 from spendlens.models.classifiers import fit_logistic
+from spendlens.models.splits import sides, stratified_split
 from spendlens.models.storage import has_model, load_model, save_model
+from spendlens.operators.profiles import profile_schema
 from spendlens.operators.ranking import current_and_previous, usable_scores, valid_scores
 from spendlens.operators.skew import join_null_safe
 from spendlens.plans.inputs import load_profiles
-from spendlens.plans.ledger import PaymentLedger
+from spendlens.plans.ledger import ProfileLedger
 from spendlens.runtime import checkpoint, empty_table, output_folder
 from spendlens.sources.batches import UpsertTable
 from spendlens.sources.tables import FILES_PER_BATCH, Tables
@@ -27,8 +29,8 @@ def _follow_profiles(
 ) -> DataFrame:
     """After each batch, upsert what ``derive`` makes of the new profiles of the cards in it."""
     spark = enriched.sparkSession
-    ledger = PaymentLedger(posixpath.join(folder, "ledger"), enriched)
-    schema = derive(empty_table(spark, ledger.profile_schema)).schema
+    ledger = ProfileLedger(posixpath.join(folder, "ledger"), enriched)
+    schema = derive(empty_table(spark, profile_schema(enriched))).schema
     table = UpsertTable(spark, posixpath.join(folder, name), schema, CARD_KEYS)
 
     def update(payments: DataFrame, batch: int) -> None:
@@ -60,12 +62,14 @@ def stream_card_rescoring(
 ) -> DataFrame:
     """Run `rescore_cards`, and reconcile each streamed ``score`` with the ``batch_score`` of the same model.
 
-    The first run fits a logistic model and saves it as ``model``; later runs keep it.
+    The first run fits the model of ``logistic_model_scores``, on the training side, and saves it as ``model``; later
+    runs keep it. Reconciling builds all profiles anew, so a routine run should call `rescore_cards` alone.
     """
     folder = output_folder(spark, output_dir, "stream_card_rescoring")
     profiles, model_path = load_profiles(spark, data_dir), posixpath.join(folder, "model")
     if not has_model(spark, model_path):
-        save_model(spark, fit_logistic(profiles), model_path)
+        train, _ = sides(stratified_split(profiles))
+        save_model(spark, fit_logistic(train), model_path)
     streamed = rescore_cards(enriched_stream(Tables(spark, data_dir), files_per_batch), model_path, folder)
     batch = load_model(spark, model_path).score(profiles).select(*CARD_KEYS, F.col("score").alias("batch_score"))
     return join_null_safe(streamed, batch, CARD_KEYS, "left")

@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendlens.columns import CARD, CARD_KEYS
-from spendlens.plans import inputs_sql, ledger, profiles, profiles_sql, ranking, ranking_sql
+from spendlens.plans import inputs_sql, profiles, profiles_sql, ranking, ranking_sql, training
 from spendlens.runtime import map_concurrently
 from spendlens.sources import files
+from spendlens.sources.deliveries import DeliveryLog
 from spendlens.streaming import cards, cards_sql, payments, payments_sql
 from tests.odd_tables import odd_tables, payment, write_rows, write_tables
-from tests.support import assert_same_rows, roc_auc, run_sql, to_pandas, written_text
+from tests.support import assert_same_rows, roc_auc, run_jobs, run_sql, to_pandas, written_text
 
 STREAMS = {
     payments.stream_transaction_enrichment: payments_sql.STREAM_TRANSACTION_ENRICHMENT,
@@ -110,14 +111,14 @@ def test_rescoring_keeps_its_model_and_follows_the_profiles(spark, tmp_path):
     np.testing.assert_allclose(scores["score"], scores["batch_score"], atol=1e-9, equal_nan=False)
 
 
-def test_streamed_scores_separate_the_cohorts(spark, medium_dir):
-    scores = to_pandas(cards.stream_card_rescoring(spark, medium_dir))
-    assert roc_auc(scores["label"], scores["score"]) > 0.9
+def test_streamed_scores_are_those_of_the_logistic_job(spark, medium_dir):
+    streamed, batch = run_jobs(spark, medium_dir, cards.stream_card_rescoring, training.logistic_model_scores)
+    both = streamed.merge(batch, "outer", list(CARD_KEYS), suffixes=("", "_of_job"))
+    np.testing.assert_allclose(both["score"], both["score_of_job"], atol=1e-6, equal_nan=False)
+    assert roc_auc(streamed["label"], streamed["score"]) > 0.9
 
 
-@pytest.mark.parametrize("few_cards", [True, False])
-def test_deliveries_rewrite_only_their_cards_and_are_applied_once(spark, tmp_path, monkeypatch, few_cards):
-    monkeypatch.setattr(ledger, "fits_broadcast", lambda touched: few_cards)
+def test_deliveries_rewrite_only_their_cards_and_are_applied_once(spark, tmp_path):
     first_days = [payment(1), payment(2), payment(None)]
     most_of_january = [*first_days, payment(2, "2024-01-31 12:00:00")]
     late = payment(1, "2024-01-20 12:00:00", 700, received_at=datetime(2024, 3, 10, 2, 30))
@@ -146,7 +147,7 @@ def test_deliveries_rewrite_only_their_cards_and_are_applied_once(spark, tmp_pat
 def test_the_tier_history_resumes_at_the_unfinished_run_and_merges_each_once(spark, odd_dir, tmp_path):
     first_run = ranking.tier_history_merge(spark, odd_dir, str(tmp_path), through=date(2023, 11, 30))
     assert first_run.select("valid_from", "valid_to", "runs").distinct().collect() == [(date(2023, 11, 30), None, 1)]
-    with stopping_before("_finished/20240131"):
+    with stopping_before("_finished/2"):
         ranking.tier_history_merge(spark, odd_dir, str(tmp_path))
     history = ranking.tier_history_merge(spark, odd_dir, str(tmp_path))
 
@@ -154,3 +155,27 @@ def test_the_tier_history_resumes_at_the_unfinished_run_and_merges_each_once(spa
     complete = file_times(tmp_path)
     ranking.tier_history_merge(spark, odd_dir, str(tmp_path))
     assert file_times(tmp_path) == complete
+
+
+def test_a_business_file_that_lags_behind_is_not_lost(spark, tmp_path):
+    consumers = [payment(1, "2023-12-05"), payment(1, "2024-01-31"), payment(2, "2024-02-03")]
+    data_dir, output = write_tables(tmp_path / "a", consumer_transactions=consumers), tmp_path / "output"
+    profiles.incremental_profile_refresh(spark, data_dir, str(output))
+    december = file_times(output / "profiles" / "batch=0")
+
+    lagging = [payment(9, "2024-01-10 12:00:00")]
+    data_dir = write_tables(tmp_path / "b", consumer_transactions=consumers, business_transactions=lagging)
+    resumed = profiles.incremental_profile_refresh(spark, data_dir, str(output))
+    assert_same_rows(resumed, run_sql(data_dir, profiles_sql.INCREMENTAL_PROFILE_REFRESH))
+    assert DeliveryLog(spark, str(output)).batches() == [0, 3, 4]
+    assert file_times(output / "profiles" / "batch=0") == december
+
+
+def test_the_tier_history_takes_in_a_late_score_and_a_whole_late_run(spark, tmp_path):
+    december, january, february = date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)
+    on_time = [(card, run, card / 10) for card in (1, 2) for run in (january, february)]
+    late_score, late_run = [(3, january, 0.9)], [(1, december, 0.8), (2, december, 0.1)]
+    for step, scores in enumerate([on_time, on_time + late_score, on_time + late_score + late_run]):
+        data_dir = write_tables(tmp_path / f"input {step}", legacy_scores=scores)
+        history = ranking.tier_history_merge(spark, data_dir, str(tmp_path / "output"))
+        assert_same_rows(history, run_sql(data_dir, ranking_sql.TIER_HISTORY_MERGE))
