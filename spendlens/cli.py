@@ -1,4 +1,4 @@
-"""Command lines: the end-to-end application, and any single job by name."""
+"""Command lines: the end-to-end application, scoring with a saved model, and any single job by name."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ import inspect
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from spendlens.columns import SEED
 from spendlens.models.settings import ModelSettings
 from spendlens.plans import (
+    activation,
     audits,
     cohorts,
     evaluation,
@@ -27,10 +29,12 @@ from spendlens.plans import (
 )
 from spendlens.runtime import build_session
 from spendlens.sources import sinks
+from spendlens.sources.tables import Tables
 from spendlens.streaming import cards, payments
 
 _JOB_MODULES = (
     propensity,
+    activation,
     profiles,
     cohorts,
     audits,
@@ -65,6 +69,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.info("Profiles, reports and candidates are in %s", options.output_dir)
 
 
+def score(arguments: Sequence[str] | None = None) -> None:
+    """Score consumer payments with a saved model, and write the scores, cut-offs and contact lists of that run."""
+    parser = argparse.ArgumentParser(prog="spendlens.score", description=score.__doc__)
+    parser.add_argument("--model", required=True, help="a saved model, such as the application's propensity_model")
+    parser.add_argument("--data-dir", required=True, help="folder with the merchants, outcomes and business payments")
+    parser.add_argument("--payments", help="Parquet table of the payments to score (default: the folder's consumers)")
+    parser.add_argument("--since", type=date.fromisoformat, help="score only payments booked from this day on")
+    parser.add_argument("--output-dir", default="outputs", help="folder for all results (default: %(default)s)")
+    options = parser.parse_args(arguments)
+
+    _show_progress()
+    tables = Tables(build_session("spendlens.score"), options.data_dir)
+    run = activation.score_and_activate(tables, options.model, options.output_dir, options.payments, options.since)
+    logger.info("Scored %d cards; the feed, cut-offs and contact lists are in %s", run.count(), options.output_dir)
+
+
 def run_job(arguments: Sequence[str] | None = None) -> None:
     """Run one job over a folder of input tables and write its result as Parquet."""
     jobs = available_jobs()
@@ -78,12 +98,17 @@ def run_job(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data-dir", required=True, help="folder with one NAME.parquet per input table")
     parser.add_argument("--output-dir", default="outputs", help="the job writes to OUTPUT_DIR/JOB (default: outputs)")
+    parser.add_argument("--scores", help="score feed for the ranking and outreach jobs (default: legacy_scores)")
     options = parser.parse_args(arguments)
 
     _show_progress()
     job, folder = jobs[options.job], posixpath.join(options.output_dir, options.job)
-    destination = {"output_dir": folder} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(build_session(options.job), options.data_dir, **destination)
+    parameters = inspect.signature(job).parameters
+    if options.scores and "scores_path" not in parameters:
+        parser.error(f"{options.job} takes no --scores")
+    paths = {"output_dir": folder, "scores_path": options.scores}
+    accepted = {name: path for name, path in paths.items() if name in parameters}
+    result = job(build_session(options.job), options.data_dir, **accepted)
     path = posixpath.join(folder, "result.parquet")
     logger.info("Wrote %d rows to %s", sinks.write_table(result, path).count(), path)
 

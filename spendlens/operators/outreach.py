@@ -15,7 +15,13 @@ TO_CONTACT = "contact"
 
 
 def worklist(tiers: DataFrame, outcomes: DataFrame, business_payments: DataFrame) -> DataFrame:
-    """One run's review and campaign cards, with a ``status`` that holds back those who need no offer."""
+    """One run's review and campaign cards, with the ``status`` of `with_contact_status`."""
+    listed = with_contact_status(tiers.where(F.col("tier") != NO_ACTION), outcomes, business_payments)
+    return listed.select(CARD, "rank", "score", "tier", "contacts", "last_contacted_at", "status")
+
+
+def with_contact_status(cards: DataFrame, outcomes: DataFrame, business_payments: DataFrame) -> DataFrame:
+    """Add each card's ``contacts``, ``last_contacted_at`` and a ``status`` that holds back those who need no offer."""
     approached = outcomes.groupBy(CARD).agg(
         F.count_distinct("contact_id").alias("contacts"),
         F.max("contacted_at").alias("last_contacted_at"),
@@ -30,10 +36,9 @@ def worklist(tiers: DataFrame, outcomes: DataFrame, business_payments: DataFrame
         .otherwise(TO_CONTACT)
     )
     return (
-        tiers.where(F.col("tier") != NO_ACTION)
-        .join(approached, CARD, "left")
+        cards.join(approached, CARD, "left")
         .join(businesses, CARD, "left")
-        .select(CARD, "rank", "score", "tier", "contacts", "last_contacted_at", status.alias("status"))
+        .select(*cards.columns, "contacts", "last_contacted_at", status.alias("status"))
         .fillna(0, ["contacts"])
     )
 
@@ -79,6 +84,14 @@ def conversion_by_score(outcomes: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def scores_at_contact(outcomes: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each ``contact_id`` with the ``score`` from its card's last run before the day of the offer, if there is one."""
+    contacts = outcomes.dropna(subset=[CARD])
+    standings = contacts_with_standing(contacts, scores, "score").select(CARD, "day", "score").dropna().distinct()
+    days = contacts.select("contact_id", CARD, F.to_date("contacted_at").alias("day")).distinct()
+    return join_lookup(days, checkpoint(standings), [CARD, "day"]).select("contact_id", "score")
+
+
 def outcomes_with_profiles(outcomes: DataFrame, enriched: DataFrame) -> DataFrame:
     """Each decided contact with the profile of the payments received before it, so nothing later leaks in."""
     contacts = (

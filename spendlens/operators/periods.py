@@ -28,8 +28,13 @@ def month_after(month: date) -> date:
     return date(month.year + month.month // 12, month.month % 12 + 1, 1)
 
 
-def trailing_profiles(enriched: DataFrame, months: Sequence[date], span: int = TRAILING_MONTHS) -> DataFrame:
-    """Each card's profile as of each of ``months`` (given by their first days), over the ``span`` months up to it."""
+def trailing_profiles(
+    enriched: DataFrame, months: Sequence[date], span: int = TRAILING_MONTHS, as_received: bool = False
+) -> DataFrame:
+    """Each card's profile as of each of ``months`` (given by their first days), over the ``span`` months up to it.
+
+    With ``as_received``, a month's profile holds only the payments that had been received by its end.
+    """
     booked = F.col("transaction_date")
     if months:
         first_day = F.add_months(F.lit(min(months)), 1 - span)
@@ -37,7 +42,9 @@ def trailing_profiles(enriched: DataFrame, months: Sequence[date], span: int = T
 
     def once_per_month(payments: DataFrame) -> DataFrame:
         counts_towards = F.array(*(F.add_months(month_start(booked), ahead) for ahead in range(span)))
-        return payments.withColumn("as_of_month", F.explode(counts_towards)).where(F.col("as_of_month").isin(*months))
+        in_time = month_start("received_at") <= F.col("as_of_month") if as_received else F.lit(True)
+        repeated = payments.withColumn("as_of_month", F.explode(counts_towards))
+        return repeated.where(F.col("as_of_month").isin(*months) & in_time)
 
     profiles = CardPayments.of(enriched).transform(once_per_month).profiles(["as_of_month", *CARD_KEYS])
     return profiles.withColumn("as_of_month", month_name("as_of_month"))

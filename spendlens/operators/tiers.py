@@ -31,7 +31,8 @@ def assign_tiers(
         .when(rank <= ceil_share(cards, campaign_share), CAMPAIGN)
         .otherwise(NO_ACTION)
     )
-    return with_rank(scores, ["run_date"], best_first()).select("run_date", CARD, "score", rank, tier.alias("tier"))
+    ranked = with_rank(scores, ["run_date"], best_first())
+    return ranked.select("run_date", *scores.drop("run_date").columns, rank, tier.alias("tier"))
 
 
 def tier_moves(tiers: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from spendlens.models.calibration import with_isotonic_probability
 from spendlens.models.classifiers import PreparedModel, fit_logistic
 from spendlens.models.refitting import score_out_of_fold
 from spendlens.models.settings import LogisticSettings, ModelSettings
+from spendlens.models.stopping import fit_propensity
 from spendlens.models.storage import save_model
 from spendlens.operators import outreach
+from spendlens.operators.evaluation import model_metrics
+from spendlens.operators.profiles import card_profiles
 from spendlens.operators.ranking import latest_run, usable_scores
-from spendlens.operators.tiers import assign_tiers
-from spendlens.plans.inputs import load_enriched
+from spendlens.operators.tiers import NO_ACTION, assign_tiers
+from spendlens.plans.inputs import LATE_FROM, load_enriched
 from spendlens.runtime import checkpoint, output_folder, run_concurrently
 from spendlens.sources import sinks
 from spendlens.sources.tables import Tables
@@ -26,29 +30,37 @@ from spendlens.sources.tables import Tables
 OUTCOME_SETTINGS = ModelSettings(logistic=LogisticSettings(penalty=30.0, balanced=False))
 
 
-def outreach_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_contact_lists(worklist: DataFrame, folder: str) -> None:
+    """Write the cards that are to be contacted as one CSV list per tier, in order of rank."""
+    to_contact = worklist.where((F.col("status") == outreach.TO_CONTACT) & (F.col("tier") != NO_ACTION))
+    sinks.write_csv_lists(to_contact, posixpath.join(folder, "contact_lists"), list_by="tier", order="rank")
+
+
+def outreach_worklist(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_path: str | None = None
+) -> DataFrame:
     """Decide whom to contact in the latest run's tiers, and write one CSV list per tier.
 
     Known businesses and cards with a taken or an open offer are returned with that status and left off the lists.
     """
     tables = Tables(spark, data_dir)
-    tiers = assign_tiers(latest_run(tables.scores()))
+    tiers = assign_tiers(latest_run(tables.scores(scores_path)))
     worklist = checkpoint(outreach.worklist(tiers, tables.outcomes(), tables.payments([BUSINESS])))
-    path = posixpath.join(output_folder(spark, output_dir, "outreach_worklist"), "contact_lists")
-    sinks.write_csv_lists(worklist.where(F.col("status") == outreach.TO_CONTACT), path, list_by="tier", order="rank")
+    export_contact_lists(worklist, output_folder(spark, output_dir, "outreach_worklist"))
     return worklist
 
 
-def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_conversion(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
     """How offers convert by route and by the tier that the card held at the time."""
     tables = Tables(spark, data_dir)
-    return outreach.conversion_by_tier(tables.outcomes(), assign_tiers(usable_scores(tables.scores())))
+    return outreach.conversion_by_tier(tables.outcomes(), assign_tiers(usable_scores(tables.scores(scores_path))))
 
 
-def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_recalibration(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
     """Learn from outcomes which probability of conversion each ranking score stands for."""
     tables = Tables(spark, data_dir)
-    return with_isotonic_probability(outreach.conversion_by_score(tables.outcomes(), usable_scores(tables.scores())))
+    scores = usable_scores(tables.scores(scores_path))
+    return with_isotonic_probability(outreach.conversion_by_score(tables.outcomes(), scores))
 
 
 def outcome_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +84,36 @@ def outcome_model_retrain(spark: SparkSession, data_dir: str, output_dir: str |
         spark, lambda: score_out_of_fold(contacts, fit), lambda: save_model(spark, fit(contacts), path)
     )
     return scored.select("contact_id", CARD, "converted", "fold", "score")
+
+
+def proxy_score_backtest(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings(), start: date = LATE_FROM
+) -> DataFrame:
+    """Whether the score learned from the proxy label foretells real conversions, and better than the old service does.
+
+    The model knows only the payments received before ``start``. Each decided offer from that day on is scored with the
+    card's profile as it stood at the time. Both scores are measured on the offers that have both.
+    """
+    tables, midnight = Tables(spark, data_dir), F.lit(start.isoformat()).cast("timestamp_ntz")
+    enriched = load_enriched(spark, data_dir, context=["received_at"])
+    offers = tables.outcomes().where(F.col("contacted_at") >= midnight)
+
+    def with_both_inputs() -> DataFrame:
+        legacy = outreach.scores_at_contact(offers, usable_scores(tables.scores()))
+        profiled = outreach.outcomes_with_profiles(offers, enriched.where(F.col("label") == CONSUMER))
+        return profiled.join(legacy.withColumnRenamed("score", "legacy_score"), "contact_id")
+
+    known = enriched.where(F.col("received_at") < midnight)
+    model, contacts = run_concurrently(
+        spark, lambda: fit_propensity(checkpoint(card_profiles(known)), settings), with_both_inputs
+    )
+    scored = checkpoint(model.score(contacts).select("contact_id", CARD, "converted", "score", "legacy_score"))
+    both = scored.selectExpr("int(converted) AS label", "stack(2, '', score, 'legacy_', legacy_score) AS (model, score)")
+    measured = {row.model: row for row in model_metrics(both).collect()}
+    return scored.withColumns(
+        {
+            prefix + area: F.lit(measured[prefix][area] if measured else None).cast("double")
+            for prefix in ("", "legacy_")
+            for area in ("roc_auc", "pr_auc")
+        }
+    )

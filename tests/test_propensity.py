@@ -2,8 +2,6 @@
 
 import io
 import json
-from datetime import date
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,14 +11,12 @@ from pyspark.sql import functions as F
 
 from spendlens import cli
 from spendlens.columns import CARD, FEATURES, PROPENSITY
+from spendlens.models.stopping import fit_propensity
 from spendlens.models.storage import load_model
 from spendlens.operators.evaluation import MEASURES
 from spendlens.operators.ranking import top_candidates
-from spendlens.operators.tiers import assign_tiers
 from spendlens.plans import cohorts_sql, propensity
-from spendlens.runtime import map_concurrently
 from spendlens.sources.tables import Tables
-from tests.odd_tables import odd_tables, write_tables
 from tests.support import QUICK_MODELS, assert_same_rows, quick, run_jobs, run_sql, table, to_pandas, written_text
 
 
@@ -108,18 +104,27 @@ def test_the_jobs_around_the_final_model_agree_on_odd_tables(spark, odd_dir):
         assert sorted(rows["feature"]) == sorted(FEATURES)
 
 
-def test_monthly_runs_feed_the_tiers_and_ignore_later_payments(spark, tmp_path):
-    tables, february_end = odd_tables(), date(2024, 2, 29)
-    until_february = {
-        name: [row for row in tables[name] if (row["transaction_date"] or date.max) <= february_end]
-        for name in ("consumer_transactions", "business_transactions")
-    }
-    folders = write_tables(tmp_path / "all", **tables), write_tables(tmp_path / "cut", **(tables | until_february))
-    runs, earlier = map_concurrently(spark, partial(quick(propensity.monthly_propensity_runs), spark), folders)
-
-    reviewed = assign_tiers(runs).where("tier = 'review'")
-    assert sorted(row.run_date for row in reviewed.collect()) == [date(2024, 1, 31), february_end, date(2024, 3, 31)]
-    assert_same_rows(earlier, runs.where(F.col("run_date") <= february_end))
+def test_feature_effects_add_up_to_the_mean_log_odds(spark, medium_dir, profiles):
+    effects = to_pandas(propensity.shapley_feature_effects(spark, medium_dir, QUICK_MODELS))
+    scored = to_pandas(fit_propensity(profiles, QUICK_MODELS).score(profiles))
+    assert effects["mean_log_odds"].unique() == pytest.approx([np.log(scored.eval("score / (1 - score)")).mean()])
+    assert (effects["mean_abs_contribution"] >= effects["mean_contribution"].abs() - 1e-12).all()
+    for feature, rows in effects.groupby("feature"):
+        values = scored[feature].astype(float)
+        known = np.sort(values.dropna().round(6))
+        edges = known[-(-np.arange(1, 10) * len(known) // 10) - 1]
+        expected = values.groupby(np.where(values.isna(), -1, np.searchsorted(edges, values.round(6))))
+        assert dict(zip(rows["bin"], rows["profiles"])) == expected.size().to_dict()
+        np.testing.assert_allclose(rows.sort_values("bin")["mean_value"], expected.mean())
+    commercial = effects.query("feature == 'business_mcc_ratio' and bin >= 0").sort_values("bin")["mean_contribution"]
+    assert effects["feature"].nunique() == len(FEATURES) and commercial.iloc[0] < 0 < commercial.iloc[-1]
+
+
+@pytest.mark.parametrize("businesses, side", [(0, "train"), (2, "test")])
+def test_a_ranking_needs_both_classes_on_both_sides(profiles, businesses, side):
+    too_few = profiles.where("label = 0").union(profiles.where("label = 1").orderBy(CARD).limit(businesses))
+    with pytest.raises(ValueError, match=f"the {side} side has no profile of class 'Business proxy'"):
+        fit_propensity(too_few)
 
 
 def test_ties_rank_by_card_with_the_null_card_last_and_do_not_lengthen_the_list(spark):
