@@ -140,7 +140,7 @@ def _classes(work: Workspace, vectors: DataFrame, similarity: Similarity) -> Dat
 
 
 def _pairs_across_classes(work: Workspace, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (doc, other) of different classes that share a bucket and that two exact bounds cannot tell apart.
+    """The (doc, other) of different classes that share a bucket and that exact bounds cannot tell apart.
 
     One of the two is outside the bucket's largest class, so the members of that class never meet each other.
     """
@@ -156,32 +156,41 @@ def _pairs_across_classes(work: Workspace, members: DataFrame, similarity: Simil
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"a.{name}"), F.col(f"b.{name}")
 
+    def would_link(common: Column) -> Column:
+        return common >= similarity.lowest * (sum(both("weight")) - common)
+
     root, other_root = both("root")
-    most_common = F.least(*both("shared_weight"))
-    enough_shared = most_common >= similarity.lowest * (sum(both("weight")) - most_common)
+    across = (other_root == F.col("b.largest")) | (root < other_root)
     # One minus the similarity is a metric, so linked texts are about equally far from the pivot.
     equally_far = F.greatest(*both("similarity")) - F.least(*both("similarity")) <= 1 - similarity.lowest
-    open_pair = enough_shared & equally_far & ((other_root == F.col("b.largest")) | (root < other_root))
+    # Unless both have the same edit of the pivot, they share no more than each of them shares with it.
+    alike = would_link(F.least(*both("common"))) | F.arrays_overlap(*both("surplus"))
+    open_pair = across & would_link(F.least(*both("shared_weight"))) & equally_far & alike
     pairs = tiled_join(members.where(F.col("root") != F.col("largest")), members, "band", "doc", open_pair, "inner")
     return pairs.select(F.greatest(*both("doc")).alias("doc"), F.least(*both("doc")).alias("other")).distinct()
 
 
 def _with_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The exact weighted Jaccard ``similarity`` of each (doc, other)."""
+    """The exact weighted Jaccard ``similarity`` of each (doc, other), and their ``common`` weight.
+
+    ``surplus`` lists the shingles that weigh more in ``doc`` than in ``other`` and that a third text could have too.
+    """
 
-    @F.arrow_udf("double")
-    def weighted_jaccard(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        def of_pair(*pair: pa.StructScalar) -> float:
+    @F.arrow_udf("similarity double, common double, surplus array<long>")
+    def compare(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        def of_pair(*pair: pa.StructScalar) -> tuple[float, float, np.ndarray]:
             shingles, weights = ([side[name].values.to_numpy() for side in pair] for name in ("shingles", "weights"))
             _, here, there = np.intersect1d(*shingles, assume_unique=True, return_indices=True)
             common = np.minimum(weights[0][here], weights[1][there]).sum()
-            return common / (sum(side["weight"].as_py() for side in pair) - common)
+            surplus = np.delete(shingles[0], here[weights[0][here] <= weights[1][there]])
+            return common / (sum(side["weight"].as_py() for side in pair) - common), common, surplus
 
-        return pa.array(map(of_pair, ours, theirs), pa.float64())
+        kind = pa.struct({"similarity": pa.float64(), "common": pa.float64(), "surplus": pa.list_(pa.int64())})
+        return pa.array(map(of_pair, ours, theirs), kind)
 
     fetched = pairs
     for side in ("doc", "other"):
         vector = F.struct("weight", "shingles", "weights").alias(f"{side}_vector")
         lookup = vectors.select(F.col("doc").alias(side), vector)
         fetched = salted_join(fetched, lookup, [side], sizes=pairs.groupBy(side).count())
-    return fetched.select("doc", "other", weighted_jaccard("doc_vector", "other_vector").alias("similarity"))
+    return fetched.withColumn("compared", compare("doc_vector", "other_vector")).select("doc", "other", "compared.*")
