@@ -57,7 +57,8 @@ def assert_per_row(result: DataFrame, rows, expected: dict, *columns: str) -> No
     found = result.collect()
     assert all(row[name] == f"own {name}" for row in found for name in CLASHING_NAMES)
     wanted = [(doc_id, *expected[doc_id, text or ""]) for doc_id, text in rows]
-    assert sorted(((row.doc_id, *(row[name] for name in columns)) for row in found), key=repr) == sorted(wanted, key=repr)
+    actual = [(row.doc_id, *(row[name] for name in columns)) for row in found]
+    assert sorted(actual, key=repr) == sorted(wanted, key=repr)
 
 
 def assert_no_python(frame: DataFrame, capsys) -> None:

@@ -29,7 +29,8 @@ def battery(spark, tokens):
 
 def test_known_shapes_are_found_at_their_code_points(spark, capsys):
     rng = random.Random(1)
-    parts = ["Token", "api_key", "PASSWD'", " = ", ":", '"', "AKIA", "ABCDEFGH2345", "0123456789ab", "é😀", " ", "\n", "ſecret"]
+    parts = ["Token", "api_key", "PASSWD'", " = ", ":", '"', "AKIA", "ABCDEFGH2345", "0123456789ab"]
+    parts += ["é😀", " ", "\n", "ſecret"]
     texts = ["".join(rng.choices(parts, k=80)) for _ in range(200)] + ["token=token: abcdefg", "secret=abcdef, " * 5000]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), *odd_rows(rng)]
     known = "transform(filter(secrets, s -> s.kind != 'random'), s -> concat_ws(':', s.kind, s.start, s.end))"
