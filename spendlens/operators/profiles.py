@@ -150,7 +150,7 @@ def derive_features(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def tally_payments(payments: DataFrame, keys: Sequence[str], facets: Collection[str]) -> DataFrame:
-    """In one pass, count and total each card's payments by each facet: ``value`` (the amount), ``flags`` or a column."""
+    """In one pass, count and total a card's payments by each facet: the amount ``value``, ``flags`` or a column."""
     faceted = payments.withColumns({"value": F.col(AMOUNT), "flags": F.struct(*RATIO_FEATURES.values())})
     return faceted.groupingSets([[*keys, facet] for facet in facets], *keys, *facets).agg(
         F.coalesce(*(F.when(F.grouping(facet) == 0, facet) for facet in facets)).alias("facet"),

@@ -108,8 +108,9 @@ def proxy_score_backtest(
         spark, lambda: fit_propensity(checkpoint(card_profiles(known)), settings), with_both_inputs
     )
     scored = checkpoint(model.score(contacts).select("contact_id", CARD, "converted", "score", "legacy_score"))
-    both = scored.selectExpr("int(converted) AS label", "stack(2, '', score, 'legacy_', legacy_score) AS (model, score)")
-    measured = {row.model: row for row in model_metrics(both).collect()}
+    by_prefix = "stack(2, '', score, 'legacy_', legacy_score) AS (prefix, score)"
+    metrics = model_metrics(scored.selectExpr("int(converted) AS label", by_prefix), ["prefix"])
+    measured = {row.prefix: row for row in metrics.collect()}
     return scored.withColumns(
         {
             prefix + area: F.lit(measured[prefix][area] if measured else None).cast("double")

@@ -17,7 +17,8 @@ def run(spark, tmp_path):
     """Run a job on the given rows, all other tables being empty."""
 
     def run_job(job, consumers=(), businesses=(), **tables):
-        return job(spark, write_tables(tmp_path, consumer_transactions=consumers, business_transactions=businesses, **tables))
+        data_dir = write_tables(tmp_path, consumer_transactions=consumers, business_transactions=businesses, **tables)
+        return job(spark, data_dir)
 
     return run_job
 
@@ -43,7 +44,7 @@ def test_monthly_activity_counts_refunds_missing_amounts_and_a_doubled_merchant(
 
 
 def test_the_rollup_counts_a_card_once_per_group_and_tells_a_null_bank_from_a_subtotal(run):
-    rows = [payment(1, amount=10, channel="online"), payment(1, "2024-02-01", 20), payment(2, amount=90, bank_name=None)]
+    rows = [payment(amount=10, channel="online"), payment(1, "2024-02-01", 20), payment(2, amount=90, bank_name=None)]
     assert_rows(
         run(cohorts.cohort_bank_month_rollup, rows).drop("label", "recurring_ratio", "tokenized_ratio"),
         ("cohort", None, None, 2, 3, 40, 20, 1 / 3),
@@ -114,7 +115,7 @@ def test_the_merchant_audit_names_each_kind_of_trouble(run):
 
 
 def test_the_overlap_audit_counts_days_in_both_cohorts(run):
-    consumers = [payment(1, "2024-01-05"), payment(1, "2024-01-05"), payment(1, "2024-01-31"), payment(2), payment(None)]
+    consumers = [payment(1, "2024-01-05")] * 2 + [payment(1, "2024-01-31"), payment(2), payment(None)]
     businesses = [payment(1, "2024-01-05"), payment(1, transaction_date=None), payment(None)]
     assert_rows(run(audits.cohort_overlap_audit, consumers, businesses), (1, 3, 2, JANUARY, date(2024, 1, 5), 1))
 
@@ -123,7 +124,9 @@ def test_the_tier_gives_the_label_away_and_the_bank_does_not(run):
     consumers = [payment(1), payment(1), payment(2), payment(3, card_tier=None), payment(None)]
     assert_rows(
         run(audits.label_leakage_audit, consumers, [payment(4, card_tier="Business")]),
-        *[("card_tier", "Standard", 2, 0, 0, 1), ("card_tier", None, 1, 0, 0, 1), ("card_tier", "Business", 0, 1, 1, 1)],
+        ("card_tier", "Standard", 2, 0, 0, 1),
+        ("card_tier", None, 1, 0, 0, 1),
+        ("card_tier", "Business", 0, 1, 1, 1),
         ("bank_name", "North Bank", 3, 1, 0.25, 0.75),
     )
 
@@ -131,11 +134,13 @@ def test_the_tier_gives_the_label_away_and_the_bank_does_not(run):
 def test_a_payment_is_late_from_the_first_moment_of_the_next_month(run):
     arrivals = datetime(2024, 1, 31, 23, 59, 59), datetime(2024, 2, 1), datetime(2024, 2, 10)
     rows = [*(payment(received_at=moment) for moment in arrivals), payment(when="2024-02-02")]
-    assert_rows(run(audits.late_arrival_report, rows), (0, "2024-01", 3, 2, 200, 1, 36), (0, "2024-02", 1, 0, 0, 0, None))
+    report = run(audits.late_arrival_report, rows)
+    assert_rows(report, (0, "2024-01", 3, 2, 200, 1, 36), (0, "2024-02", 1, 0, 0, 0, None))
 
 
 def test_the_effect_size_pools_the_population_variances(run):
-    consumers, businesses = [payment(1, amount=9), payment(2, amount=11)], [payment(3, amount=23), payment(4, amount=37)]
+    consumers = [payment(1, amount=9), payment(2, amount=11)]
+    businesses = [payment(3, amount=23), payment(4, amount=37)]
     assert_rows(
         run(features.cohort_feature_contrast, consumers, businesses).where("feature IN ('max_amount', 'tx_count')"),
         *[("max_amount", 2, 2, 10, 30, 10, 30, 20 / 5), ("tx_count", 2, 2, 1, 1, 1, 1, None)],
