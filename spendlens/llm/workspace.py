@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,10 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+# Per session, what the setting was when each of its open workspaces began.
+_earlier_settings: dict[SparkSession, list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -45,10 +50,18 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
     Meanwhile Spark frees a step's shuffle files as soon as its table is written, so the disk holds the shuffles of one
     step and not of all.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    with _shuffle_cleanup(spark), files.scratch_folder(spark) as folder:
+        yield Workspace(spark, folder)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Whichever of several overlapping workspaces closes last leaves the session as the first one found it."""
+    with _settings_lock:
+        _earlier_settings.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        with files.scratch_folder(spark) as folder:
-            yield Workspace(spark, folder)
+        yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _settings_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, _earlier_settings[spark].pop())
