@@ -1,5 +1,6 @@
 """Comparing tables, and slow but obvious versions of the measures."""
 
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -7,12 +8,14 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendlens.models.settings import BoostingSettings, ForestSettings, ModelSettings
 from spendlens.runtime import map_concurrently
+from spendlens.sources import files
 
 # For tests of how jobs are wired. The default settings have tests of their own.
 QUICK_MODELS = ModelSettings(
@@ -74,6 +77,25 @@ def written_text(folder) -> str:
     return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*")))
 
 
+@contextmanager
+def stopping_before(marker):
+    """Expect a job to stop after it has written a batch's rows and before it has marked them as finished."""
+    touch = files.touch
+
+    def touch_or_stop(spark, path):
+        if marker in path:
+            raise OSError("stopped for the test")
+        touch(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(files, "touch", touch_or_stop)
+        yield
+
+
+def file_times(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def plan_of(frame: DataFrame, capsys) -> str:
     """The physical plan as text."""
     frame.explain("formatted")

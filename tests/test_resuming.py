@@ -1,7 +1,6 @@
 """Streams and incremental jobs end up with the batch result, however their input is cut and wherever they stop."""
 
 import random
-from contextlib import contextmanager
 from datetime import date, datetime
 
 import numpy as np
@@ -11,11 +10,19 @@ import pytest
 from spendlens.columns import CARD, CARD_KEYS
 from spendlens.plans import inputs_sql, profiles, profiles_sql, ranking, ranking_sql, training
 from spendlens.runtime import map_concurrently
-from spendlens.sources import files
 from spendlens.sources.deliveries import DeliveryLog
 from spendlens.streaming import cards, cards_sql, payments, payments_sql
 from tests.odd_tables import odd_tables, payment, write_rows, write_tables
-from tests.support import assert_same_rows, roc_auc, run_jobs, run_sql, to_pandas, written_text
+from tests.support import (
+    assert_same_rows,
+    file_times,
+    roc_auc,
+    run_jobs,
+    run_sql,
+    stopping_before,
+    to_pandas,
+    written_text,
+)
 
 STREAMS = {
     payments.stream_transaction_enrichment: payments_sql.STREAM_TRANSACTION_ENRICHMENT,
@@ -39,25 +46,6 @@ def land(folder, parts):
     return str(folder)
 
 
-@contextmanager
-def stopping_before(marker):
-    """Expect a job to stop after it has written a batch's rows and before it has marked them as finished."""
-    touch = files.touch
-
-    def touch_or_stop(spark, path):
-        if marker in path:
-            raise OSError("stopped for the test")
-        touch(spark, path)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(files, "touch", touch_or_stop)
-        yield
-
-
-def file_times(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
-
-
 @pytest.fixture(scope="module")
 def resumed(spark, tmp_path_factory):
     """The input, and each stream's table after two batches, a replay of the second one and a third batch."""
