@@ -18,9 +18,12 @@ from spendlens.operators.skew import salted_join
 from spendlens.runtime import checkpoint
 
 _VECTOR_COLUMNS = (
-    f"doc {DOCUMENT_KEY_TYPE}, weight double, shared_weight double, "
+    f"doc {DOCUMENT_KEY_TYPE}, weight double, rarity double, "
     "shingles array<long>, weights array<double>, bands array<long>"
 )
+_COMPARISON_COLUMNS = (
+    "linked boolean, shortfall double, missing double, surplus double, edits array<long>, amounts array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,11 @@ class Similarity:
         """The threshold less an allowance for rounding, so that a pair exactly at it counts."""
         return self.threshold * (1 - 1e-9)
 
+    @property
+    def share(self) -> float:
+        """The part of their two weights together that linked texts have in common, at the least."""
+        return self.lowest / (1 + self.lowest)
+
 
 def near_duplicate_classes(
     documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
@@ -86,6 +94,7 @@ def _vectors(blocks: TextBlocks, similarity: Similarity) -> DataFrame:
     """The band hashes of each text that can have a link, with the weights of the shingles that other texts have too.
 
     Only those shingles can be in an intersection, so a text in which they weigh less than the threshold has no link.
+    ``rarity`` is the text's mean IDF, which is lowest for the most typical member of a family.
     """
     n_texts = blocks.n_texts
     tables = WeightedSampler.create(similarity.bands * similarity.samples_per_band, similarity.seed)
@@ -101,13 +110,14 @@ def _vectors(blocks: TextBlocks, similarity: Similarity) -> DataFrame:
             frequency = counts(shingles)
             weights = occurrences * inverse_frequency(frequency, n_texts)
             shared = frequency > 1
-            weight, shared_weight = weights.sum(), weights[shared].sum()
-            if shared_weight >= similarity.lowest * weight > 0:
+            weight = weights.sum()
+            if weights[shared].sum() >= similarity.lowest * weight > 0:
                 bands = band_hashes(sampler.sample(shingles, weights), similarity.bands).view(np.int64)
+                rarity = weight / occurrences.sum()
                 rows.append(row)
-                found.append((weight, shared_weight, shingles[shared].view(np.int64), weights[shared], bands))
+                found.append((weight, rarity, shingles[shared].view(np.int64), weights[shared], bands))
         number, numbers, hashes = pa.float64(), pa.list_(pa.float64()), pa.list_(pa.int64())
-        kinds = {"weight": number, "shared_weight": number, "shingles": hashes, "weights": numbers, "bands": hashes}
+        kinds = {"weight": number, "rarity": number, "shingles": hashes, "weights": numbers, "bands": hashes}
         table = pa.Table.from_struct_array(pa.array(found, pa.struct(kinds)))
         return table.add_column(0, "doc", block["doc"].take(pa.array(rows, pa.int64())))
 
@@ -115,82 +125,100 @@ def _vectors(blocks: TextBlocks, similarity: Similarity) -> DataFrame:
 
 
 def _classes(work: Workspace, vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components that verifying every pair of every band bucket would give, as (node, root), without doing that.
+    """The classes as (node, root). No link within a band bucket is lost, although its pairs are never listed.
 
-    Each member of a bucket is first compared with its pivot, the member with the least text of its own. That joins a
-    family of any size with one comparison per member. Only members that are still of different classes then meet.
+    Each member of a bucket is first compared with its ``pivot``, its most typical member. That joins a family of any
+    size with one comparison per member. Of the texts around one pivot, only those still of different classes then meet.
     """
-    members = vectors.select("doc", "weight", "shared_weight", F.explode("bands").alias("band"))
-    pivot = F.min(F.struct(1 - F.col("shared_weight") / F.col("weight"), "doc")).doc
-    buckets = members.groupBy("band").agg(pivot.alias("other"), F.count("*").alias("count"))
+    members = vectors.select("doc", "rarity", F.explode("bands").alias("band"))
+    pivot = F.min(F.struct("rarity", "doc")).doc
+    buckets = members.groupBy("band").agg(pivot.alias("pivot"), F.count("*").alias("count"))
     buckets = work.stage(buckets.where(F.col("count") > 1))
     members = salted_join(members, buckets.drop("count"), ["band"], sizes=buckets)
-    members = work.stage(members.where(F.col("doc") != F.col("other")))
-    to_pivots = work.stage(_with_similarity(members.select("doc", "other").distinct(), vectors))
-    is_link = F.col("similarity") >= similarity.lowest
-    roots = connected_components(work, to_pivots.where(is_link).select("doc", "other"))
+    members = work.stage(members.where(F.col("doc") != F.col("pivot")).select("doc", "pivot").distinct())
+    compared = work.stage(_compared_with_pivots(members, vectors, similarity))
+    roots = connected_components(work, compared.where("linked").select("doc", "pivot"))
 
-    known = to_pivots.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-    placed = members.join(known, ["doc", "other"]).withColumn("root", F.coalesce("root", "doc")).drop("other")
-    remaining = work.stage(_pairs_across_classes(work, work.stage(placed), similarity))
-    if remaining.isEmpty():
-        return roots
-    further = _with_similarity(remaining, vectors).where(is_link).select("doc", "other")
-    return connected_components(work, roots.union(further))
+    placed = compared.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+    further = work.stage(_links_between_classes(work, placed.withColumn("root", F.coalesce("root", "doc"))))
+    return roots if further.isEmpty() else connected_components(work, roots.union(further))
 
 
-def _pairs_across_classes(work: Workspace, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (doc, other) of different classes that share a bucket and that exact bounds cannot tell apart.
+def _links_between_classes(work: Workspace, members: DataFrame) -> DataFrame:
+    """Pairs of roots that connect all classes whose members are linked around some pivot.
 
-    One of the two is outside the bucket's largest class, so the members of that class never meet each other.
+    The members of the largest class around a pivot never meet each other. An outsider searches them until its first
+    link, and only if there is none does it search the other outsiders.
     """
-    classes = members.groupBy("band", "root").agg(F.count("*").alias("size"))
-    buckets = classes.groupBy("band").agg(
+    classes = members.groupBy("pivot", "root").agg(F.count("*").alias("size"))
+    circles = classes.groupBy("pivot").agg(
         F.max(F.struct("size", "root")).root.alias("largest"),
         F.sum("size").alias("count"),
         (F.sum("size") - F.max("size")).alias("left_rows"),
+        F.max("size").alias("right_rows"),
     )
-    mixed = work.stage(buckets.where(F.col("left_rows") > 0))
-    members = salted_join(members, mixed, ["band"], sizes=mixed).withColumnRenamed("count", "right_rows")
+    mixed = work.stage(circles.where(F.col("left_rows") > 0))
+    members = work.stage(salted_join(members, mixed.drop("count"), ["pivot"], sizes=mixed))
+    is_inside = F.col("root") == F.col("largest")
+    outsiders = members.where(~is_inside)
+    joining = tiled_join(outsiders, members.where(is_inside), "pivot", "doc", _linked_by_edits(), "left_semi")
+    joining = work.stage(joining.select("doc", "pivot", "root", "largest").distinct())
+
+    outsiders = outsiders.withColumn("right_rows", F.col("left_rows"))
+    apart = outsiders.join(joining, ["doc", "pivot"], "left_anti")
+    new_link = (F.col("a.root") != F.col("b.root")) & _linked_by_edits()
+    among_outsiders = tiled_join(apart, outsiders, "pivot", "doc", new_link, "inner")
+    return joining.select("root", "largest").union(among_outsiders.select("a.root", "b.root")).distinct()
+
+
+def _linked_by_edits() -> Column:
+    """Whether the texts ``a`` and ``b`` around one pivot reach the threshold. Two cheap bounds come before the sum."""
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"a.{name}"), F.col(f"b.{name}")
 
-    def would_link(common: Column) -> Column:
-        return common >= similarity.lowest * (sum(both("weight")) - common)
+    def smaller(_: Column, ours: Column, theirs: Column) -> Column:
+        return F.when(ours.isNotNull() & theirs.isNotNull(), F.least(ours, theirs)).otherwise(0.0)
 
-    root, other_root = both("root")
-    across = (other_root == F.col("b.largest")) | (root < other_root)
-    # One minus the similarity is a metric, so linked texts are about equally far from the pivot.
-    equally_far = F.greatest(*both("similarity")) - F.least(*both("similarity")) <= 1 - similarity.lowest
-    # Unless both have the same edit of the pivot, they share no more than each of them shares with it.
-    alike = would_link(F.least(*both("common"))) | F.arrays_overlap(*both("surplus"))
-    open_pair = across & would_link(F.least(*both("shared_weight"))) & equally_far & alike
-    pairs = tiled_join(members.where(F.col("root") != F.col("largest")), members, "band", "doc", open_pair, "inner")
-    return pairs.select(F.greatest(*both("doc")).alias("doc"), F.least(*both("doc")).alias("other")).distinct()
+    needed = sum(both("shortfall"))
+    within_reach = F.least(*both("missing")) + F.least(*both("surplus")) >= needed
+    edits = map(F.map_from_arrays, both("edits"), both("amounts"))
+    in_common = F.aggregate(F.map_values(F.map_zip_with(*edits, smaller)), F.lit(0.0), lambda total, part: total + part)
+    return (needed <= 0) | (within_reach & F.arrays_overlap(*both("edits")) & (in_common >= needed))
 
 
-def _with_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The exact weighted Jaccard ``similarity`` of each (doc, other), and their ``common`` weight.
+def _compared_with_pivots(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whether each ``doc`` is ``linked`` to its ``pivot`` by exact weighted Jaccard similarity, and how the two differ.
 
-    ``surplus`` lists the shingles that weigh more in ``doc`` than in ``other`` and that a third text could have too.
+    ``edits`` has each shared shingle that weighs more in the text, and the complement of each that weighs less;
+    their ``amounts`` add up to ``surplus`` and ``missing``. What two texts have in common is the pivot's shared weight,
+    less what each is missing, plus the edits that both have. So they are linked exactly if those edits make up for the
+    ``shortfall`` of both, and their vectors need not be fetched again.
     """
 
-    @F.arrow_udf("similarity double, common double, surplus array<long>")
-    def compare(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        def of_pair(*pair: pa.StructScalar) -> tuple[float, float, np.ndarray]:
-            shingles, weights = ([side[name].values.to_numpy() for side in pair] for name in ("shingles", "weights"))
-            _, here, there = np.intersect1d(*shingles, assume_unique=True, return_indices=True)
-            common = np.minimum(weights[0][here], weights[1][there]).sum()
-            surplus = np.delete(shingles[0], here[weights[0][here] <= weights[1][there]])
-            return common / (sum(side["weight"].as_py() for side in pair) - common), common, surplus
-
-        kind = pa.struct({"similarity": pa.float64(), "common": pa.float64(), "surplus": pa.list_(pa.int64())})
-        return pa.array(map(of_pair, ours, theirs), kind)
-
-    fetched = pairs
-    for side in ("doc", "other"):
+    def of_pair(*pair: pa.StructScalar) -> tuple:
+        ours, theirs = (side["shingles"].values.to_numpy() for side in pair)
+        more, less = (side["weights"].values.to_numpy().copy() for side in pair)
+        weight, pivot_weight = (side["weight"].as_py() for side in pair)
+        _, here, there = np.intersect1d(ours, theirs, assume_unique=True, return_indices=True)
+        overlap = np.minimum(more[here], less[there])
+        more[here] -= overlap
+        less[there] -= overlap
+        common, missing = overlap.sum(), less.sum()
+        linked = common >= similarity.share * (weight + pivot_weight)
+        shortfall = similarity.share * weight - (common - missing) / 2
+        edits, amounts = np.concatenate([ours, ~theirs]), np.concatenate([more, less])
+        return linked, shortfall, missing, more.sum(), edits[amounts > 0], amounts[amounts > 0]
+
+    @F.arrow_udf(_COMPARISON_COLUMNS)
+    def compare(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        totals = dict.fromkeys(("shortfall", "missing", "surplus"), pa.float64())
+        kinds = {"linked": pa.bool_(), **totals, "edits": pa.list_(pa.int64()), "amounts": pa.list_(pa.float64())}
+        return pa.array(map(of_pair, texts, pivots), pa.struct(kinds))
+
+    fetched = members
+    for side in ("doc", "pivot"):
         vector = F.struct("weight", "shingles", "weights").alias(f"{side}_vector")
         lookup = vectors.select(F.col("doc").alias(side), vector)
-        fetched = salted_join(fetched, lookup, [side], sizes=pairs.groupBy(side).count())
-    return fetched.withColumn("compared", compare("doc_vector", "other_vector")).select("doc", "other", "compared.*")
+        fetched = salted_join(fetched, lookup, [side], sizes=members.groupBy(side).count())
+    return fetched.withColumn("compared", compare("doc_vector", "pivot_vector")).select("doc", "pivot", "compared.*")

@@ -75,6 +75,18 @@ def test_families_chains_and_borderline_pairs_with_odd_rows(spark, many_partitio
     assert_per_row(result, rows, brute_force(rows), "class_id", "kept")
 
 
+def test_a_family_without_its_original_is_linked_through_common_edits(spark, many_partitions):
+    rng = random.Random(4)
+    refrain = prose(rng, 12)
+    words = f"{refrain} {prose(rng, 60)} {refrain}".split()
+    cuts = [rng.sample(range(5, len(words) - 5), rng.randint(1, 3)) for _ in range(700)]
+    texts = [" ".join(word for at, word in enumerate(words) if at not in cut) for cut in cuts]
+    rows = list(enumerate(reworded(rng, text, rng.randint(0, 1)) for text in texts))
+    expected = brute_force(rows)
+    assert 20 < sum(kept for _, kept in expected.values()) < 500
+    assert_per_row(near_duplicate_classes(corpus(spark, rows)), rows, expected, "class_id", "kept")
+
+
 def test_a_real_corpus(spark, small_dir):
     rows = read_corpus_table(spark, small_dir).select("doc_id", "text").collect()
     assert_per_row(near_duplicate_classes(corpus(spark, rows)), rows, brute_force(rows), "class_id", "kept")
