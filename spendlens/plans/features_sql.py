@@ -1,9 +1,12 @@
 """DuckDB statements of what the exact feature studies return."""
 
+from spendlens.columns import FEATURES
 from spendlens.plans.inputs_sql import CARD_PROFILES, ENRICHED_PAYMENTS, feature_values, profiles_over
 from spendlens.plans.ranking_sql import LATEST_RUN
 
 _FEATURE_VALUES = feature_values(CARD_PROFILES, keep="card_number, label")
+# A profile of neither cohort and without values gives every feature its row, even if the tables are empty.
+_EVERY_FEATURE = f"({_FEATURE_VALUES}) UNION ALL BY NAME SELECT -1 AS label, unnest({list(FEATURES)}) AS feature"
 
 PERIOD_PROFILES = profiles_over(
     f"""
@@ -21,13 +24,13 @@ COHORT_FEATURE_CONTRAST = f"""
            (business_mean - consumer_mean) / nullif(sqrt((var_pop(consumer) + var_pop(business)) / 2), 0) AS effect_size
     FROM (
         SELECT feature, if(label = 0, value, NULL) AS consumer, if(label = 1, value, NULL) AS business
-        FROM ({_FEATURE_VALUES})
+        FROM ({_EVERY_FEATURE})
     )
     GROUP BY feature
 """
 
 FEATURE_CORRELATION = f"""
-    WITH cells AS ({_FEATURE_VALUES})
+    WITH cells AS ({_EVERY_FEATURE})
     SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.value + b.value) AS profiles,
            nullif(corr(a.value, b.value), 'NaN') AS correlation
     FROM cells a JOIN cells b ON a.card_number IS NOT DISTINCT FROM b.card_number AND a.label = b.label
