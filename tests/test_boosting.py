@@ -87,13 +87,14 @@ def test_the_model_depends_on_the_seed_but_not_on_the_layout(spark, stop, split)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
-def test_losing_all_cached_rows_between_passes_changes_no_tree(spark, stop, split):
-    with Booster(sides(split)[0], ModelSettings()) as booster:
+def test_losing_all_cached_rows_between_passes_changes_no_tree(spark, split):
+    train, _ = sides(split)
+    with Booster(train, ModelSettings()) as booster:
         for rounds in (10, 20, 30):
             for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
                 blocks.unpersist(True)
             trees = booster.grow_to(rounds)
-    np.testing.assert_array_equal(trees.value, stop.model.trees.value[:30])
+    np.testing.assert_array_equal(trees.value, fit_boosted(train, 30).trees.value)
 
 
 def test_the_refit_is_the_model_of_the_chosen_length_on_all_profiles(split):
