@@ -24,6 +24,8 @@ _VECTOR_COLUMNS = (
 _COMPARISON_COLUMNS = (
     "linked boolean, shortfall double, missing double, surplus double, edits array<long>, amounts array<double>"
 )
+# The amounts by which texts differ from a pivot are graded in this many steps to a unit of their logarithm.
+_GRADES_PER_UNIT = 4
 
 
 @dataclass(frozen=True)
@@ -140,10 +142,35 @@ def _classes(work: Workspace, vectors: DataFrame, similarity: Similarity) -> Dat
     roots = connected_components(work, compared.where("linked").select("doc", "pivot"))
 
     placed = compared.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-    further = work.stage(_links_between_classes(work, placed.withColumn("root", F.coalesce("root", "doc"))))
+    hopeful = _within_reach(work, placed.withColumn("root", F.coalesce("root", "doc")))
+    further = work.stage(_links_between_classes(work, hopeful))
     return roots if further.isEmpty() else connected_components(work, roots.union(further))
 
 
+def _within_reach(work: Workspace, members: DataFrame) -> DataFrame:
+    """The members that might be linked to another class around their pivot, found without comparing any two of them.
+
+    Members are graded by the logarithms of ``missing`` and ``surplus``, so a family of any size has few grades. Two
+    texts make up for their shortfalls by at most the smaller of each amount; a grade keeps its best offer for each of
+    the four ways in which the smaller ones can fall to it. A text that no grade offers enough has no link to lose.
+    """
+    missing, surplus, shortfall = map(F.col, ("missing", "surplus", "shortfall"))
+    amounts = {"neither": F.lit(0.0), "missing": missing, "surplus": surplus, "both": missing + surplus}
+    offers = (F.max(amount - shortfall).alias(name) for name, amount in amounts.items())
+    sole_class = F.when(F.min("root") == F.max("root"), F.min("root")).alias("sole_class")
+    graded = members.groupBy("pivot", *(F.floor(F.log1p(amount) * _GRADES_PER_UNIT) for amount in (missing, surplus)))
+    grades = graded.agg(F.struct(*offers, sole_class).alias("grade"), F.count("*").alias("count"))
+    circles = grades.groupBy("pivot").agg(F.collect_list("grade").alias("grades"), F.sum("count").alias("count"))
+    circles = work.stage(circles.where(F.col("count") > 1))
+
+    def offers_enough(grade: Column) -> Column:
+        best = F.least(grade.neither + missing + surplus, grade.missing + surplus, grade.surplus + missing, grade.both)
+        return (best >= shortfall) & ~grade.sole_class.eqNullSafe(F.col("root"))
+
+    members = salted_join(members, circles.drop("count"), ["pivot"], sizes=circles)
+    return work.stage(members.where(F.exists("grades", offers_enough)).drop("grades"))
+
+
 def _links_between_classes(work: Workspace, members: DataFrame) -> DataFrame:
     """Pairs of roots that connect all classes whose members are linked around some pivot.
 

@@ -63,11 +63,11 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """The number of BPE tokens of each text, with digests of their ids and of the bytes that the ids decode to."""
     tokenizer = BytePairTokenizer.load(spark, rank_file)
-    return tokenizer.encode(_texts(spark, data_dir)).select(
+    return tokenizer.round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.llm import near_dedup
 from spendlens.llm.corpus import read_corpus_table
-from spendlens.llm.groups import connected_components
+from spendlens.llm.groups import connected_components, tiled_join
 from spendlens.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from spendlens.llm.weighted_minhash import WeightedSampler
 from spendlens.llm.workspace import workspace
@@ -87,6 +88,24 @@ def test_a_family_without_its_original_is_linked_through_common_edits(spark, man
     assert_per_row(near_duplicate_classes(corpus(spark, rows)), rows, expected, "class_id", "kept")
 
 
+def test_texts_just_short_of_a_family_are_not_compared_with_its_members(spark, monkeypatch):
+    rng = random.Random(5)
+    thirds = [prose(rng, 50) for _ in range(3)]
+    family = [reworded(rng, " ".join(thirds), 1) for _ in range(200)]
+    fringe = [" ".join(reworded(rng, third, 1) for third in thirds) for _ in range(200)]
+    rows = list(enumerate([" ".join(thirds), *family, *fringe]))
+    expected, searching = brute_force(rows), []
+    assert sum(kept for _, kept in expected.values()) > 150
+
+    def counted_join(left, *arguments):
+        searching.append(left.select("doc").distinct().count())
+        return tiled_join(left, *arguments)
+
+    monkeypatch.setattr(near_dedup, "tiled_join", counted_join)
+    assert_per_row(near_duplicate_classes(corpus(spark, rows)), rows, expected, "class_id", "kept")
+    assert max(searching) < 10
+
+
 def test_a_real_corpus(spark, small_dir):
     rows = read_corpus_table(spark, small_dir).select("doc_id", "text").collect()
     assert_per_row(near_duplicate_classes(corpus(spark, rows)), rows, brute_force(rows), "class_id", "kept")
