@@ -3,7 +3,8 @@
 Business points are partitioned into cells. Each consumer first searches the cell that it lies in. It then visits the
 cells that could hold a clearly nearer business, nearest first and in waves, and every find shrinks that set. Within a
 task the same is done once more on much smaller cells. No number of cells or candidates is cut off, so the match is
-always within the tolerance of the nearest one, and exact at a tolerance of 1.
+always within the tolerance of the nearest one, and exact at a tolerance of 1. Which of those businesses is found
+depends on the data alone, not on how its rows are partitioned.
 """
 
 from __future__ import annotations
@@ -84,11 +85,12 @@ def search_businesses(
 
 
 def _draw_cells(businesses: DataFrame, cell_points: int) -> Cells:
-    """Place the cell borders by a sample of bounded size. They only decide how the work is spread."""
+    """Place the cell borders by a sample of bounded size, drawn and ordered by a hash of the points."""
     count = max(businesses.count(), 1)
     depth = min((math.ceil(count / cell_points) - 1).bit_length(), _MAX_DEPTH)
     fraction = min(1.0, _SAMPLE_PER_CELL * 2**depth / count)
-    sample = businesses.select("point").sample(fraction, SEED).toArrow()
+    drawn = businesses.select("point", (F.xxhash64("point", F.lit(SEED)) / 2.0**64 + 0.5).alias("draw"))
+    sample = drawn.where(F.col("draw") <= fraction).toArrow().sort_by("draw")
     return Cells.around(as_matrix(sample["point"], _AXES), depth)
 
 
@@ -142,6 +144,7 @@ def _search(visits: DataFrame, businesses: DataFrame, tile_rows: int, tolerance:
 
 def _nearest_in_tile(visits: pa.Table, businesses: pa.Table, tolerance: float) -> pa.Table:
     """For each visit, a business that beats its ``distance`` so far, or nulls."""
+    visits, businesses = visits.sort_by(CARD), businesses.sort_by("first_card")
     cards, first, last = visits[CARD], businesses["first_card"], businesses["last_card"]
     own = pc.index_in(cards, pc.if_else(pc.equal(first, last), first, None)).fill_null(-1).to_numpy()
     seekers, targets = as_matrix(visits["point"], _AXES), as_matrix(businesses["point"], _AXES)

@@ -9,6 +9,7 @@ from spendlens.models.boosting import fit_boosted
 from spendlens.models.classifiers import fit_forest
 from spendlens.models.segments import segment_cards
 from spendlens.models.settings import ForestSettings, ModelSettings
+from spendlens.operators.lookalikes import nearest_businesses
 from spendlens.runtime import checkpoint
 from tests.support import assert_same_rows
 
@@ -38,3 +39,17 @@ def test_two_clusters_fit_the_same_model(cards, monkeypatch, fit):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         results.append(fit(checkpoint(cards.repartition(cores + 2))).toArrow())
     assert_same_rows(*results)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_two_clusters_find_the_same_lookalikes(spark, cards):
+    setting, results = "spark.sql.shuffle.partitions", []
+    usual = spark.conf.get(setting)
+    try:
+        for partitions in (2, 5):
+            spark.conf.set(setting, partitions)
+            matches = nearest_businesses(cards.where(F.col(CARD) < 3_000), tolerance=2.0, cell_points=100)
+            results.append(matches.toArrow())
+    finally:
+        spark.conf.set(setting, usual)
+    assert_same_rows(*results)
