@@ -43,7 +43,9 @@ class Trees:
         for feature, threshold in zip(self.feature, self.threshold):
             node = np.zeros(len(values), dtype=int)
             for _ in range(self.depth):
-                node = 2 * node + 1 + (cells[row_starts + feature[node]] > threshold[node])
+                goes_right = cells.take(row_starts + feature.take(node)) > threshold.take(node)
+                node += node + 1
+                node += goes_right
             yield node - len(feature)
 
     def steps(self, values: np.ndarray) -> Iterator[np.ndarray]:

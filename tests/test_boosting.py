@@ -11,6 +11,7 @@ from spendlens.columns import CARD, FEATURES
 from spendlens.functions.features import as_matrix
 from spendlens.models import shapley
 from spendlens.models.boosting import BoostedModel, Booster, fit_boosted, tree_inputs
+from spendlens.models.histograms import SparseSums
 from spendlens.models.settings import BoostingSettings, ModelSettings
 from spendlens.models.splits import sides
 from spendlens.models.stopping import best_round, fit_early_stopped, stop_and_refit
@@ -51,6 +52,14 @@ def test_leaves_follow_newton_steps_taken_one_tree_at_a_time(profiles, trees_per
     assert np.abs(sum(trees.steps(values)) - log_odds).mean() < tolerance * np.abs(log_odds).mean()
 
 
+@pytest.mark.parametrize("filled", [0, 0.2, 1])
+def test_sums_without_their_zeros_add_up_like_whole_arrays(filled):
+    random = np.random.default_rng(1)
+    one, other = random.integers(-(2**60), 2**60, (2, 3, 7)) * (random.random((2, 3, 7)) < filled)
+    np.testing.assert_array_equal(SparseSums.of(one).plus(SparseSums.of(other)).dense(), one + other)
+    assert SparseSums.of(one).plus(SparseSums.of(-one)).values.size == 0
+
+
 @pytest.mark.parametrize(
     "curve, expected",
     [
