@@ -12,12 +12,14 @@ from pyspark.sql import SparkSession
 
 from spendlens.models.boosting import BoostedModel
 from spendlens.models.classifiers import Classifier, PreparedModel
+from spendlens.models.forest import Forest, Tree
 from spendlens.models.preparation import Preparation
 from spendlens.models.trees import Trees
 from spendlens.runtime import small_table
 from spendlens.sources import files
 
 _MLLIB_KINDS = {kind.__name__: kind for kind in (LogisticRegressionModel, RandomForestClassificationModel)}
+_TREE_SCHEMA = "tree int, feature array<smallint>, cut array<tinyint>, left array<int>, share array<float>"
 
 
 def save_model(spark: SparkSession, model: BoostedModel | PreparedModel, path: str) -> None:
@@ -25,6 +27,13 @@ def save_model(spark: SparkSession, model: BoostedModel | PreparedModel, path: s
     if isinstance(model, BoostedModel):
         trees = {name: part.tolist() for name, part in vars(model.trees).items()}
         description = {"kind": BoostedModel.__name__, "features": list(model.features), "trees": trees}
+    elif isinstance(model.model, Forest):
+        forest = model.model
+        nodes = dict(zip(Tree._fields, zip(*forest.trees)))
+        table = small_table(spark, _TREE_SCHEMA, tree=range(len(forest.trees)), **nodes)
+        table.write.parquet(posixpath.join(path, "trees"), "overwrite")
+        shape = {"edges": forest.edges.tolist(), "depth": forest.depth}
+        description = {"kind": Forest.__name__, **shape, **asdict(model.preparation)}
     else:
         model.model.write().overwrite().save(posixpath.join(path, "mllib"))
         description = {"kind": type(model.model).__name__, **asdict(model.preparation)}
@@ -44,4 +53,10 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
     if kind == BoostedModel.__name__:
         trees = Trees(**{name: np.array(part) for name, part in description["trees"].items()})
         return BoostedModel(description["features"], trees)
-    return PreparedModel(Preparation(**description), _MLLIB_KINDS[kind].load(posixpath.join(path, "mllib")))
+    if kind == Forest.__name__:
+        table = spark.read.parquet(posixpath.join(path, "trees")).toArrow().sort_by("tree").drop_columns("tree")
+        trees = [Tree(*(part.values.to_numpy() for part in row)) for row in zip(*table.columns)]
+        model = Forest(np.array(description.pop("edges")), trees, description.pop("depth"))
+    else:
+        model = _MLLIB_KINDS[kind].load(posixpath.join(path, "mllib"))
+    return PreparedModel(Preparation(**description), model)

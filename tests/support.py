@@ -113,3 +113,10 @@ def average_precision(labels, scores) -> float:
     labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores)
     selected = scores >= scores[labels][:, None]
     return float(((selected & labels).sum(axis=1) / selected.sum(axis=1)).mean())
+
+
+def made_up_profiles(spark, count) -> DataFrame:
+    """Profiles made up for a test: ``a`` and ``b`` tell the label up to noise, and ``c`` is noise with gaps."""
+    draws = (f"pmod(xxhash64(id, '{name}'), 1000) / 1000 AS {name}" for name in ("a", "b", "c", "noise"))
+    rows = spark.range(count).selectExpr("id AS card_number", *draws)
+    return rows.selectExpr("card_number", "int(a + b + noise / 2 > 1.5) AS label", "a", "b", "if(c < 0.9, c, NULL) AS c")

@@ -11,10 +11,10 @@ from spendlens.columns import CARD, FEATURES
 from spendlens.functions.features import as_matrix
 from spendlens.models import shapley
 from spendlens.models.boosting import BoostedModel, Booster, fit_boosted, tree_inputs
-from spendlens.models.histograms import SparseSums
 from spendlens.models.settings import BoostingSettings, ModelSettings
 from spendlens.models.splits import sides
 from spendlens.models.stopping import best_round, fit_early_stopped, stop_and_refit
+from spendlens.models.sums import SparseSums
 from spendlens.models.trees import Trees
 from spendlens.plans import training
 from tests.support import QUICK_MODELS, quick, roc_auc, run_jobs, table, to_pandas, written_text
