@@ -2,9 +2,11 @@
 
 import itertools
 import math
+import pickle
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from spendlens.columns import CARD, FEATURES
@@ -17,7 +19,7 @@ from spendlens.models.stopping import best_round, fit_early_stopped, stop_and_re
 from spendlens.models.sums import SparseSums
 from spendlens.models.trees import Trees
 from spendlens.plans import training
-from tests.support import QUICK_MODELS, quick, roc_auc, run_jobs, table, to_pandas, written_text
+from tests.support import QUICK_MODELS, made_up_profiles, quick, roc_auc, run_jobs, table, to_pandas, written_text
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +98,19 @@ def test_the_model_depends_on_the_seed_but_not_on_the_layout(spark, stop, split)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
+def test_only_splits_and_leaves_are_collected(spark, monkeypatch):
+    collect, sizes = RDD.collect, []
+
+    def measured(records):
+        collected = collect(records)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    trees = fit_boosted(made_up_profiles(spark, 20_000), 10, ModelSettings(features=["a", "b", "c"])).trees
+    assert 0 < sum(sizes) < 2 * len(pickle.dumps(trees))
+
+
 def test_losing_all_cached_rows_between_passes_changes_no_tree(spark, split):
     train, _ = sides(split)
     with Booster(train, ModelSettings()) as booster:
