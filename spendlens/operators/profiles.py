@@ -28,7 +28,7 @@ from spendlens.columns import (
 from spendlens.functions.arithmetic import array_stddev, nearest_share, sum_or_zero, whole_div
 from spendlens.functions.payments import month_start
 from spendlens.operators import distribution
-from spendlens.operators.skew import BUSY_ROWS, busy_keys, join_lookup, join_null_safe, split_by_keys
+from spendlens.operators.skew import BUSY_ROWS, busy_keys, join_lookup, join_null_safe, split_by_keys, spread_by
 from spendlens.operators.summaries import VALUE_LISTS, summarise
 from spendlens.runtime import checkpoint
 
@@ -52,7 +52,7 @@ class CardPayments:
         busy_cards = busy_keys(enriched, [CARD], busy_rows)
         ordinary, busy = (enriched, None) if busy_cards is None else split_by_keys(enriched, busy_cards)
         # A card's few payments lie scattered over the files, so aggregating before the shuffle would not shrink it.
-        return cls(ordinary.repartition(CARD), busy, busy_cards)
+        return cls(spread_by(ordinary, CARD, enriched.count()), busy, busy_cards)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> CardPayments:
         """Apply a step that works row by row."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from spendlens.runtime import checkpoint
 BROADCAST_BYTES = 128 * 2**20
 # A key with more rows than this is busy, and its rows are never gathered in one task.
 BUSY_ROWS = 50_000
+# A task that sorts or groups its share of a large table gets about this many rows, which it can hold in memory.
+TASK_ROWS = 400_000
 # A salted join spreads this many of the largest keys, in portions of about this many rows.
 SALTED_KEYS = 10_000
 ROWS_PER_SALT = 256
@@ -55,6 +58,17 @@ def busy_keys(frame: DataFrame, keys: Sequence[str], limit: int = BUSY_ROWS) ->
     return None if busy.isEmpty() else busy
 
 
+def spread_by(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    """Shuffle ``rows`` rows by a ``key`` that is never busy, into enough tasks to keep each near `TASK_ROWS`.
+
+    Spark would go by compressed bytes, and rows of flags take several times as much once a task holds them.
+    """
+    spark = frame.sparkSession
+    wave = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    waves = math.ceil(rows / TASK_ROWS / wave)
+    return frame.repartition(waves * wave, key) if waves > 1 else frame.repartition(key)
+
+
 def split_by_keys(
     frame: DataFrame, listed: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.columns import AMOUNT, CARD, CARD_KEYS, FEATURE_FAMILIES, FEATURES, RATIO_FEATURES, STABILITY_FEATURES
 from spendlens.functions.payments import PaymentRules
+from spendlens.operators import skew
 from spendlens.operators.enrichment import attach_merchants, enrich_payments
 from spendlens.operators.history import CUTOFF, profiles_as_of
 from spendlens.operators.periods import trailing_profiles
@@ -123,6 +124,15 @@ def test_trailing_profiles_repeat_payments_only_after_their_one_shuffle(spark, s
     assert "GreaterThanOrEqual(transaction_date,2023-11-01)" in plan
 
 
+def test_more_payments_are_profiled_by_more_tasks(spark, small_dir, monkeypatch):
+    payments, months = load_enriched(spark, small_dir), [date(2023, 12, 1), date(2024, 3, 1)]
+    expected = trailing_profiles(payments, months).toArrow()
+    monkeypatch.setattr(skew, "TASK_ROWS", payments.count() // 20)
+    profiles = trailing_profiles(payments, months)
+    assert profiles.rdd.getNumPartitions() >= 19
+    assert_same_rows(profiles, expected)
+
+
 def test_shares_alone_equal_those_of_the_full_profile(spark, odd_dir):
     full = run_sql(odd_dir, inputs_sql.CARD_PROFILES)
     assert_same_rows(behaviour_shares(load_enriched(spark, odd_dir)), full.select([*CARD_KEYS, *RATIO_FEATURES]))
