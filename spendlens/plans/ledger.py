@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Collection
 
@@ -16,6 +17,9 @@ from spendlens.runtime import checkpoint
 from spendlens.sources.batches import AppendTable, MergeTable
 from spendlens.sources.buckets import Bucketing
 
+# One task merges a bucket, and the summaries of this many payments fit into its memory.
+BUCKET_PAYMENTS = 2_000_000
+
 
 class ProfileLedger:
     """The mergeable state behind every card's profile. A payment is read and shuffled once, when its batch arrives.
@@ -27,11 +31,23 @@ class ProfileLedger:
 
     columns = (*CARD_KEYS, *PROFILE_INPUTS)
 
-    def __init__(self, path: str, enriched: DataFrame, only: Collection[int] | None = None, busy_rows: int = BUSY_ROWS):
-        """Open the ledger at ``path`` for batches with the columns of ``enriched``; ``only`` is as in `AppendTable`."""
+    def __init__(
+        self,
+        path: str,
+        enriched: DataFrame,
+        only: Collection[int] | None = None,
+        busy_rows: int = BUSY_ROWS,
+        expected_payments: int = 0,
+    ):
+        """Open the ledger at ``path`` for batches with the columns of ``enriched``; ``only`` is as in `AppendTable`.
+
+        A new ledger gets enough buckets for ``expected_payments``, and at least one per shuffle partition.
+        """
         spark = enriched.sparkSession
         self._busy_rows = busy_rows
-        self._layout = Bucketing.of_folder(spark, path, CARD)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(math.ceil(expected_payments / BUCKET_PAYMENTS), partitions)
+        self._layout = Bucketing.of_folder(spark, path, CARD, buckets)
         summaries = _merge(_of_batch(summarise(enriched, CARD_KEYS), 0))
         tallies = _add_up(tally_payments(enriched, CARD_KEYS, VALUE_LISTS.values()))
         summary_log = AppendTable(spark, posixpath.join(path, "summaries"), summaries.schema, only, self._layout)
@@ -42,10 +58,13 @@ class ProfileLedger:
         """Add a batch, unless it is a replay, and return the up-to-date profiles of the cards in it."""
         if self._summaries.batches()[-1:] != [batch]:
             self._add(batch, enriched.select(*self.columns))
-        touched = _merge(self._summaries.read()).where(F.col("last_batch") == batch)
+        stored, in_batch = self._summaries.read(), F.col("last_batch") == batch
+        touched = _merge(stored).where(in_batch)
         if batch not in self._tallies.batches():
             return profiles_of_summaries(touched, CARD_KEYS)
-        busy = checkpoint(touched.where("tallied"))
+        # The busy cards are picked before merging, which spares a second merge of all the others.
+        _, of_busy_cards = split_by_keys(stored, stored.where(in_batch & F.col("tallied")).select(*CARD_KEYS))
+        busy = checkpoint(_merge(of_busy_cards))
         _, tallies = split_by_keys(self._tallies.read(), busy.select(*CARD_KEYS))
         of_busy = profiles_of_summaries(busy, CARD_KEYS, checkpoint(_add_up(tallies)))
         return profiles_of_summaries(touched.where("NOT tallied"), CARD_KEYS).unionByName(of_busy)

@@ -97,7 +97,7 @@ def incremental_profile_refresh(spark: SparkSession, data_dir: str, output_dir:
     enriched = enrich_payments(tables.payments(context=["received_at"]), tables.merchants())
     deliveries = fingerprints(enriched.select("received_at", *ProfileLedger.columns), month_start("received_at"))
     batches = DeliveryLog(spark, folder).number(list(deliveries.values()))
-    ledger = ProfileLedger(posixpath.join(folder, "ledger"), enriched, batches)
+    ledger = ProfileLedger(posixpath.join(folder, "ledger"), enriched, batches, expected_payments=enriched.count())
     schema = StructType([*profile_schema(enriched), StructField("last_delivery", StringType())])
     profiles = UpsertTable(spark, posixpath.join(folder, "profiles"), schema, CARD_KEYS, batches)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spendlens.plans import inputs_sql
 from spendlens.plans.inputs import load_enriched
-from spendlens.plans.ledger import ProfileLedger
+from spendlens.plans.ledger import BUCKET_PAYMENTS, ProfileLedger
 from spendlens.runtime import checkpoint
 from spendlens.sources.batches import AppendTable, MergeTable, UpsertTable
 from spendlens.sources.buckets import Bucketing
@@ -55,6 +55,13 @@ def test_only_the_new_batch_is_shuffled(spark, small_dir, tmp_path, monkeypatch)
     assert profiles.agg(F.sum("tx_count")).first()[0] == 3 * enriched.count()
 
 
+def test_a_new_ledger_is_sized_for_its_payments_and_keeps_that_layout(spark, small_dir, tmp_path):
+    enriched = load_enriched(spark, small_dir)
+    for buckets in (30, 50):
+        ProfileLedger(str(tmp_path), enriched, expected_payments=buckets * BUCKET_PAYMENTS)
+        assert Bucketing.of_folder(spark, str(tmp_path), "card_number").count == 30
+
+
 def test_a_merge_table_reads_few_batches_and_names_the_others(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path), spark.range(0).schema)
     sums = MergeTable(log, lambda rows: rows.agg(F.sum("id").alias("id")))
