@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from spendlens.models.boosting import BoostedModel
 from spendlens.models.classifiers import Classifier, PreparedModel
 from spendlens.models.forest import Forest, Tree
+from spendlens.models.linear import LinearModel
 from spendlens.models.preparation import Preparation
 from spendlens.models.trees import Trees
 from spendlens.runtime import small_table
@@ -34,6 +35,8 @@ def save_model(spark: SparkSession, model: BoostedModel | PreparedModel, path: s
         table.write.parquet(posixpath.join(path, "trees"), "overwrite")
         shape = {"edges": forest.edges.tolist(), "depth": forest.depth}
         description = {"kind": Forest.__name__, **shape, **asdict(model.preparation)}
+    elif isinstance(model.model, LinearModel):
+        description = {"kind": LinearModel.__name__, **asdict(model.model), **asdict(model.preparation)}
     else:
         model.model.write().overwrite().save(posixpath.join(path, "mllib"))
         description = {"kind": type(model.model).__name__, **asdict(model.preparation)}
@@ -57,6 +60,8 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
         table = spark.read.parquet(posixpath.join(path, "trees")).toArrow().sort_by("tree").drop_columns("tree")
         trees = [Tree(*(part.values.to_numpy() for part in row)) for row in zip(*table.columns)]
         model = Forest(np.array(description.pop("edges")), trees, description.pop("depth"))
+    elif kind == LinearModel.__name__:
+        model = LinearModel(description.pop("coefficients"), description.pop("intercept"))
     else:
         model = _MLLIB_KINDS[kind].load(posixpath.join(path, "mllib"))
     return PreparedModel(Preparation(**description), model)
