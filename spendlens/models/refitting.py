@@ -39,8 +39,10 @@ def refit_without_lookalikes(
     set_aside = F.col("set_aside_round")
     suspect = (F.col("label") == CONSUMER) & (F.col("score") > set_aside_above)
     state = profiles.withColumns({"set_aside_round": F.expr("int(NULL)"), "first_score": F.expr("double(NULL)")})
+    model = None
     for refit in range(1, max_refits + 1):
-        scored = fit_logistic(state.where(set_aside.isNull()), preparation=preparation).score(state)
+        model = fit_logistic(state.where(set_aside.isNull()), preparation=preparation, earlier=model)
+        scored = model.score(state)
         progress = {
             "set_aside_round": F.coalesce(set_aside, F.when(suspect, refit)),
             "first_score": F.coalesce("first_score", "score"),
