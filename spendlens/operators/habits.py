@@ -6,30 +6,42 @@ the card's volume limits what a window sees.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.columns import AMOUNT, CARD, CARD_KEYS
 from spendlens.functions.payments import DEFAULT_RULES, PaymentRules, month_name, month_start
+from spendlens.operators.profiles import CardPayments
+from spendlens.operators.skew import BUSY_ROWS
 
 MONTHLY_GAP_DAYS = (25, 35)
 LEAST_CHARGES = 3
 
 
 def recurring_series(
-    payments: DataFrame, gap_days: tuple[int, int] = MONTHLY_GAP_DAYS, least_charges: int = LEAST_CHARGES
+    payments: DataFrame,
+    gap_days: tuple[int, int] = MONTHLY_GAP_DAYS,
+    least_charges: int = LEAST_CHARGES,
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Unbroken runs of dates, about a month apart, on which a card paid the same merchant."""
     pair = ["label", CARD, "merchant_id"]
-    days = (
-        payments.where(F.col(AMOUNT) > 0)
-        .dropna(subset=[*pair, "transaction_date"])
-        .groupBy(*pair, F.col("transaction_date").alias("day"))
-        .agg(
-            F.sum(AMOUNT).alias("amount"),
-            F.sum(F.col("is_recurring").cast("int")).alias("flagged"),
-            F.count("is_recurring").alias("known"),
-        )
+    charges = payments.where(F.col(AMOUNT) > 0).dropna(subset=[*pair, "transaction_date"])
+    # Only a busy card pays one merchant often on one day, so only its charges are added up where they are read.
+    laid_out = CardPayments.of(charges.select(*pair, "transaction_date", AMOUNT, "is_recurring"), busy_rows)
+    parts = (part for part in (laid_out.ordinary, laid_out.busy) if part is not None)
+    series = reduce(DataFrame.unionByName, (_runs_of_dates(part, pair, gap_days) for part in parts))
+    return series.where(F.col("charge_days") >= least_charges)
+
+
+def _runs_of_dates(charges: DataFrame, pair: Sequence[str], gap_days: tuple[int, int]) -> DataFrame:
+    days = charges.groupBy(*pair, F.col("transaction_date").alias("day")).agg(
+        F.sum(AMOUNT).alias("amount"),
+        F.sum(F.col("is_recurring").cast("int")).alias("flagged"),
+        F.count("is_recurring").alias("known"),
     )
     in_order = Window.partitionBy(*pair).orderBy("day")
     continues = F.datediff("day", F.lag("day").over(in_order)).between(*gap_days)
@@ -43,7 +55,6 @@ def recurring_series(
             F.sum("amount").alias("total_amount"),
             F.try_divide(F.sum("flagged"), F.sum("known")).alias("flagged_ratio"),
         )
-        .where(F.col("charge_days") >= least_charges)
     )
 
 
