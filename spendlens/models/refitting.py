@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.columns import CARD_KEYS, CONSUMER, SEED
+from spendlens.models.bins import block_count
 from spendlens.models.classifiers import Classifier, fit_logistic
-from spendlens.models.preparation import Preparation
+from spendlens.models.preparation import MAX_TASK_ROWS, Preparation
 from spendlens.models.splits import card_folds
 from spendlens.runtime import checkpoint, map_concurrently
 
 FOLDS = 5
 SET_ASIDE_ABOVE = 0.9
 MAX_REFITS = 10
+# Up to this many rows a pass over them costs so little that each fit prepares its own features.
+SHARED_PREPARATION_ROWS = 100_000
 
 
 def score_out_of_fold(
-    rows: DataFrame, fit: Callable[[DataFrame], Classifier], folds: int = FOLDS, seed: int = SEED
+    rows: DataFrame, fit: Callable[..., Classifier], folds: int = FOLDS, seed: int = SEED, prepare: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``fold``, and the ``score`` from a model that ``fit`` learned from the cards of the other folds alone."""
-    dealt = card_folds(rows, folds, seed)
+    """Add ``fold``, and the ``score`` from a model that ``fit`` learned from the cards of the other folds alone.
+
+    For a ``fit`` that takes a ``preparation``, name its features in ``prepare``. On a large table those of all folds
+    are then learned together, each still from the other folds alone.
+    """
+    dealt, fits = card_folds(rows, folds, seed), [fit] * folds
+    if prepare and (count := rows.count()) > SHARED_PREPARATION_ROWS:
+        # Profiles come in as many partitions as their payments needed, far too many for all the passes that follow.
+        dealt = dealt.coalesce(block_count(rows, count, MAX_TASK_ROWS))
+        fits = [partial(fit, preparation=each) for each in Preparation.learn_out_of_fold(dealt, folds, prepare)]
 
     def score(fold: int) -> DataFrame:
-        return fit(dealt.where(F.col("fold") != fold)).score(dealt.where(F.col("fold") == fold))
+        return fits[fold](dealt.where(F.col("fold") != fold)).score(dealt.where(F.col("fold") == fold))
 
     return reduce(DataFrame.unionByName, map_concurrently(rows.sparkSession, score, range(folds)))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.columns import BUSINESS, CARD, CONSUMER
 from spendlens.models.calibration import with_isotonic_probability
 from spendlens.models.classifiers import PreparedModel, fit_logistic
+from spendlens.models.preparation import Preparation
 from spendlens.models.refitting import score_out_of_fold
 from spendlens.models.settings import LogisticSettings, ModelSettings
 from spendlens.models.stopping import fit_propensity
@@ -77,11 +78,13 @@ def outcome_model_retrain(spark: SparkSession, data_dir: str, output_dir: str |
     contacts = checkpoint(outcome_training_set(spark, data_dir)).withColumn("label", F.col("converted").cast("int"))
     path = posixpath.join(output_folder(spark, output_dir, "outcome_model_retrain"), "conversion_model")
 
-    def fit(train: DataFrame) -> PreparedModel:
-        return fit_logistic(train, OUTCOME_SETTINGS, keys=["contact_id"])
+    def fit(train: DataFrame, preparation: Preparation | None = None) -> PreparedModel:
+        return fit_logistic(train, OUTCOME_SETTINGS, preparation, keys=["contact_id"])
 
     scored, _ = run_concurrently(
-        spark, lambda: score_out_of_fold(contacts, fit), lambda: save_model(spark, fit(contacts), path)
+        spark,
+        lambda: score_out_of_fold(contacts, fit, prepare=OUTCOME_SETTINGS.features),
+        lambda: save_model(spark, fit(contacts), path),
     )
     return scored.select("contact_id", CARD, "converted", "fold", "score")
 

@@ -9,7 +9,7 @@ from spendlens.models.preparation import BALANCED_WEIGHT, BOOSTING_WEIGHT, Prepa
 from spendlens.models.splits import card_folds, stratified_folds, stratified_split
 from spendlens.plans import inputs_sql
 from spendlens.plans.preparation import feature_standardization, median_imputation, stratified_card_split
-from tests.support import assert_same_rows, run_jobs, run_sql, table, to_pandas
+from tests.support import assert_same_rows, made_up_profiles, run_jobs, run_sql, table, to_pandas
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -99,3 +99,19 @@ def test_the_jobs_learn_from_the_training_side_alone(spark, odd_dir):
         assert found[[*keys, "split"]].equals(cells[[*keys, "split"]])
         figures = found.columns.drop([*keys, "split"])
         np.testing.assert_allclose(found[figures], cells[figures], rtol=1e-9, atol=1e-9)
+
+
+@pytest.mark.parametrize("count", [0, 2, 3_000])
+def test_folds_prepared_together_learn_from_the_other_folds_alone(spark, count):
+    odd = {
+        "by_fold": "b + 10 * fold",
+        "in_one_fold": "if(fold = 0, a, NULL)",
+        "constant_elsewhere": "if(fold = 1, 1e12 * a, 0.1D)",
+        "narrow": "if(b < 0.1, double('NaN'), -1e6 - a)",
+    }
+    dealt = card_folds(made_up_profiles(spark, count), 3).withColumns({name: F.expr(sql) for name, sql in odd.items()})
+    features = ["a", "c", *odd]
+    for fold, together in zip(range(3), Preparation.learn_out_of_fold(dealt, 3, features), strict=True):
+        alone = Preparation.learn(dealt.where(F.col("fold") != fold), features)
+        assert (together.features, together.fill_value) == (alone.features, alone.fill_value)
+        np.testing.assert_allclose([together.center, together.scale], [alone.center, alone.scale], rtol=1e-6)
